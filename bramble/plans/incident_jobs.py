@@ -37,3 +37,35 @@ def incidents_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incident_distinct_addresses_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.distinct_addresses_approx(read_incidents(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``incidents`` and ``districts`` tables.
+
+DISTINCT_VERSIONS_SQL = """
+SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY PdId, LoadedAt ORDER BY PdId) = 1
+"""
+
+LATEST_VERSIONS_SQL = """
+SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY PdId ORDER BY LoadedAt DESC) = 1
+"""
+
+ROW_PROBLEMS_SQL = """
+WITH v AS (SELECT * FROM incidents
+           QUALIFY row_number() OVER (PARTITION BY PdId, LoadedAt ORDER BY PdId) = 1),
+  p AS (
+    SELECT PdId, LoadedAt, list_filter([
+        CASE WHEN X IS NULL OR Y IS NULL THEN 'no_point' END,
+        CASE WHEN PdDistrict IS NULL OR PdDistrict NOT IN (SELECT PdDistrict FROM districts)
+             THEN 'unknown_district' END,
+        CASE WHEN DayOfWeek IS NULL OR DayOfWeek NOT IN ('Monday', 'Tuesday', 'Wednesday', 'Thursday',
+             'Friday', 'Saturday', 'Sunday') THEN 'bad_day' END], lambda x: x IS NOT NULL) AS problems
+    FROM v)
+SELECT PdId, LoadedAt, problems, len(problems) = 0 AS valid FROM p
+"""
+
+DAILY_OFFENCES_SQL = """
+WITH latest AS (SELECT * FROM incidents
+                QUALIFY row_number() OVER (PARTITION BY PdId ORDER BY LoadedAt DESC) = 1)
+SELECT CAST(timezone('UTC', Dates) AS DATE) AS day, Category AS category, count(*)::BIGINT AS offences
+FROM latest GROUP BY 1, 2
+"""

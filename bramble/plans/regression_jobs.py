@@ -53,3 +53,55 @@ def ols_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ols_fit_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ols.fit_quality(_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``yx_lines`` table.
+
+_CLASSIFIED_CTE = r"""
+WITH f AS (
+  SELECT line_id, file, line,
+         list_transform(string_split(line, ','), lambda s: regexp_replace(s, '^[ \t\r]+|[ \t\r]+$', '', 'g'))
+           AS fields,
+         regexp_full_match(line, '[\x00-\x20]*') AS blank
+  FROM yx_lines),
+g AS (
+  SELECT *, len(fields) AS nfields,
+         list_transform(fields, lambda s: CASE WHEN regexp_full_match(s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                                          AND isfinite(TRY_CAST(s AS DOUBLE)) THEN TRY_CAST(s AS DOUBLE) END) AS vals
+  FROM f),
+h AS (SELECT *, list_count(vals) = len(vals) AS all_numeric FROM g),
+w AS (
+  SELECT file, nfields AS width FROM (
+    SELECT file, nfields, count(*) AS k FROM h WHERE NOT blank AND all_numeric GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY file ORDER BY k DESC, nfields DESC) = 1),
+r AS (
+  SELECT h.*, CASE WHEN blank THEN 'blank' WHEN NOT all_numeric THEN 'not_numeric'
+                   WHEN w.width IS NULL OR nfields <> w.width THEN 'wrong_width' END AS reason
+  FROM h LEFT JOIN w USING (file))
+"""
+
+PARSED_LINES_SQL = _CLASSIFIED_CTE + """
+SELECT line_id, file, vals[1] AS label, vals[2:] AS features FROM r WHERE reason IS NULL
+"""
+
+REJECTED_LINES_SQL = _CLASSIFIED_CTE + """
+SELECT line_id, file, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
+DESIGN_ROWS_SQL = _CLASSIFIED_CTE + """
+SELECT line_id, file, vals[1] AS label, [1.0e0] || vals[2:] AS design FROM r WHERE reason IS NULL
+"""
+
+CROSS_PRODUCTS_SQL = _CLASSIFIED_CTE + """, d AS (SELECT file, vals[1] AS label, [1.0e0] || vals[2:] AS design
+  FROM r WHERE reason IS NULL)
+SELECT file, (i - 1)::INTEGER AS i, (j - 1)::INTEGER AS j, sum(design[i] * design[j]) AS value
+FROM d, generate_series(1, len(design)) AS a(i), generate_series(1, len(design)) AS b(j)
+GROUP BY file, i, j
+"""
+
+MOMENTS_SQL = _CLASSIFIED_CTE + """, d AS (SELECT file, vals[1] AS label, [1.0e0] || vals[2:] AS design
+  FROM r WHERE reason IS NULL)
+SELECT file, (i - 1)::INTEGER AS i, sum(design[i] * label) AS value
+FROM d, generate_series(1, len(design)) AS a(i)
+GROUP BY file, i
+"""
