@@ -19,3 +19,19 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     if len(rows) > max_rows:
         raise ModelTooLarge(f"{what}: more than {max_rows} rows; this must stay model-sized")
     return rows
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give CPU-heavy row work at least one task per core.
+
+    A small table stored as one Parquet row group scans as a single partition, which
+    would leave parsing or per-row array work on one core. Such inputs are spread
+    over the session's default parallelism; inputs that already scan as many
+    partitions (the normal case for large tables) are left alone, so no shuffle is
+    added where the scan is already parallel. With ``keys`` (a row id) the spread is
+    a hash partitioning, which a retried task reproduces without a sort.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df

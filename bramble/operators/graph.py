@@ -60,7 +60,8 @@ def link_in_degrees(edges: DataFrame) -> DataFrame:
     per_dst = pairs.groupBy(F.col("dst").alias("page")).agg(
         F.sum("_n").cast("bigint").alias("in_links"),
         F.count(F.lit(1)).alias("distinct_sources"))
-    sources = edges.select(F.col("src").alias("page")).distinct().withColumn("_src", F.lit(True))
+    # Sources come from the same (dst, src) aggregate, so the edges are scanned once.
+    sources = pairs.select(F.col("src").alias("page")).distinct().withColumn("_src", F.lit(True))
     return (per_dst.join(sources, "page", "left")
             .select("page", "in_links", "distinct_sources",
                     F.coalesce("_src", F.lit(False)).alias("has_out_links")))
@@ -103,15 +104,24 @@ class LinkGraph:
         spark = edges.sparkSession
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
+        if persist:
+            # Distinct links feed both the weighted edges and the node list; keeping
+            # them means the edge list (and whatever produced it) is computed once.
+            links = links.persist(StorageLevel.MEMORY_AND_DISK)
         degree = links.groupBy("src").agg(F.sum("_mult").alias("_deg"))
         weighted = (links.join(degree, "src")
                     .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("weight"))
                     .repartition(n, "src"))
-        nodes = graph_nodes(edges).repartition(n, "page")
+        nodes = (links.select(F.col("src").alias("page"))
+                 .union(links.select(F.col("dst").alias("page")))
+                 .distinct().repartition(n, "page"))
         if not persist:
             return cls(weighted=weighted, nodes=nodes, partitions=n)
         weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
         nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
+        weighted.count()
+        nodes.count()
+        links.unpersist()
         return cls(weighted=weighted, nodes=nodes, partitions=n, _cached=(weighted, nodes))
 
     def initial_ranks(self, initial: float = INITIAL_RANK) -> DataFrame:

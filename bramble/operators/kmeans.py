@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bramble.functions.geometry import euclidean, squared_distance
-from bramble.operators.common import collect_bounded
+from bramble.operators.common import collect_bounded, spread
 
 MAX_CENTRES = 100_000
 # The running midpoint gives the r-th point from the end a weight of 2^-r; points
@@ -239,7 +239,7 @@ def kmeans(points: DataFrame, centres: list[Centre], rounds: int = 3,
     the persisted points and one k-row aggregate.
     """
     k = len(centres)
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points, "id").persist(StorageLevel.MEMORY_AND_DISK)
     current = list(centres)
     for _ in range(rounds):
         current = _updated(assign(cached, current), update)
@@ -254,7 +254,7 @@ def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str =
     counting points whose cluster changed in the same aggregate that moves the centres.
     """
     k = len(centres)
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points, "id").persist(StorageLevel.MEMORY_AND_DISK)
     previous: list[Centre] | None = None
     current = list(centres)
     for t in range(1, max_rounds + 1):
@@ -308,9 +308,10 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
     for r in seed_rows:
         current.setdefault(r["Category"], []).append(Centre(int(r["cluster_id"]), float(r["X"]), float(r["Y"])))
     categories = sorted(current)
-    points = (incidents.where(F.col("Category").isin(categories) & F.col("X").isNotNull() & F.col("Y").isNotNull())
-              .select("Category", F.col("X").alias("x"), F.col("Y").alias("y"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    points = spread(incidents.where(F.col("Category").isin(categories) & F.col("X").isNotNull()
+                                    & F.col("Y").isNotNull())
+                    .select("Category", F.col("X").alias("x"), F.col("Y").alias("y"))
+                    ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def assigned_with(centres_by_cat: dict[str, list[Centre]]) -> DataFrame:
         kv = []

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from bramble.functions.numeric import field_value, split_fields
 from bramble.functions.text import is_blank
-from bramble.operators.common import collect_bounded
+from bramble.operators.common import collect_bounded, spread
 
 # The per-partition NumPy functions below run in Python workers; shipping them by
 # value means executors need NumPy and pandas but not this package.
@@ -55,7 +55,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``all_numeric`` to every ``(line_id, file, line)`` row."""
     fields = split_fields(F.col("line"))
     values = F.transform(fields, field_value)
-    return (lines.withColumn("values", values)
+    return (spread(lines, "line_id").withColumn("values", values)
             .withColumn("nfields", F.size("values"))
             .withColumn("blank", is_blank(F.col("line")) | (F.trim(F.col("line")) == ""))
             .withColumn("all_numeric", ~F.exists("values", lambda v: v.isNull())))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bramble.functions.text import clean_title, is_blank
+from bramble.operators.common import spread
 
 # Root element wrapped around every line. A line that itself contains this
 # element's end tag cannot be well-formed once wrapped, so it is rejected first.
@@ -32,31 +33,48 @@ def _wrapped(line: Column) -> Column:
     return F.concat(F.lit(f"<{WRAPPER}>"), line, F.lit(f"</{WRAPPER}>"))
 
 
+# U+0001 cannot occur in XML 1.0 character data, so it safely separates the parts of
+# the single XPath result below.
+_SEP = "\u0001"
+# One XPath evaluation per line: presence of a title and a text element, then the
+# string value of the first of each.
+_PARTS_XPATH = ("concat(boolean(//title), ',', boolean(//text), '" + _SEP + "', (//title)[1], '"
+                + _SEP + "', (//text)[1])")
+
+
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason``, ``title`` and ``text`` columns to every dump line.
 
-    ``reason`` is the first that applies of ``blank``, ``malformed``, ``no_title``
-    and ``no_text``, else null; ``title`` and ``text`` are null unless the line is valid.
+    ``reason`` is the first that applies of ``blank``, ``malformed``, ``no_title`` and
+    ``no_text``, else null; ``title`` and ``text`` are null unless the line is valid.
+
+    Each line is checked by one streaming XML read and, when well-formed, parsed into
+    a DOM once: a single XPath expression returns both presence flags and both string
+    values. The parse runs inside a one-row generator whose lambda binds each result,
+    so later filters on ``reason`` cannot be pushed below it and re-run the parse.
     """
+    lines = spread(lines, "line_id") if "line_id" in lines.columns else spread(lines)
     line = F.col(line_col)
     doc = _wrapped(line)
     corrupt = F.from_xml(doc, "_corrupt string",
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})["_corrupt"]
-    well_formed = corrupt.isNull() & ~line.contains(f"</{WRAPPER}")
-    staged = lines.withColumn("_blank", is_blank(line)).withColumn(
-        "_wf", F.when(~F.col("_blank"), well_formed).otherwise(F.lit(False)))
-    presence = F.when(F.col("_wf"), F.xpath_string(doc, F.lit("concat(boolean(//title), ',', boolean(//text))")))
-    staged = staged.withColumn("_has", presence)
+    blank = is_blank(line)
+    well_formed = F.when(blank, F.lit(False)).otherwise(corrupt.isNull() & ~line.contains(f"</{WRAPPER}"))
+    probe = F.transform(
+        F.array(F.struct(blank.alias("b"), well_formed.alias("w"))),
+        lambda s: F.struct(s["b"].alias("_blank"), s["w"].alias("_wf"),
+                           F.when(s["w"], F.split(F.xpath_string(doc, F.lit(_PARTS_XPATH)), _SEP, 3))
+                           .alias("_parts")))
+    staged = lines.select("*", F.inline(probe))
+    flags = F.col("_parts")[0]
     reason = (F.when(F.col("_blank"), F.lit("blank"))
               .when(~F.col("_wf"), F.lit("malformed"))
-              .when(~F.col("_has").startswith("true"), F.lit("no_title"))
-              .when(~F.col("_has").endswith("true"), F.lit("no_text")))
-    staged = staged.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
-    return (staged
-            .withColumn("title", F.when(valid, F.xpath_string(doc, F.lit("(//title)[1]"))))
-            .withColumn("text", F.when(valid, F.xpath_string(doc, F.lit("(//text)[1]"))))
-            .drop("_blank", "_wf", "_has"))
+              .when(~flags.startswith("true"), F.lit("no_title"))
+              .when(~flags.endswith("true"), F.lit("no_text")))
+    valid = reason.isNull()
+    return staged.select(*lines.columns, reason.alias("reason"),
+                         F.when(valid, F.col("_parts")[1]).alias("title"),
+                         F.when(valid, F.col("_parts")[2]).alias("text"))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
