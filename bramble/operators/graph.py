@@ -144,23 +144,50 @@ class LinkGraph:
             df.unpersist()
 
 
+class _StepStore:
+    """Rank vectors of one loop, written as Parquet tables under the shared checkpoint folder.
+
+    Each finished step is written and read back before the next starts. That cuts the
+    lineage (planning time stays flat over any number of steps), a lost executor
+    costs one step rather than the whole loop, and the plan restarts from file
+    statistics. A checkpointed DataFrame would instead keep the size estimate of the
+    plan it came from, and joining each step with the previous one multiplies those
+    estimates, so their size grows without bound.
+    """
+
+    def __init__(self, spark):
+        from bramble.session import work_path
+
+        self.spark = spark
+        self.root = work_path(spark, "rank-steps")
+
+    def path(self, step: int) -> str:
+        return f"{self.root}/step={step}"
+
+    def put(self, step: int, ranks: DataFrame) -> DataFrame:
+        ranks.write.mode("overwrite").parquet(self.path(step))
+        return self.spark.read.schema(ranks.schema).parquet(self.path(step))
+
+    def drop(self, step: int) -> None:
+        from bramble.sources import fs
+
+        fs.remove_own(self.spark, self.path(step))
+
+
 def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPING,
-                   initial: float = INITIAL_RANK, base: float = BASE_RANK,
-                   checkpoint_every: int = 10) -> list[DataFrame]:
+                   initial: float = INITIAL_RANK, base: float = BASE_RANK) -> list[DataFrame]:
     """Ranks after each of ``iterations`` synchronous steps, as a list of ``(page, rank)``.
 
-    Each step's ranks are persisted for the next one; every ``checkpoint_every`` steps
-    the lineage is cut with a reliable checkpoint in the session's checkpoint folder.
+    Every step's ranks are stored before the next step starts.
     """
     if iterations < 1:
         raise ValueError("iterations must be >= 1")
     graph = LinkGraph.build(edges)
+    store = _StepStore(edges.sparkSession)
     ranks = graph.initial_ranks(initial)
     out = []
     for t in range(1, iterations + 1):
-        ranks = graph.step(ranks, damping, base).persist(StorageLevel.MEMORY_AND_DISK)
-        if checkpoint_every and t % checkpoint_every == 0:
-            ranks = ranks.checkpoint(eager=True)
+        ranks = store.put(t, graph.step(ranks, damping, base))
         out.append(ranks)
     return out
 
@@ -184,28 +211,26 @@ def pagerank_series(edges: DataFrame, iterations: int = 3, damping: float = DAMP
 
 def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping: float = DAMPING,
                              initial: float = INITIAL_RANK, base: float = BASE_RANK,
-                             max_steps: int = 10_000, checkpoint_every: int = 5) -> DataFrame:
+                             max_steps: int = 10_000) -> DataFrame:
     """``(page, rank, steps)``: repeat steps until every node moves by at most
     ``tolerance * r_t`` in one step.
 
-    Consecutive rank vectors share their partitioning by page, so the per-step
-    convergence test is a shuffle-free join and one count. Lineage is cut every
-    ``checkpoint_every`` steps with a reliable checkpoint.
+    Each step is joined to the previous rank vector and stored with a per-node
+    ``moved`` flag; the convergence test is a filtered scan of the stored step that
+    stops at the first moved node. Steps older than the previous one are removed.
     """
     graph = LinkGraph.build(edges)
+    store = _StepStore(edges.sparkSession)
     prev = graph.initial_ranks(initial)
     for t in range(1, max_steps + 1):
-        ranks = graph.step(prev, damping, base).persist(StorageLevel.MEMORY_AND_DISK)
-        if checkpoint_every and t % checkpoint_every == 0:
-            ranks = ranks.checkpoint(eager=True)
-        moved = (ranks.join(prev.select("page", F.col("rank").alias("_prev")), "page")
-                 .where(F.abs(F.col("rank") - F.col("_prev")) > F.lit(tolerance) * F.col("rank"))
-                 .limit(1).count())
+        joined = graph.step(prev, damping, base).join(prev.select("page", F.col("rank").alias("_prev")), "page")
+        moved = F.abs(F.col("rank") - F.col("_prev")) > F.lit(tolerance) * F.col("rank")
+        ranks = store.put(t, joined.select("page", "rank", moved.alias("moved")))
         if t > 1:
-            prev.unpersist()
-        prev = ranks
-        if moved == 0:
-            return ranks.select("page", "rank", F.lit(t).alias("steps"))
+            store.drop(t - 1)
+        prev = ranks.select("page", "rank")
+        if ranks.where("moved").limit(1).count() == 0:
+            return prev.select("page", "rank", F.lit(t).alias("steps"))
     raise RuntimeError(f"ranks did not converge within {max_steps} steps")
 
 

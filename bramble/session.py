@@ -30,7 +30,11 @@ def build_session(master: str = "local[*]", app_name: str = "bramble",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in (extra or {}).items():
+    settings = dict(extra or {})
+    if master.startswith("local"):
+        # In local mode every executor thread shares the driver's heap.
+        settings.setdefault("spark.driver.memory", "8g")
+    for key, value in settings.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
