@@ -189,6 +189,7 @@ def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPI
     for t in range(1, iterations + 1):
         ranks = store.put(t, graph.step(ranks, damping, base))
         out.append(ranks)
+    graph.release()
     return out
 
 
@@ -230,7 +231,9 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
             store.drop(t - 1)
         prev = ranks.select("page", "rank")
         if ranks.where("moved").limit(1).count() == 0:
+            graph.release()
             return prev.select("page", "rank", F.lit(t).alias("steps"))
+    graph.release()
     raise RuntimeError(f"ranks did not converge within {max_steps} steps")
 
 
