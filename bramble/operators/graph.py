@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bramble.operators.common import collect_bounded
+
 INITIAL_RANK = 0.15
 DAMPING = 0.85
 BASE_RANK = 0.15
@@ -89,49 +91,81 @@ def rank_inflow(edges: DataFrame, initial: float = INITIAL_RANK) -> DataFrame:
 class LinkGraph:
     """Loop-invariant inputs of PageRank, partitioned once and persisted.
 
-    ``weighted``: ``(src, dst, weight)`` with one row per distinct link, partitioned by src.
+    ``weighted``: ``(src, dst, weight)`` with one row per distinct link, partitioned by
+    src, for ordinary sources. ``hot``: the links of sources that alone hold a large
+    share of all links, spread by target instead; ``hot_sources`` names them.
     ``nodes``: ``(page)`` with every source and target, partitioned by page.
+
+    A step joins ranks (partitioned by page) to ``weighted`` without moving it. Hot
+    sources would otherwise put their whole out-list into one task every step; their
+    links are joined instead to a broadcast of just their ranks. A source is hot when
+    it has more than ``max(min_hot_links, links / (4 * partitions))`` distinct links,
+    so there are always fewer than ``4 * partitions`` of them and the broadcast stays
+    that small.
     """
 
     weighted: DataFrame
     nodes: DataFrame
     partitions: int
+    hot: DataFrame | None = None
+    hot_sources: tuple = ()
     _cached: tuple = ()
 
     @classmethod
-    def build(cls, edges: DataFrame, partitions: int | None = None,
-              persist: bool = True) -> "LinkGraph":
+    def build(cls, edges: DataFrame, partitions: int | None = None, persist: bool = True,
+              min_hot_links: int = 10_000) -> "LinkGraph":
         spark = edges.sparkSession
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
         if persist:
-            # Distinct links feed both the weighted edges and the node list; keeping
-            # them means the edge list (and whatever produced it) is computed once.
+            # Distinct links feed the weighted edges, the hot-source test and the node
+            # list; keeping them means the edge list is computed once.
             links = links.persist(StorageLevel.MEMORY_AND_DISK)
-        degree = links.groupBy("src").agg(F.sum("_mult").alias("_deg"))
-        weighted = (links.join(degree, "src")
-                    .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("weight"))
-                    .repartition(n, "src"))
+        degree = links.groupBy("src").agg(F.sum("_mult").alias("_deg"), F.count(F.lit(1)).alias("_links"))
+        all_weighted = (links.join(degree, "src")
+                        .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("weight")))
         nodes = (links.select(F.col("src").alias("page"))
                  .union(links.select(F.col("dst").alias("page")))
                  .distinct().repartition(n, "page"))
+        hot_sources: tuple = ()
+        if persist:
+            total = links.count()
+            threshold = max(min_hot_links, total // (4 * n))
+            hot_rows = collect_bounded(degree.where(F.col("_links") > threshold).select("src"),
+                                       4 * n, "hot sources")
+            hot_sources = tuple(sorted(r["src"] for r in hot_rows))
+        hot = None
+        if hot_sources:
+            is_hot = F.col("src").isin(list(hot_sources))
+            hot = all_weighted.where(is_hot).repartition(n, "dst")
+            weighted = all_weighted.where(~is_hot).repartition(n, "src")
+        else:
+            weighted = all_weighted.repartition(n, "src")
         if not persist:
             return cls(weighted=weighted, nodes=nodes, partitions=n)
-        weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
-        nodes = nodes.persist(StorageLevel.MEMORY_AND_DISK)
-        weighted.count()
-        nodes.count()
+        cached = [weighted.persist(StorageLevel.MEMORY_AND_DISK), nodes.persist(StorageLevel.MEMORY_AND_DISK)]
+        if hot is not None:
+            cached.append(hot.persist(StorageLevel.MEMORY_AND_DISK))
+        for df in cached:
+            df.count()
         links.unpersist()
-        return cls(weighted=weighted, nodes=nodes, partitions=n, _cached=(weighted, nodes))
+        return cls(weighted=cached[0], nodes=cached[1], partitions=n, hot=hot,
+                   hot_sources=hot_sources, _cached=tuple(cached))
 
     def initial_ranks(self, initial: float = INITIAL_RANK) -> DataFrame:
         return self.nodes.select("page", F.lit(initial).alias("rank"))
 
     def inflow(self, ranks: DataFrame) -> DataFrame:
         """``(page, inflow)`` for every node that receives at least one link."""
-        joined = self.weighted.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-        return (joined.groupBy(F.col("dst").alias("page"))
-                .agg(F.sum(F.col("rank") * F.col("weight")).alias("inflow")))
+        source_ranks = ranks.select(F.col("page").alias("src"), "rank")
+        contributions = (self.weighted.join(source_ranks, "src")
+                         .select("dst", (F.col("rank") * F.col("weight")).alias("c")))
+        if self.hot is not None:
+            hot_ranks = source_ranks.where(F.col("src").isin(list(self.hot_sources)))
+            contributions = contributions.unionByName(
+                self.hot.join(F.broadcast(hot_ranks), "src")
+                .select("dst", (F.col("rank") * F.col("weight")).alias("c")))
+        return contributions.groupBy(F.col("dst").alias("page")).agg(F.sum("c").alias("inflow"))
 
     def step(self, ranks: DataFrame, damping: float = DAMPING, base: float = BASE_RANK) -> DataFrame:
         """One synchronous step over all nodes: ``base + damping * inflow``."""
@@ -175,14 +209,15 @@ class _StepStore:
 
 
 def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPING,
-                   initial: float = INITIAL_RANK, base: float = BASE_RANK) -> list[DataFrame]:
+                   initial: float = INITIAL_RANK, base: float = BASE_RANK,
+                   min_hot_links: int = 10_000) -> list[DataFrame]:
     """Ranks after each of ``iterations`` synchronous steps, as a list of ``(page, rank)``.
 
     Every step's ranks are stored before the next step starts.
     """
     if iterations < 1:
         raise ValueError("iterations must be >= 1")
-    graph = LinkGraph.build(edges)
+    graph = LinkGraph.build(edges, min_hot_links=min_hot_links)
     store = _StepStore(edges.sparkSession)
     ranks = graph.initial_ranks(initial)
     out = []

@@ -102,3 +102,17 @@ def test_in_degrees_and_dead_ends(spark):
 def test_nodes_are_sources_and_targets(spark):
     got = {r.page for r in graph.graph_nodes(edges_df(spark, PAIRS)).collect()}
     assert got == {"a", "b", "c", "d", "e", "Ünï"}
+
+
+def test_hot_sources_are_split_without_changing_ranks(spark):
+    # One source holding most links, plus a small ordinary graph.
+    pairs = PAIRS + [("hub", f"t{i % 37}") for i in range(400)] + [("t1", "hub")]
+    edges = edges_df(spark, pairs)
+    graph_hot = graph.LinkGraph.build(edges, partitions=4, min_hot_links=1)
+    assert "hub" in graph_hot.hot_sources
+    graph_hot.release()
+    split = {r.page: r.rank for r in graph.pagerank_steps(edges, 3, min_hot_links=1)[-1].collect()}
+    plain = {r.page: r.rank for r in graph.pagerank_steps(edges, 3)[-1].collect()}
+    expected = brute.pagerank(pairs, 3)[-1]
+    assert split == pytest.approx(expected, rel=1e-12)
+    assert plain == pytest.approx(expected, rel=1e-12)
