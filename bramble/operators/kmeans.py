@@ -154,9 +154,40 @@ def nearest_centre(x: Column, y: Column, centres: Column) -> Column:
     return F.struct(best["id"].alias("cluster_id"), best["d"].alias("distance"))
 
 
+# Up to this many centres the assignment is spelled out as plain arithmetic (compiled
+# into the stage's generated code); more centres use the array form above. The
+# all-categories job keeps the array form: one branch per category makes the
+# generated code too large to compile into a single fast method.
+EXPLICIT_CENTRES_LIMIT = 64
+
+
+def nearest_centre_explicit(x: Column, y: Column, centres: list[Centre]) -> Column:
+    """``struct(cluster_id, distance)`` with the same rule as ``nearest_centre``, written
+    as one distance expression per centre so it stays in whole-stage codegen."""
+    ordered = sorted(centres, key=lambda c: c.cluster_id)
+    if not ordered:
+        return F.struct(F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("double").alias("distance"))
+    dist = [euclidean(x, y, F.lit(float(c.x)), F.lit(float(c.y))) for c in ordered]
+    hit = [(F.round(x, 6) == F.round(F.lit(float(c.x)), 6)) & (F.round(y, 6) == F.round(F.lit(float(c.y)), 6))
+           for c in ordered]
+    nearest = F.least(*dist) if len(dist) > 1 else dist[0]
+    first_hit_id = F.coalesce(*[F.when(h, F.lit(c.cluster_id)) for h, c in zip(hit, ordered)], F.lit(None))
+    first_hit_d = F.coalesce(*[F.when(h, d) for h, d in zip(hit, dist)], F.lit(None))
+    nearest_id = F.coalesce(*[F.when(d == nearest, F.lit(c.cluster_id))
+                              for d, c in reversed(list(zip(dist, ordered)))], F.lit(None))
+    return F.struct(F.coalesce(first_hit_id, nearest_id).cast("int").alias("cluster_id"),
+                    F.coalesce(first_hit_d, nearest).alias("distance"))
+
+
+def _nearest(x: Column, y: Column, centres: list[Centre]) -> Column:
+    if len(centres) <= EXPLICIT_CENTRES_LIMIT:
+        return nearest_centre_explicit(x, y, centres)
+    return nearest_centre(x, y, _centre_array(centres))
+
+
 def assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add ``cluster_id`` and ``distance`` to every point for the given centres."""
-    chosen = nearest_centre(F.col("x"), F.col("y"), _centre_array(centres))
+    chosen = _nearest(F.col("x"), F.col("y"), centres)
     return points.withColumn("_a", chosen).select(
         *points.columns, F.col("_a.cluster_id").alias("cluster_id"), F.col("_a.distance").alias("distance"))
 
@@ -258,11 +289,11 @@ def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str =
     previous: list[Centre] | None = None
     current = list(centres)
     for t in range(1, max_rounds + 1):
-        now = nearest_centre(F.col("x"), F.col("y"), _centre_array(current))["cluster_id"]
+        now = _nearest(F.col("x"), F.col("y"), current)["cluster_id"]
         if previous is None:
             changed = F.lit(True)
         else:
-            before = nearest_centre(F.col("x"), F.col("y"), _centre_array(previous))["cluster_id"]
+            before = _nearest(F.col("x"), F.col("y"), previous)["cluster_id"]
             changed = ~now.eqNullSafe(before)
         staged = cached.select("x", "y", now.alias("cluster_id"), changed.alias("_changed"))
         if update == "mean":

@@ -101,3 +101,15 @@ def test_all_categories_match_single_runs(spark):
         assert got[("THEFT", c.cluster_id)][:2] == pytest.approx((c.x, c.y))
     assert got[("ASSAULT", 1)][2] == 3
     assert got[("NOPE", 1)] == (None, None, 0)
+
+
+def test_explicit_and_array_assignment_agree(spark):
+    pts = spark.range(0, 3000).select(
+        F.col("id"), ((F.col("id") * 7919) % 1000 / 100.0).alias("x"), ((F.col("id") * 104729) % 1000 / 100.0).alias("y"))
+    centres = [kmeans.Centre(i, float(i % 10), float((i * 3) % 10)) for i in range(1, 13)]
+    centres.append(kmeans.Centre(13, 1.0, 3.0))
+    explicit = pts.select("id", kmeans.nearest_centre_explicit(F.col("x"), F.col("y"), centres).alias("a"))
+    array = pts.select("id", kmeans.nearest_centre(F.col("x"), F.col("y"), kmeans._centre_array(centres)).alias("b"))
+    joined = explicit.join(array, "id").collect()
+    assert len(joined) == 3000
+    assert all(r.a.cluster_id == r.b.cluster_id and r.a.distance == r.b.distance for r in joined)
