@@ -89,7 +89,10 @@ def validate(incidents: DataFrame, districts: DataFrame) -> DataFrame:
         F.when(F.col("DayOfWeek").isNull() | ~F.col("DayOfWeek").isin(list(WEEKDAYS)), F.lit("bad_day")),
     ]
     problems = F.filter(F.array(*checks), lambda p: p.isNotNull())
-    return (dedup(incidents).select("PdId", "LoadedAt", problems.alias("problems"))
+    # Copies sharing (PdId, LoadedAt) are identical, so only the checked columns need
+    # to be de-duplicated; long text columns never enter the shuffle.
+    needed = incidents.select("PdId", "LoadedAt", "X", "Y", "PdDistrict", "DayOfWeek")
+    return (dedup(needed).select("PdId", "LoadedAt", problems.alias("problems"))
             .withColumn("valid", F.size("problems") == 0))
 
 

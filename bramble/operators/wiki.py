@@ -125,9 +125,10 @@ def title_merges(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(lines.select("line_id", "line"))
     valid = parsed.where(F.col("reason").isNull()).select(
         clean_title("title").alias("title"), "line_id", "line")
-    # Collapse exact repeats first (keyed by title and full text), so a hot title's
-    # rows are pre-aggregated before the per-title shuffle.
-    per_text = valid.groupBy("title", "line").agg(
+    # Collapse exact repeats first, keyed by title and a SHA-256 of the full line, so
+    # only 32-byte digests (not page texts) are shuffled and a hot title's rows are
+    # pre-aggregated before the per-title combine.
+    per_text = valid.groupBy("title", F.sha2("line", 256).alias("_digest")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first"))
     per_title = per_text.groupBy("title").agg(
         F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("_distinct"),
