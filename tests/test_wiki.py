@@ -125,3 +125,74 @@ def test_graph_summary_matches_parts(spark):
                                   wiki.extract_links(parsed.where("reason is null"))).first()
     assert summary.asDict() == {"lines": 9, "valid_lines": 8, "titles": 7, "edges": 11,
                                 "distinct_edges": 10, "self_links": 2, "nodes": 8, "dead_ends": 3}
+
+
+def test_graph_reports_against_brute_force(spark, odd_tables):
+    from collections import Counter
+
+    pdf = pd.read_parquet(f"{odd_tables}/wiki_lines.parquet")
+    parsed = [brute.parse(line) for line in pdf.line]
+    edges = brute.edges(pdf.line)
+    sources = {s for s, _ in edges}
+    targets = Counter(d for _, d in edges)
+    nodes = sources | set(targets)
+
+    summary = wiki_jobs.graph_summary(spark, odd_tables).first().asDict()
+    assert summary == {
+        "lines": len(pdf), "valid_lines": sum(p[0] is None for p in parsed),
+        "titles": len({brute.strip_control(p[1]) for p in parsed if p[0] is None}),
+        "edges": len(edges), "distinct_edges": len(set(edges)),
+        "self_links": sum(s == d for s, d in edges), "nodes": len(nodes),
+        "dead_ends": len(set(targets) - sources)}
+
+    in_deg = {r.page: (r.in_links, r.distinct_sources, r.has_out_links)
+              for r in wiki_jobs.link_in_degrees(spark, odd_tables).collect()}
+    assert in_deg == {d: (n, len({s for s, t in edges if t == d}), d in sources) for d, n in targets.items()}
+
+    ranks = brute.pagerank(edges)[-1]
+    dead = {r.page: (r.in_links, r.rank) for r in wiki_jobs.dead_end_pages(spark, odd_tables).collect()}
+    assert dead.keys() == set(targets) - sources
+    assert all(dead[p][0] == targets[p] and dead[p][1] == pytest.approx(ranks[p], rel=1e-12) for p in dead)
+
+    adjacency = {r.page: list(r.links) for r in wiki_jobs.graph_adjacency(spark, odd_tables).collect()}
+    expected_adj = {}
+    for s, d in edges:
+        expected_adj.setdefault(s, []).append(d)
+    assert adjacency == {s: sorted(v) for s, v in expected_adj.items()}
+
+    def canonical(d):
+        return brute.strip_control(d.split("|", 1)[0].split("#", 1)[0])
+
+    folded = [(s, canonical(d)) for s, d in edges if canonical(d)]
+    expected_canonical = brute.pagerank(folded)[-1]
+    got_canonical = {r.page: r.rank for r in wiki_jobs.pagerank_canonical_targets(spark, odd_tables).collect()}
+    assert got_canonical == pytest.approx(expected_canonical, rel=1e-12)
+
+    ordered = sorted(ranks.values())
+    for r in wiki_jobs.pagerank_rank_quantiles(spark, odd_tables).collect():
+        lo = sum(v < r.rank for v in ordered)
+        hi = sum(v <= r.rank for v in ordered)
+        assert lo - 0.01 * len(ordered) <= r.q * len(ordered) <= hi + 0.01 * len(ordered)
+
+    approx = wiki_jobs.distinct_link_targets_approx(spark, odd_tables).first().targets
+    assert abs(approx - len(targets)) <= 0.05 * len(targets)
+
+
+def test_merges_and_top100_against_brute_force(spark, odd_tables):
+    pdf = pd.read_parquet(f"{odd_tables}/wiki_lines.parquet")
+    by_title = {}
+    for r in pdf.itertuples():
+        reason, title, _ = brute.parse(r.line)
+        if reason is None:
+            by_title.setdefault(brute.strip_control(title), []).append((r.line_id, r.line))
+    expected = {t: (len(v), len(v) - len({line for _, line in v}), min(i for i, _ in v))
+                for t, v in by_title.items() if len(v) >= 2}
+    got = {r.title: (r.lines, r.identical_lines, r.first_line_id)
+           for r in wiki_jobs.wiki_title_merges(spark, odd_tables).collect()}
+    assert got == expected
+
+    ranks = brute.pagerank(brute.edges(pdf.line))[-1]
+    order = sorted(ranks, key=lambda p: (-float(f"{ranks[p]:.8e}"), p.encode("utf-8")))[:100]
+    top = wiki_jobs.pagerank_top100(spark, odd_tables).collect()
+    assert [r.position for r in top] == list(range(1, len(order) + 1))
+    assert [r.page for r in top] == order
