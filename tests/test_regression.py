@@ -98,3 +98,52 @@ def test_fit_quality(spark):
     assert got["exact"].rss == pytest.approx(0, abs=1e-12) and got["exact"].r2 == pytest.approx(1)
     assert got["collinear"].rank == 2
     assert got["flat"].r2 is None
+
+
+def test_fits_against_numpy_on_odd_tables(spark, odd_tables):
+    import math
+    import re
+    from collections import Counter
+
+    import pandas as pd
+
+    from bramble.plans import regression_jobs
+
+    number = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def values(line):
+        out = []
+        for field in line.split(","):
+            f = field.strip(" \t\r")
+            v = float(f) if number.fullmatch(f) else None
+            out.append(v if v is not None and math.isfinite(v) else None)
+        return out
+
+    pdf = pd.read_parquet(f"{odd_tables}/yx_lines.parquet")
+    rows = {}
+    for r in pdf.itertuples():
+        if r.line.strip(" \t\r\n") == "" or all(ord(c) <= 32 for c in r.line):
+            continue
+        v = values(r.line)
+        if all(x is not None for x in v):
+            rows.setdefault(r.file, []).append(v)
+    expected, quality = {}, {}
+    for file, vs in rows.items():
+        counts = Counter(len(v) for v in vs)
+        width = max(counts, key=lambda w: (counts[w], w))
+        data = np.array([v for v in vs if len(v) == width])
+        x = np.hstack([np.ones((len(data), 1)), data[:, 1:]])
+        y = data[:, 0]
+        beta = np.linalg.pinv(x.T @ x, rcond=1e-15) @ (x.T @ y)
+        expected[file] = beta
+        resid = y - x @ beta
+        quality[file] = (len(data), float(resid @ resid))
+    got = {}
+    for r in regression_jobs.linreg_fit(spark, odd_tables).collect():
+        got.setdefault(r.file, {})[r.idx] = r.coefficient
+    assert got.keys() == expected.keys()
+    for file, beta in expected.items():
+        assert [got[file][i] for i in range(len(beta))] == pytest.approx(list(beta), rel=1e-6, abs=1e-6)
+    for r in regression_jobs.ols_fit_quality(spark, odd_tables).collect():
+        assert r.rows == quality[r.file][0]
+        assert r.rss == pytest.approx(quality[r.file][1], rel=1e-6, abs=1e-6)
