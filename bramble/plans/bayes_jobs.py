@@ -65,7 +65,7 @@ def nb_holdout_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bayes.holdout_hit_rate(read_incidents(spark, tables_dir), HOLDOUT_SPLIT)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the raw ``incidents`` and
+# Checking SQL (DuckDB dialect) for the jobs above, over the raw ``incidents`` and
 # ``districts`` tables, used to check the Spark results.
 
 _COUNTS_CTE = """
@@ -109,7 +109,7 @@ BOTH_SCORES_SQL = _COUNTS_CTE + f"""
 SELECT category, {_REFERENCE_SCORE} AS score_reference, {_LAPLACE_SCORE} AS score_laplace FROM c, t
 """
 
-REFERENCE_TOP3_SQL = _COUNTS_CTE + f"""
+OWN_FORMULA_TOP3_SQL = _COUNTS_CTE + f"""
 SELECT row_number() OVER (ORDER BY score DESC, category)::INTEGER AS position, category, score
 FROM (SELECT category, {_REFERENCE_SCORE} AS score FROM c, t)
 QUALIFY position <= 3

@@ -121,7 +121,7 @@ def kmeans_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.centres_frame(spark).withColumn("rounds", F.lit(result.rounds).cast("int"))
 
 
-# Reference SQL (DuckDB dialect) over the raw ``incidents`` and ``start_centres``
+# Checking SQL (DuckDB dialect) over the raw ``incidents`` and ``start_centres``
 # tables. The fixed rounds are unrolled into a chain of CTEs: ``a<t>`` assigns every
 # point to the centres ``c<t-1>`` and ``c<t>`` moves them.
 

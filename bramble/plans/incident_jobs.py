@@ -39,7 +39,7 @@ def incident_distinct_addresses_approx(spark: SparkSession, tables_dir: str) ->
     return inc.distinct_addresses_approx(read_incidents(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw ``incidents`` and ``districts`` tables.
+# Checking SQL (DuckDB dialect) over the raw ``incidents`` and ``districts`` tables.
 
 DISTINCT_VERSIONS_SQL = """
 SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY PdId, LoadedAt ORDER BY PdId) = 1

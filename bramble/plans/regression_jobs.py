@@ -55,7 +55,7 @@ def ols_fit_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ols.fit_quality(_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw ``yx_lines`` table.
+# Checking SQL (DuckDB dialect) over the raw ``yx_lines`` table.
 
 _CLASSIFIED_CTE = r"""
 WITH f AS (
