@@ -69,31 +69,36 @@ def file_widths(classified: DataFrame) -> DataFrame:
     return counts.groupBy("file").agg(best.alias("width"))
 
 
-def _width_lookup(classified: DataFrame) -> Column:
-    rows = collect_bounded(file_widths(classified), MAX_FILES, "file widths")
+def width_lookup(lines: DataFrame) -> Column:
+    """A literal map from file to its width, found once over all lines (model-sized)."""
+    rows = collect_bounded(file_widths(classify_lines(lines)), MAX_FILES, "file widths")
     return _literal_map([(r["file"], F.lit(int(r["width"]))) for r in rows], "int")
 
 
-def with_reasons(lines: DataFrame) -> DataFrame:
-    """Every line with ``reason``: ``blank``, ``not_numeric``, ``wrong_width`` or null (valid)."""
+def with_reasons(lines: DataFrame, widths: Column | None = None) -> DataFrame:
+    """Every line with ``reason``: ``blank``, ``not_numeric``, ``wrong_width`` or null (valid).
+
+    ``widths`` (from ``width_lookup``) lets several passes share one width job.
+    """
     classified = classify_lines(lines)
-    width = F.element_at(_width_lookup(classified), F.col("file"))
+    lookup = widths if widths is not None else width_lookup(lines)
+    width = F.element_at(lookup, F.col("file"))
     reason = (F.when(F.col("blank"), F.lit("blank"))
               .when(~F.col("all_numeric"), F.lit("not_numeric"))
               .when(width.isNull() | (F.col("nfields") != width), F.lit("wrong_width")))
     return classified.withColumn("reason", reason)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, widths: Column | None = None) -> DataFrame:
     """``(line_id, file, label, features)`` for every valid line; repeats stay separate rows."""
-    staged = with_reasons(lines).where(F.col("reason").isNull())
+    staged = with_reasons(lines, widths).where(F.col("reason").isNull())
     return staged.select("line_id", "file", F.element_at("values", 1).alias("label"),
                          F.slice("values", 2, F.size("values") - 1).alias("features"))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, widths: Column | None = None) -> DataFrame:
     """The quarantine ``(line_id, file, line, reason)`` of lines that cannot enter a fit."""
-    return with_reasons(lines).where(F.col("reason").isNotNull()).select("line_id", "file", "line", "reason")
+    return with_reasons(lines, widths).where(F.col("reason").isNotNull()).select("line_id", "file", "line", "reason")
 
 
 def add_intercept(points: DataFrame, features: str = "features") -> DataFrame:
@@ -203,9 +208,9 @@ def solve(gram: DataFrame, moments: DataFrame, rcond: float = RCOND) -> DataFram
         "file string, idx int, term string, coefficient double, rank int")
 
 
-def fit(lines: DataFrame, rcond: float = RCOND) -> DataFrame:
+def fit(lines: DataFrame, rcond: float = RCOND, widths: Column | None = None) -> DataFrame:
     """``(file, idx, term, coefficient)`` for every file of numeric lines."""
-    design = add_intercept(parse_lines(lines))
+    design = add_intercept(parse_lines(lines, widths))
     gram, moments = normal_equations(design)
     return solve(gram, moments, rcond).select("file", "idx", "term", "coefficient")
 

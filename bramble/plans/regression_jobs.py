@@ -17,8 +17,9 @@ def linreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: quarantine bad lines, fit every file, write the coefficients."""
     lines = _lines(spark, tables_dir)
     base = work_path(spark, "linreg")
-    ols.rejected_lines(lines).write.parquet(f"{base}/quarantine")
-    ols.fit(lines).write.parquet(f"{base}/coefficients")
+    widths = ols.width_lookup(lines)
+    ols.rejected_lines(lines, widths).write.parquet(f"{base}/quarantine")
+    ols.fit(lines, widths=widths).write.parquet(f"{base}/coefficients")
     return spark.read.parquet(f"{base}/coefficients")
 
 
@@ -47,8 +48,9 @@ def ols_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ols_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
-    design = ols.add_intercept(ols.parse_lines(lines))
-    return ols.predictions(design, ols.fit(lines))
+    widths = ols.width_lookup(lines)
+    design = ols.add_intercept(ols.parse_lines(lines, widths))
+    return ols.predictions(design, ols.fit(lines, widths=widths))
 
 
 def ols_fit_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
