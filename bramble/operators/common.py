@@ -26,12 +26,13 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     A small table stored as one Parquet row group scans as a single partition, which
     would leave parsing or per-row array work on one core. Such inputs are spread
-    over the session's default parallelism; inputs that already scan as many
-    partitions (the normal case for large tables) are left alone, so no shuffle is
-    added where the scan is already parallel. With ``keys`` (a row id) the spread is
-    a hash partitioning, which a retried task reproduces without a sort.
+    over the session's default parallelism. Only inputs that scan as at most half as
+    many partitions as there are cores are spread (each scan split holds at most one
+    file-split's worth of data, so what is shuffled is small); large tables, which
+    scan as many more splits than cores, are left alone. With ``keys`` (a row id) the
+    spread is a hash partitioning, which a retried task reproduces without a sort.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
