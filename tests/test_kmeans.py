@@ -113,3 +113,16 @@ def test_explicit_and_array_assignment_agree(spark):
     joined = explicit.join(array, "id").collect()
     assert len(joined) == 3000
     assert all(r.a.cluster_id == r.b.cluster_id and r.a.distance == r.b.distance for r in joined)
+
+
+def test_first_seeds_use_earliest_version_and_need_enough_ids(spark):
+    from datetime import datetime, timedelta, timezone
+
+    t0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    rows = [(5, 9.0, 9.0, t0 + timedelta(days=1)), (5, 1.0, 1.0, t0), (5, 1.0, 1.0, t0),
+            (7, 2.0, 2.0, t0), (3, 3.0, 3.0, t0 + timedelta(days=2)), (3, 4.0, 4.0, t0 + timedelta(days=3))]
+    pts = spark.createDataFrame(rows, "id long, x double, y double, LoadedAt timestamp")
+    got = [(r.cluster_id, r.id, r.x, r.y) for r in kmeans.seeds_first(pts, 2).collect()]
+    assert got == [(1, 3, 3.0, 3.0), (2, 5, 1.0, 1.0)]
+    with pytest.raises(ValueError):
+        kmeans.seeds_first(pts, 4)
