@@ -81,5 +81,7 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
         .withColumn("kept", F.filter("chunks", stays)) \
         .withColumn("gone", F.coalesce(F.size("chunks") - F.size("kept"), F.lit(0)))
     new_text = F.when(F.col("gone") == 0, body).otherwise(F.array_join("kept.body", "\n"))
-    columns = [new_text.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns if c != removed]
-    return result.select(*columns, *([F.col("gone").alias(removed)] if removed else []))
+    # The one-row explode keeps a caller's filter from repeating the work above inside itself.
+    result = result.select("doc", F.explode_outer(F.array(F.struct(new_text.alias("text"), "gone"))).alias("new"))
+    columns = [F.col("new.text").alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns if c != removed]
+    return result.select(*columns, *([F.col("new.gone").alias(removed)] if removed else []))
