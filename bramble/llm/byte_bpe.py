@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts are cut before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a memo may hold before it starts anew; it only saves time.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 120_000
 #: Longer pieces are encoded anew each time, so that a memo's size in bytes is bounded too.
 MEMO_PIECE_CHARS = 40
+#: Texts encoded or decoded before their results leave the worker.
+SLICE = 500
 
 
 class Memo(dict):
@@ -152,13 +154,16 @@ class BpeColumns:
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             coder = _coder(shared.value, pattern)
             for batch in texts:
-                yield pd.Series([coder.encode(text or "") for text in batch])
+                for begin in range(0, len(batch), SLICE):
+                    yield pd.Series([coder.encode(text or "") for text in batch.iloc[begin:begin + SLICE]])
 
         @F.pandas_udf("binary")
         def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
             coder = _coder(shared.value, pattern)
             for batch in ids:
-                yield pd.Series([coder.decode(() if row is None else row.tolist()) for row in batch])
+                for begin in range(0, len(batch), SLICE):
+                    rows = batch.iloc[begin:begin + SLICE]
+                    yield pd.Series([coder.decode(() if row is None else row.tolist()) for row in rows])
 
         self._encode, self._decode = encode, decode
 

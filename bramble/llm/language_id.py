@@ -31,8 +31,7 @@ MAX_LANGUAGES = 500
 MARGIN_BITS = 2.0
 MARGIN_ERRORS = 6.0
 UNKNOWN = "und"
-MEMO_WORDS = 400_000
-MEMO_WORD_CHARS = 40
+MEMO_WORDS = 150_000
 LETTERS = re.compile(r"[^\W\d_]+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -7,6 +7,7 @@ more memory for more documents.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
@@ -25,16 +26,19 @@ from bramble.llm.storage import open_file, write_file
 HEADER = struct.Struct("<4sBQQQqQ")
 MAGIC = b"TKF1"
 #: A file is closed once it holds so many ids.
-FILE_IDS = 16_000_000
+FILE_IDS = 8_000_000
 #: Words that an encoder's memo may hold before it starts anew; it only saves time.
 MEMO_WORDS = 500_000
 MEMO_WORD_CHARS = 40
+#: A control character that makes a token of its own.
+SEPARATOR = "\x02"
 
 
 class WordEncoder:
     """Encodes words of a text once and looks them up afterwards.
 
-    Valid for tokenizers that never join characters across a blank or line feed.
+    Valid for tokenizers that never join characters across a blank or line feed, and that give
+    the separator between blanks exactly one id.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
@@ -45,6 +49,31 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = dtype
         self.memo: dict[str, bytes] = {}
+        self.separator, = self._ids(SEPARATOR)
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_letters(self, words: list[str]) -> list[tuple[str, bytes]] | None:
+        """Words of letters only, told apart by the tokens that end a word; none if that leaves doubt."""
+        ids = np.array(self._ids(" ".join(words)), self.dtype)
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize
+        if len(ends) != len(words):
+            return None
+        data, begins = ids.tobytes(), [0, *ends[:-1].tolist()]
+        return [(word, data[begin:end]) for word, begin, end in zip(words, begins, ends.tolist())]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """One call for all words, which costs far less than one for each; the separator's id tells them apart."""
+        ids = np.array(self._ids(f" {SEPARATOR} ".join(words)), self.dtype)
+        ends = np.append(np.flatnonzero(ids == self.separator), len(ids)) * ids.itemsize
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            yield word, data[begin:end]
+            begin = end + ids.itemsize
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
@@ -53,13 +82,12 @@ class WordEncoder:
             if len(self.memo) + len(new) > MEMO_WORDS:
                 self.memo.clear()
                 new = list(set(words))
-            if new:
-                coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-                ids = np.array(coded.ids, self.dtype)
-                ends = np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(new))) * ids.itemsize
-                data, begin = ids.tobytes(), 0
-                for word, end in zip(new, ends.tolist(), strict=True):
-                    self.memo[word], begin = data[begin:end], end
+            plain = [word for word in new if word.isalpha()]
+            self.memo.update(self._encode_letters(plain) or self._encode_words(plain))
+            self.memo.update(self._encode_words([word for word in new if not word.isalpha() and SEPARATOR not in word]))
+            for word in new:
+                if SEPARATOR in word:
+                    self.memo[word] = np.array(self._ids(word), self.dtype).tobytes()
             yield b"".join(map(self.memo.__getitem__, words))
             for word in new:
                 if len(word) > MEMO_WORD_CHARS:
@@ -101,8 +129,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
-    import json
-
     vocabulary = json.loads(shared.value)["model"]["vocab"]
     width = 2 if max(end_id, *vocabulary.values()) < 2**16 else 4
 
