@@ -69,7 +69,8 @@ class Page:
             text = " ".join("".join(parts).split())
             parts.clear()
             if text:
-                self.blocks.append((element, text, text.count(" ") + 1, linked, tags))
+                words = text.count(" ") + 1
+                self.blocks.append((element, text, words, min(linked, words), tags))
                 tags = 0
             linked = 0
 
