@@ -313,13 +313,19 @@ def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str =
 
 
 def within_cluster_cost(assigned: DataFrame, centres: list[Centre]) -> DataFrame:
-    """``(cluster_id, size, sse)``: points and squared planar distance to their centre."""
+    """``(cluster_id, size, sse)``: points and squared planar distance to their centre.
+
+    One row per centre; a centre without points has size 0 and sse 0.
+    """
     arr = _centre_array(centres)
     own = F.filter(arr, lambda c: c["id"] == F.col("cluster_id"))
     centre = F.element_at(own, 1)
-    return (assigned.where(F.col("cluster_id").isNotNull())
+    costs = (assigned.where(F.col("cluster_id").isNotNull())
             .withColumn("_sq", squared_distance(F.col("x"), F.col("y"), centre["cx"], centre["cy"]))
             .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"), F.sum("_sq").alias("sse")))
+    listed = assigned.sparkSession.createDataFrame([(c.cluster_id,) for c in centres], "cluster_id int")
+    return listed.join(costs, "cluster_id", "left").select(
+        "cluster_id", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), F.coalesce("sse", F.lit(0.0)).alias("sse"))
 
 
 def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3) -> DataFrame:

@@ -216,9 +216,9 @@ SELECT id, x, y, cluster_id FROM a4
 """
 
 HOTSPOT_COST_SQL = kmeans_rounds_sql("THEFT", 3) + """
-SELECT a4.cluster_id, count(*)::BIGINT AS size,
-       sum((a4.x - c3.cx) * (a4.x - c3.cx) + (a4.y - c3.cy) * (a4.y - c3.cy)) AS sse
-FROM a4 JOIN c3 ON a4.cluster_id = c3.cluster_id GROUP BY a4.cluster_id
+SELECT c3.cluster_id, count(a4.cluster_id)::BIGINT AS size,
+       coalesce(sum((a4.x - c3.cx) * (a4.x - c3.cx) + (a4.y - c3.cy) * (a4.y - c3.cy)), 0) AS sse
+FROM c3 LEFT JOIN a4 ON a4.cluster_id = c3.cluster_id GROUP BY c3.cluster_id
 """
 
 ALL_CATEGORY_HOTSPOTS_SQL = kmeans_rounds_sql(None, 3) + """

@@ -118,10 +118,10 @@ def distinct_link_targets_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def ranks_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the three-step ranks as one rank text file and read the lines back."""
+    """Write the three-step ranks as rank text files and read the lines back."""
     ranks = graph.pagerank(_edges(spark, tables_dir), iterations=3)
     path = work_path(spark, "ranks-text")
-    write_ranks_text(ranks, path, single_file=True)
+    write_ranks_text(ranks, path)
     return read_ranks_text(spark, path)
 
 

@@ -40,6 +40,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name; fails if the target exists."""
+    fs, p = _fs_and_path(spark, source)
+    if exists(spark, target) or not fs.rename(p, _fs_and_path(spark, target)[1]):
+        raise FileExistsError(f"{source} could not be renamed to {target}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder the calling job created itself."""
     fs, p = _fs_and_path(spark, path)

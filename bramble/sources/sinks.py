@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.sources import fs
 
 
+#: Line breaks inside a page title are written as two characters that XML titles cannot hold.
+LINE_BREAKS, STAND_INS = "\n\r", "\x01\x02"
+
+
 def write_ranks_text(ranks: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``rank<TAB>page`` lines, highest rank first, no header.
 
     The rank is written in Spark's double-to-string form, which reads back to the
     same double. Without ``single_file`` the sort is range-partitioned and the part
     files are in rank order; with it all lines go to one file written by one task.
+    ``path`` must not exist. It appears once all lines are written, so a run that was cut
+    off leaves nothing in the way of the next one.
     """
-    line = F.concat_ws("\t", F.col("rank").cast("string"), F.col("page")).alias("value")
+    line = F.concat_ws("\t", F.col("rank").cast("string"), F.translate("page", LINE_BREAKS, STAND_INS)).alias("value")
     ordered = ranks.orderBy(F.desc("rank")).select(line)
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("errorifexists").text(path)
+    if fs.exists(ranks.sparkSession, path):
+        ordered.write.mode("errorifexists").text(path)  # raises Spark's own error
+    unfinished = f"{path.rstrip('/')}.unfinished-{uuid.uuid4().hex[:12]}"
+    ordered.write.text(unfinished)
+    fs.rename(ranks.sparkSession, unfinished, path)
 
 
 def read_ranks_text(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +42,7 @@ def read_ranks_text(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path)
     return lines.select(
         F.substring_index("value", "\t", 1).cast("double").alias("rank"),
-        F.expr("substr(value, instr(value, '\t') + 1)").alias("page"))
+        F.translate(F.expr("substr(value, instr(value, '\t') + 1)"), STAND_INS, LINE_BREAKS).alias("page"))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -39,12 +39,13 @@ def read_page_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 def read_numeric_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Scan headerless ``y,x1,...,xp`` text files as ``(line_id, file, line)``.
 
-    Each file is its own regression problem; ``file`` is the file's base name.
+    Each file is its own regression problem; ``file`` is the file's full path,
+    so files of one name in different folders stay apart.
     """
     lines = read_text_lines(spark, paths)
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.element_at(F.split("file", "/"), -1).alias("file"),
+        "file",
         "line",
     )
 
@@ -53,7 +54,7 @@ def read_incidents_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFr
     """Load an incident export CSV with a header, typed by the declared incident schema.
 
     Doubled quotes inside quoted fields are an escaped quote, as in the usual export.
-    Columns absent from the file come back null.
+    A value that doesn't fit its column's type fails the load instead of turning null.
     """
     return (spark.read.option("header", True).option("escape", '"')
-            .option("mode", "PERMISSIVE").schema(INCIDENTS_SCHEMA).csv(_as_list(path)))
+            .option("mode", "FAILFAST").schema(INCIDENTS_SCHEMA).csv(_as_list(path)))

@@ -8,16 +8,18 @@ restarting at any point gives the same final tables with nothing lost or repeate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bramble.operators.incidents import INCIDENT_COLUMNS, latest_versions, merge_latest
+from bramble.sources import fs
 from bramble.sources.sinks import VersionedState, VersionedTable
 from bramble.sources.tables import INCIDENTS_SCHEMA
 
 DAILY_COUNTS_SCHEMA = "day date, category string, offences bigint"
 WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, PdDistrict string, offences bigint"
+NEWEST_EVENT_SCHEMA = "hour bigint, newest timestamp"
 
 
 def _start(writer, trigger_once: bool) -> StreamingQuery:
@@ -27,18 +29,26 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
 
 
 def stream_dedup(stream: DataFrame, output_path: str, checkpoint_path: str,
-                 lateness: str = "1 hour", trigger_once: bool = True) -> StreamingQuery:
+                 trigger_once: bool = True) -> StreamingQuery:
     """Append each distinct ``(PdId, LoadedAt)`` row version to ``output_path`` once.
 
-    The watermark on ``LoadedAt`` lets Spark forget keys older than ``lateness``
-    behind the newest load time, so de-duplication state stays bounded; exact repeats
-    share their ``LoadedAt`` and so always fall inside it.
+    Every micro-batch is compared with the stored rows of the same load times, so a row
+    counts as a repeat however late it comes, and none is dropped for being late. A batch has
+    a folder of its own: replaying it after a failure replaces what it wrote.
     """
-    deduped = stream.withWatermark("LoadedAt", lateness).dropDuplicates(["PdId", "LoadedAt"])
-    writer = (deduped.select(*INCIDENT_COLUMNS).writeStream.format("parquet")
-              .option("path", output_path).option("checkpointLocation", checkpoint_path)
-              .outputMode("append"))
-    return _start(writer, trigger_once)
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.select(*INCIDENT_COLUMNS).dropDuplicates(["PdId", "LoadedAt"])
+        earlier = [f"{output_path}/{name}" for name in fs.list_names(spark, output_path)
+                   if name.startswith("batch=") and name != f"batch={batch_id}"]
+        if earlier:
+            span = fresh.agg(F.min("LoadedAt").alias("first"), F.max("LoadedAt").alias("last")).first()
+            known = spark.read.schema(INCIDENTS_SCHEMA).parquet(*earlier) \
+                .where(F.col("LoadedAt").between(F.lit(span["first"]), F.lit(span["last"])))
+            fresh = fresh.join(known.select("PdId", "LoadedAt"), ["PdId", "LoadedAt"], "left_anti")
+        fresh.select(*INCIDENT_COLUMNS).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+
+    return _start(stream.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint_path), trigger_once)
 
 
 def stream_latest(stream: DataFrame, table_root: str, checkpoint_path: str,
@@ -107,32 +117,37 @@ def stream_daily_counts(stream: DataFrame, state_root: str, checkpoint_path: str
     return _start(writer, trigger_once)
 
 
-def stream_window_counts(stream: DataFrame, table_root: str, checkpoint_path: str,
+def stream_window_counts(stream: DataFrame, state_root: str, checkpoint_path: str,
                          window: str = "1 hour", lateness: str = "7 days",
                          trigger_once: bool = True) -> StreamingQuery:
     """Offences per event-time window and district, dropping rows later than ``lateness``.
 
-    The watermark trails the newest ``Dates`` seen by ``lateness``; rows behind it are
-    dropped and their windows' state is released. Updated window counts from each
-    micro-batch replace the stored ones for the same keys.
+    A row is late if its event lies more than ``lateness`` behind the newest event loaded in
+    an earlier hour. Spark's own watermark moves between batches only, so what it drops
+    depends on how the input is cut into batches; this rule judges each row by its load time.
+    The newest event of every load hour is kept beside the counts and committed with them.
     """
-    counts = (stream.withWatermark("Dates", lateness)
-              .groupBy(F.window("Dates", window).alias("w"), "PdDistrict")
-              .agg(F.count(F.lit(1)).alias("offences"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "PdDistrict", "offences"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, table_root)
-        stored = table.read(WINDOW_COUNTS_SCHEMA)
-        if stored is None:
-            merged = batch
-        else:
-            fresh = batch.select(F.col("window_start").alias("_ws"), F.col("PdDistrict").alias("_pd"))
-            same_key = (stored["window_start"] == fresh["_ws"]) & stored["PdDistrict"].eqNullSafe(fresh["_pd"])
-            merged = stored.join(fresh, same_key, "left_anti").unionByName(batch)
-        table.commit(merged.select("window_start", "window_end", "PdDistrict", "offences"))
+    load_hour = F.floor(F.unix_seconds("LoadedAt") / 3600).cast("bigint")
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_path))
-    return _start(writer, trigger_once)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = VersionedState(spark, state_root)
+        if state.last_tag() is not None and state.last_tag() >= batch_id:
+            return
+        rows = batch.select("Dates", "PdDistrict", load_hour.alias("hour"))
+        newest = rows.groupBy("hour").agg(F.max("Dates").alias("newest"))
+        stored, counts = state.read("newest", NEWEST_EVENT_SCHEMA), state.read("counts", WINDOW_COUNTS_SCHEMA)
+        if stored is not None:
+            newest = newest.unionByName(stored).groupBy("hour").agg(F.max("newest").alias("newest"))
+        # One row per hour of loading: a single ordered pass over them is small.
+        before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        limits = newest.select("hour", (F.max("newest").over(before) - F.expr(f"interval {lateness}")).alias("limit"))
+        merged = (rows.join(limits, "hour").where(F.col("limit").isNull() | (F.col("Dates") >= F.col("limit")))
+                  .groupBy(F.window("Dates", window).alias("w"), "PdDistrict").agg(F.count(F.lit(1)).alias("offences"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "PdDistrict", "offences"))
+        if counts is not None:
+            merged = merged.unionByName(counts).groupBy("window_start", "window_end", "PdDistrict") \
+                .agg(F.sum("offences").alias("offences"))
+        state.commit({"newest": newest, "counts": merged}, tag=batch_id)
+
+    return _start(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path), trigger_once)

@@ -23,7 +23,7 @@ def incidents_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_path(spark, "stream-dedup")
     si.stream_dedup(read_table_stream(spark, tables_dir, "incidents"), f"{base}/clean",
                     f"{base}/checkpoint").awaitTermination()
-    return spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{base}/clean")
+    return spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{base}/clean").select(*INCIDENTS_SCHEMA.names)
 
 
 def incidents_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def incident_window_counts_watermarked(spark: SparkSession, tables_dir: str) ->
     base = work_path(spark, "stream-windows")
     si.stream_window_counts(read_table_stream(spark, tables_dir, "incidents"), f"{base}/counts",
                             f"{base}/checkpoint").awaitTermination()
-    return VersionedTable(spark, f"{base}/counts").read(si.WINDOW_COUNTS_SCHEMA)
+    return VersionedState(spark, f"{base}/counts").read("counts", si.WINDOW_COUNTS_SCHEMA)
 
 
 def nb_count_model_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:

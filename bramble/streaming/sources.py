@@ -19,7 +19,8 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     single file is picked out of its folder with a file-name filter.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark skips files older than a week behind the newest one, without a word.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.is_dir(spark, path):

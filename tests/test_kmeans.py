@@ -126,3 +126,9 @@ def test_first_seeds_use_earliest_version_and_need_enough_ids(spark):
     assert got == [(1, 3, 3.0, 3.0), (2, 5, 1.0, 1.0)]
     with pytest.raises(ValueError):
         kmeans.seeds_first(pts, 4)
+
+
+def test_cost_lists_centres_without_points(spark):
+    assigned = spark.createDataFrame([(1, 3.0, 4.0, 1)], "id int, x double, y double, cluster_id int")
+    rows = kmeans.within_cluster_cost(assigned, [kmeans.Centre(1, 0.0, 0.0), kmeans.Centre(2, 9.0, 9.0)]).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 1, 25.0), (2, 0, 0.0)]

@@ -44,3 +44,9 @@ def test_job_counts_skipped_lines(spark, scratch):
     lines = lines_df(spark, FIXTURE_LINES + ["", "<title>x</title><text>unclosed"])
     result = run_wiki_pagerank(spark, lines, os.path.join(scratch, "r"), state_dir=os.path.join(scratch, "s"))
     assert result.skipped_lines == 2
+
+
+def test_rank_lines_keep_titles_with_line_breaks(spark, scratch):
+    rows = [(2.0, "A\nB"), (1.0, "C\r\nD\tE")]
+    write_ranks_text(spark.createDataFrame(rows, "rank double, page string"), f"{scratch}/ranks")
+    assert sorted(tuple(r) for r in read_ranks_text(spark, f"{scratch}/ranks").collect()) == sorted(rows)

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from bramble.sources.text import read_incidents_csv, read_numeric_lines, read_page_lines
 
 
@@ -17,7 +19,7 @@ def test_numeric_lines_keep_file_names(spark, scratch):
     with open(os.path.join(scratch, "yx.csv"), "w", encoding="utf-8") as fh:
         fh.write("1,2,3\n4,5,6\r\n")
     rows = read_numeric_lines(spark, os.path.join(scratch, "yx.csv")).collect()
-    assert {r.file for r in rows} == {"yx.csv"}
+    assert [r.file.endswith(f"{scratch}/yx.csv") for r in rows] == [True, True]
     # The text reader ends lines at \n, \r\n or \r, so no carriage return survives.
     assert sorted(r.line for r in rows) == ["1,2,3", "4,5,6"]
 
@@ -31,3 +33,7 @@ def test_incident_csv_with_doubled_quotes(spark, scratch):
     got = read_incidents_csv(spark, os.path.join(scratch, "inc.csv")).first()
     assert got.Descript == 'SAID "HI", LEFT'
     assert got.X == -122.4 and got.Category == "THEFT"
+    with open(os.path.join(scratch, "bad.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + row.replace("-122.4", "west") + "\n")
+    with pytest.raises(Exception, match="MALFORMED|west"):
+        read_incidents_csv(spark, os.path.join(scratch, "bad.csv")).collect()

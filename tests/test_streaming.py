@@ -1,5 +1,7 @@
+import glob
 import os
 import shutil
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -59,7 +61,7 @@ def test_stream_dedup_with_restart(spark, odd_tables, incident_stream_tables):
     base = incident_stream_tables
     run_twice(spark, base, "incidents", 4,
               lambda s: si.stream_dedup(s, f"{base}/out/clean", f"{base}/out/ck"))
-    got = spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{base}/out/clean")
+    got = spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{base}/out/clean").select(*INCIDENTS_SCHEMA.names)
     expected = inc.dedup(spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{odd_tables}/incidents.parquet"))
     assert sorted_rows(got) == sorted_rows(expected)
 
@@ -95,15 +97,44 @@ def test_stream_count_model(spark, odd_tables, incident_stream_tables):
     assert sorted_rows(got) == sorted_rows(bayes.count_model(source))
 
 
-def test_stream_window_counts_drop_only_late_rows(spark, odd_tables, incident_stream_tables):
-    base = incident_stream_tables
-    run_twice(spark, base, "incidents", 4,
-              lambda s: si.stream_window_counts(s, f"{base}/out/w", f"{base}/out/ck"))
-    got = VersionedTable(spark, f"{base}/out/w").read(si.WINDOW_COUNTS_SCHEMA)
+@pytest.mark.parametrize("first_parts", [1, 4])
+def test_stream_window_counts_drop_late_rows_however_batches_are_cut(spark, odd_tables, scratch, first_parts):
+    split_table(spark, odd_tables, "incidents", ["LoadedAt"], scratch, parts=4, first_parts=first_parts)
+    run_twice(spark, scratch, "incidents", 4,
+              lambda s: si.stream_window_counts(s, f"{scratch}/out/w", f"{scratch}/out/ck"))
+    got = VersionedState(spark, f"{scratch}/out/w").read("counts", si.WINDOW_COUNTS_SCHEMA)
+    source = spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{odd_tables}/incidents.parquet")
+    rows = source.select(F.unix_seconds("LoadedAt"), F.unix_seconds("Dates"), "PdDistrict").collect()
+    newest = {}
+    for loaded, event, _ in rows:
+        newest[loaded // 3600] = max(event, newest.get(loaded // 3600, event))
+    limits, seen = {}, None
+    for hour in sorted(newest):
+        limits[hour], seen = seen, max(newest[hour], seen or newest[hour])
+    kept = [(event // 3600 * 3600, district) for loaded, event, district in rows
+            if limits[loaded // 3600] is None or event >= limits[loaded // 3600] - 7 * 86400]
+    assert len(kept) < len(rows)
+    assert Counter(kept) == {(r[0], r[1]): r[2] for r in got.select(F.unix_seconds("window_start"), "PdDistrict", "offences").collect()}
+
+
+def test_files_of_old_times_and_out_of_load_order_are_read(spark, odd_tables, scratch):
     source = spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{odd_tables}/incidents.parquet")
-    assert got.agg(F.sum("offences")).first()[0] <= source.count()
-    keys = got.select("window_start", "PdDistrict").collect()
-    assert len(keys) == len(set(keys))
+    middle = source.approxQuantile("PdId", [0.5], 0.01)[0]
+    folder = f"{scratch}/incidents.parquet"
+    later = source.orderBy(F.desc("LoadedAt"))
+
+    def run():
+        stream = read_table_stream(spark, scratch, "incidents", max_files_per_trigger=1)
+        si.stream_dedup(stream, f"{scratch}/clean", f"{scratch}/ck").awaitTermination()
+
+    later.where(F.col("PdId") >= middle).coalesce(1).write.parquet(folder)
+    run()
+    later.where(F.col("PdId") < middle).coalesce(1).write.mode("append").parquet(folder)
+    newest = max(glob.glob(f"{folder}/*.parquet"), key=os.path.getmtime)
+    os.utime(newest, (os.path.getmtime(newest) - 30 * 86400,) * 2)
+    run()
+    got = spark.read.parquet(f"{scratch}/clean").select(*INCIDENTS_SCHEMA.names)
+    assert sorted_rows(got) == sorted_rows(inc.dedup(source))
 
 
 def test_stream_linreg_equals_batch_fit(spark, odd_tables, scratch):
