@@ -23,7 +23,6 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 ALPHA = 1.0
 VOCABULARY = 17.0
 MAX_CLASSES = 100_000
-MAX_CELLS = 1_000_000
 
 
 def class_counts(incidents: DataFrame, label: str = "Category") -> DataFrame:

@@ -21,18 +21,16 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give CPU-heavy row work at least one task per core.
-
-    A small table stored as one Parquet row group scans as a single partition, which
-    would leave parsing or per-row array work on one core. Such inputs are spread
-    over the session's default parallelism. Only inputs that scan as at most half as
-    many partitions as there are cores are spread (each scan split holds at most one
-    file-split's worth of data, so what is shuffled is small); large tables, which
-    scan as many more splits than cores, are left alone. With ``keys`` (a row id) the
-    spread is a hash partitioning, which a retried task reproduces without a sort.
+#: Session setting: the number of partitions that inputs get before CPU-heavy row work.
+SPREAD_CONF = "spark.bramble.spreadPartitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input over as many partitions as the session's ``SPREAD_CONF`` names.
+
+    A table stored as one Parquet row group scans as a single partition, which leaves
+    parsing on one core. Set the number for such tables; without it the scan's own
+    partitions are kept and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SPREAD_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -19,10 +19,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bramble.operators.common import collect_bounded
+from bramble.session import stored
 
 INITIAL_RANK = 0.15
 DAMPING = 0.85
@@ -62,7 +63,6 @@ def link_in_degrees(edges: DataFrame) -> DataFrame:
     per_dst = pairs.groupBy(F.col("dst").alias("page")).agg(
         F.sum("_n").cast("bigint").alias("in_links"),
         F.count(F.lit(1)).alias("distinct_sources"))
-    # Sources come from the same (dst, src) aggregate, so the edges are scanned once.
     sources = pairs.select(F.col("src").alias("page")).distinct().withColumn("_src", F.lit(True))
     return (per_dst.join(sources, "page", "left")
             .select("page", "in_links", "distinct_sources",
@@ -81,10 +81,12 @@ def rank_contributions(edges: DataFrame, initial: float = INITIAL_RANK) -> DataF
 
 def rank_inflow(edges: DataFrame, initial: float = INITIAL_RANK) -> DataFrame:
     """``(page, inflow)``: first-step rank flowing into every node, 0.0 without in-links."""
-    graph = LinkGraph.build(edges, persist=False)
+    graph = LinkGraph.build(edges)
     inflow = graph.inflow(graph.initial_ranks(initial))
-    return graph.nodes.join(inflow, "page", "left").select(
-        "page", F.coalesce("inflow", F.lit(0.0)).alias("inflow"))
+    found = stored(graph.nodes.join(inflow, "page", "left").select(
+        "page", F.coalesce("inflow", F.lit(0.0)).alias("inflow")), "rank-inflow")
+    graph.release()
+    return found
 
 
 @dataclass
@@ -112,39 +114,30 @@ class LinkGraph:
     _cached: tuple = ()
 
     @classmethod
-    def build(cls, edges: DataFrame, partitions: int | None = None, persist: bool = True,
+    def build(cls, edges: DataFrame, partitions: int | None = None,
               min_hot_links: int = 10_000) -> "LinkGraph":
         spark = edges.sparkSession
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
-        if persist:
-            # Distinct links feed the weighted edges, the hot-source test and the node
-            # list; keeping them means the edge list is computed once.
-            links = links.persist(StorageLevel.MEMORY_AND_DISK)
+        # Distinct links feed the weighted edges, the hot-source test and the node
+        # list; keeping them means the edge list is computed once.
+        links = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
         degree = links.groupBy("src").agg(F.sum("_mult").alias("_deg"), F.count(F.lit(1)).alias("_links"))
-        all_weighted = (links.join(degree, "src")
-                        .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("weight")))
         nodes = (links.select(F.col("src").alias("page"))
                  .union(links.select(F.col("dst").alias("page")))
                  .distinct().repartition(n, "page"))
-        hot_sources: tuple = ()
-        if persist:
-            total = links.count()
-            threshold = max(min_hot_links, total // (4 * n))
-            hot_rows = collect_bounded(degree.where(F.col("_links") > threshold).select("src"),
-                                       4 * n, "hot sources")
-            hot_sources = tuple(sorted(r["src"] for r in hot_rows))
+        total = links.count()
+        threshold = max(min_hot_links, total // (4 * n))
+        hot_rows = collect_bounded(degree.where(F.col("_links") > threshold).select("src"), 4 * n, "hot sources")
+        hot_sources = tuple(sorted(r["src"] for r in hot_rows))
+        is_hot = F.col("src").isin(list(hot_sources))
+        columns = ["src", "dst", (F.col("_mult") / F.col("_deg")).alias("weight")]
+        weighted = links.where(~is_hot).join(degree.where(~is_hot), "src").select(*columns).repartition(n, "src")
+        cached = [weighted.persist(StorageLevel.MEMORY_AND_DISK), nodes.persist(StorageLevel.MEMORY_AND_DISK)]
         hot = None
         if hot_sources:
-            is_hot = F.col("src").isin(list(hot_sources))
-            hot = all_weighted.where(is_hot).repartition(n, "dst")
-            weighted = all_weighted.where(~is_hot).repartition(n, "src")
-        else:
-            weighted = all_weighted.repartition(n, "src")
-        if not persist:
-            return cls(weighted=weighted, nodes=nodes, partitions=n)
-        cached = [weighted.persist(StorageLevel.MEMORY_AND_DISK), nodes.persist(StorageLevel.MEMORY_AND_DISK)]
-        if hot is not None:
+            # Split off before the join with the degrees, so that no task gets a hot source's whole out-list.
+            hot = links.where(is_hot).join(F.broadcast(degree.where(is_hot)), "src").select(*columns).repartition(n, "dst")
             cached.append(hot.persist(StorageLevel.MEMORY_AND_DISK))
         for df in cached:
             df.count()
@@ -168,10 +161,13 @@ class LinkGraph:
         return contributions.groupBy(F.col("dst").alias("page")).agg(F.sum("c").alias("inflow"))
 
     def step(self, ranks: DataFrame, damping: float = DAMPING, base: float = BASE_RANK) -> DataFrame:
-        """One synchronous step over all nodes: ``base + damping * inflow``."""
-        inflow = self.inflow(ranks)
-        return self.nodes.join(inflow, "page", "left").select(
-            "page", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        """One synchronous step over all nodes: ``(page, rank)`` with ``base + damping * inflow``."""
+        return self.step_with_previous(ranks, damping, base).select("page", "rank")
+
+    def step_with_previous(self, ranks: DataFrame, damping: float = DAMPING, base: float = BASE_RANK) -> DataFrame:
+        """``(page, rank, previous)``: a step beside the ranks it started from, which name every node."""
+        rank = F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+        return ranks.join(self.inflow(ranks), "page", "left").select("page", rank.alias("rank"), F.col("rank").alias("previous"))
 
     def release(self) -> None:
         for df in self._cached:
@@ -210,10 +206,11 @@ class _StepStore:
 
 def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPING,
                    initial: float = INITIAL_RANK, base: float = BASE_RANK,
-                   min_hot_links: int = 10_000) -> list[DataFrame]:
+                   min_hot_links: int = 10_000, keep_all: bool = True) -> list[DataFrame]:
     """Ranks after each of ``iterations`` synchronous steps, as a list of ``(page, rank)``.
 
-    Every step's ranks are stored before the next step starts.
+    Every step's ranks are stored before the next step starts. Without ``keep_all`` only
+    the last step's ranks stay, and only they are returned.
     """
     if iterations < 1:
         raise ValueError("iterations must be >= 1")
@@ -223,6 +220,9 @@ def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPI
     out = []
     for t in range(1, iterations + 1):
         ranks = store.put(t, graph.step(ranks, damping, base))
+        if not keep_all and t > 1:
+            store.drop(t - 1)
+            out.clear()
         out.append(ranks)
     graph.release()
     return out
@@ -231,7 +231,7 @@ def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPI
 def pagerank(edges: DataFrame, iterations: int = 3, damping: float = DAMPING,
              initial: float = INITIAL_RANK, base: float = BASE_RANK) -> DataFrame:
     """``(page, rank)`` after a fixed number of synchronous steps (default 3)."""
-    return pagerank_steps(edges, iterations, damping, initial, base)[-1]
+    return pagerank_steps(edges, iterations, damping, initial, base, keep_all=False)[-1]
 
 
 def pagerank_series(edges: DataFrame, iterations: int = 3, damping: float = DAMPING,
@@ -251,7 +251,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
     """``(page, rank, steps)``: repeat steps until every node moves by at most
     ``tolerance * r_t`` in one step.
 
-    Each step is joined to the previous rank vector and stored with a per-node
+    Each step starts from the previous rank vector and is stored with a per-node
     ``moved`` flag; the convergence test is a filtered scan of the stored step that
     stops at the first moved node. Steps older than the previous one are removed.
     """
@@ -259,9 +259,8 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
     store = _StepStore(edges.sparkSession)
     prev = graph.initial_ranks(initial)
     for t in range(1, max_steps + 1):
-        joined = graph.step(prev, damping, base).join(prev.select("page", F.col("rank").alias("_prev")), "page")
-        moved = F.abs(F.col("rank") - F.col("_prev")) > F.lit(tolerance) * F.col("rank")
-        ranks = store.put(t, joined.select("page", "rank", moved.alias("moved")))
+        moved = F.abs(F.col("rank") - F.col("previous")) > F.lit(tolerance) * F.col("rank")
+        ranks = store.put(t, graph.step_with_previous(prev, damping, base).select("page", "rank", moved.alias("moved")))
         if t > 1:
             store.drop(t - 1)
         prev = ranks.select("page", "rank")
@@ -295,6 +294,33 @@ def dead_ends(edges: DataFrame, ranks: DataFrame) -> DataFrame:
             .select("page", "in_links", "rank"))
 
 
+def missing_pages(edges: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(page, in_links, distinct_sources)``: linked pages that no ``titles`` row (``page``) names.
+
+    Links are folded onto the page they name first; counting runs by pair, then by page.
+    """
+    pairs = canonical_targets(edges).groupBy("dst", "src").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = pairs.groupBy(F.col("dst").alias("page")).agg(
+        F.sum("_n").alias("in_links"), F.count(F.lit(1)).alias("distinct_sources"))
+    return wanted.join(titles, "page", "left_anti")
+
+
+def top_members(edges: DataFrame, ranks: DataFrame, prefix: str = "Category:", k: int = 10) -> DataFrame:
+    """``(category, position, page, rank)``: the ``k`` best pages that link to each page named ``prefix…``.
+
+    Spark keeps each partition's best ``k`` before it gathers a category.
+    """
+    members = canonical_targets(edges).where(F.col("dst").startswith(prefix)).distinct()
+    best = Window.partitionBy("category").orderBy(F.desc("_r"), F.asc("page"))
+    return (members.select(F.col("dst").alias("category"), F.col("src").alias("page")).join(ranks, "page")
+            .withColumn("_r", _rounded("rank", 9)).withColumn("position", F.row_number().over(best))
+            .where(F.col("position") <= k).select("category", "position", "page", "rank"))
+
+
+def _rounded(rank: str, significant_digits: int) -> Column:
+    return F.format_string(f"%.{significant_digits - 1}e", rank).cast("double")
+
+
 def top_ranked(ranks: DataFrame, k: int = 100, significant_digits: int = 9) -> DataFrame:
     """``(position, rank, page)``: the ``k`` best nodes.
 
@@ -302,10 +328,7 @@ def top_ranked(ranks: DataFrame, k: int = 100, significant_digits: int = 9) -> D
     then by page in code point order; ``rank`` is the unrounded value. Spark plans
     this as a per-partition top-k followed by one merge of ``k`` rows per partition.
     """
-    rounded = F.format_string(f"%.{significant_digits - 1}e", "rank").cast("double")
-    top = ranks.withColumn("_r", rounded).orderBy(F.desc("_r"), F.asc("page")).limit(k)
-    from pyspark.sql import Window
-
+    top = ranks.withColumn("_r", _rounded("rank", significant_digits)).orderBy(F.desc("_r"), F.asc("page")).limit(k)
     window = Window.orderBy(F.desc("_r"), F.asc("page"))
     return top.select(F.row_number().over(window).cast("int").alias("position"), "rank", "page")
 

@@ -17,19 +17,24 @@ Spark driver for the next round.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.functions.geometry import euclidean, squared_distance
 from bramble.operators.common import collect_bounded, spread
+from bramble.session import stored
+
+# Executors need NumPy and pandas for the midpoint update, but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_CENTRES = 100_000
-# The running midpoint gives the r-th point from the end a weight of 2^-r; points
-# further back than this weigh less than 2^-80 of the total and cannot change a double.
-MIDPOINT_DEPTH = 80
 
 
 @dataclass(frozen=True)
@@ -53,25 +58,11 @@ def incident_points(incidents: DataFrame, category: str, keep_order: bool = Fals
             .select(*cols))
 
 
-def _first_rows(points: DataFrame, order: list[Column], k: int) -> list:
-    """The earliest row of each of the first ``k`` distinct ids under ``order``.
-
-    Fetches a growing top-L of rows (a per-partition top-L plus one merge, no
-    shuffle), doubling L until it holds ``k`` distinct ids or every row.
-    """
-    limit = max(4 * k, 16)
-    while True:
-        rows = points.orderBy(*order).limit(limit).collect()
-        picked, seen = [], set()
-        for r in rows:
-            if r["id"] not in seen:
-                seen.add(r["id"])
-                picked.append(r)
-                if len(picked) == k:
-                    return picked
-        if len(rows) < limit:
-            return picked
-        limit *= 2
+def _by_id(points: DataFrame) -> DataFrame:
+    """``(id, x, y)``: every distinct id once, at its earliest ``LoadedAt``."""
+    times = [c for c in ("LoadedAt",) if c in points.columns]
+    return (points.groupBy("id").agg(F.min(F.struct(*times, "x", "y")).alias("_p"))
+            .select("id", "_p.x", "_p.y"))
 
 
 def _seed_frame(spark: SparkSession, rows: list) -> DataFrame:
@@ -84,8 +75,7 @@ def seeds_first(points: DataFrame, k: int) -> DataFrame:
     id's earliest ``LoadedAt`` row; ``cluster_id`` 1..k in ascending id."""
     if k < 1:
         raise ValueError("k must be >= 1")
-    order = [F.asc("id")] + ([F.asc("LoadedAt")] if "LoadedAt" in points.columns else [])
-    rows = _first_rows(points, order, k)
+    rows = _by_id(points).orderBy("id").limit(k).collect()
     if len(rows) < k:
         raise ValueError(f"only {len(rows)} distinct points for k = {k}")
     return _seed_frame(points.sparkSession, rows)
@@ -100,13 +90,12 @@ def seeds_random(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be >= 1")
-    by_time = [F.asc("LoadedAt")] if "LoadedAt" in points.columns else []
-    first = _first_rows(points, [F.asc("id")] + by_time, 1)
+    distinct = _by_id(points)
+    first = distinct.orderBy("id").limit(1).collect()
     if not first:
         raise ValueError(f"no points for k = {k}")
-    rest = points.where(F.col("id") != F.lit(first[0]["id"])).withColumn(
-        "_key", F.xxhash64(F.col("id"), F.lit(seed)))
-    drawn = _first_rows(rest, [F.asc("_key"), F.asc("id")] + by_time, k - 1) if k > 1 else []
+    rest = distinct.where(F.col("id") != F.lit(first[0]["id"]))
+    drawn = rest.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(k - 1).collect()
     if len(drawn) < k - 1:
         raise ValueError(f"only {len(drawn) + 1} distinct points for k = {k}")
     return _seed_frame(points.sparkSession, first + drawn)
@@ -155,26 +144,28 @@ def nearest_centre(x: Column, y: Column, centres: Column) -> Column:
 
 
 # Up to this many centres the assignment is spelled out as plain arithmetic (compiled
-# into the stage's generated code); more centres use the array form above. The
-# all-categories job keeps the array form: one branch per category makes the
-# generated code too large to compile into a single fast method.
+# into the stage's generated code); more centres use the array form above.
 EXPLICIT_CENTRES_LIMIT = 64
 
 
 def nearest_centre_explicit(x: Column, y: Column, centres: list[Centre]) -> Column:
     """``struct(cluster_id, distance)`` with the same rule as ``nearest_centre``, written
     as one distance expression per centre so it stays in whole-stage codegen."""
-    ordered = sorted(centres, key=lambda c: c.cluster_id)
-    if not ordered:
+    return _nearest_of(x, y, [(F.lit(c.cluster_id), F.lit(float(c.x)), F.lit(float(c.y)))
+                              for c in sorted(centres, key=lambda c: c.cluster_id)])
+
+
+def _nearest_of(x: Column, y: Column, centres: list[tuple[Column, Column, Column]]) -> Column:
+    """The rule over columns ``(id, x, y)`` in ascending id; null centres are passed over."""
+    if not centres:
         return F.struct(F.lit(None).cast("int").alias("cluster_id"), F.lit(None).cast("double").alias("distance"))
-    dist = [euclidean(x, y, F.lit(float(c.x)), F.lit(float(c.y))) for c in ordered]
-    hit = [(F.round(x, 6) == F.round(F.lit(float(c.x)), 6)) & (F.round(y, 6) == F.round(F.lit(float(c.y)), 6))
-           for c in ordered]
+    ids = [c[0] for c in centres]
+    dist = [euclidean(x, y, cx, cy) for _, cx, cy in centres]
+    hit = [(F.round(x, 6) == F.round(cx, 6)) & (F.round(y, 6) == F.round(cy, 6)) for _, cx, cy in centres]
     nearest = F.least(*dist) if len(dist) > 1 else dist[0]
-    first_hit_id = F.coalesce(*[F.when(h, F.lit(c.cluster_id)) for h, c in zip(hit, ordered)], F.lit(None))
+    first_hit_id = F.coalesce(*[F.when(h, i) for h, i in zip(hit, ids)], F.lit(None))
     first_hit_d = F.coalesce(*[F.when(h, d) for h, d in zip(hit, dist)], F.lit(None))
-    nearest_id = F.coalesce(*[F.when(d == nearest, F.lit(c.cluster_id))
-                              for d, c in reversed(list(zip(dist, ordered)))], F.lit(None))
+    nearest_id = F.coalesce(*[F.when(d == nearest, i) for d, i in reversed(list(zip(dist, ids)))], F.lit(None))
     return F.struct(F.coalesce(first_hit_id, nearest_id).cast("int").alias("cluster_id"),
                     F.coalesce(first_hit_d, nearest).alias("distance"))
 
@@ -199,26 +190,50 @@ def update_mean(assigned: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("size")))
 
 
-def update_midpoint(assigned: DataFrame) -> DataFrame:
+def in_load_order(points: DataFrame) -> DataFrame:
+    """Points in ascending ``(id, LoadedAt)`` within and across partitions."""
+    order = [c for c in ("id", "LoadedAt") if c in points.columns]
+    return points.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _fold_midpoints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What a partition's points do to each centre: halve it ``size`` times and add ``x``, ``y``."""
+    found: dict[int, list] = {}
+    for batch in batches:
+        for cluster_id, rows in batch.groupby("cluster_id", sort=False):
+            position = rows[["x", "y"]].to_numpy()
+            moved = 0.5 ** np.arange(len(rows), 0, -1.0) @ position
+            if cluster_id in found:
+                found[cluster_id][1] += len(rows)
+                found[cluster_id][2] = found[cluster_id][2] * 0.5 ** len(rows) + moved
+            else:
+                found[cluster_id] = [position[0], len(rows), moved]
+    part = TaskContext.get().partitionId()
+    yield pd.DataFrame([(cluster_id, part, size, *moved, *first) for cluster_id, (first, size, moved) in found.items()],
+                       columns=["cluster_id", "part", "size", "x", "y", "first_x", "first_y"])
+
+
+def update_midpoint(assigned: DataFrame, ordered: bool = False) -> DataFrame:
     """``(cluster_id, x, y, size)`` with the running-midpoint update.
 
     Points of a cluster are taken in ascending ``(id, LoadedAt)``; the centre starts at
-    the first and moves halfway to each later point. Equivalently the r-th point from
-    the end (r = 1 for the last of n) weighs ``2^-min(r, n-1)``. Only the last
-    ``MIDPOINT_DEPTH`` points per cluster can change a double, so the window keeps
-    those; Spark applies that per-cluster limit before the shuffle, so a cluster
-    holding most points still moves only a bounded number of rows.
+    the first and moves halfway to each later point. Every partition folds its stretch of
+    points into one row per cluster, and these rows are combined in order. ``ordered``
+    says that the points already lie as ``in_load_order`` leaves them.
     """
-    order = [F.desc("id")] + ([F.desc("LoadedAt")] if "LoadedAt" in assigned.columns else [])
     valid = assigned.where(F.col("cluster_id").isNotNull())
-    window = Window.partitionBy("cluster_id").orderBy(*order)
-    tail = valid.withColumn("_r", F.row_number().over(window)).where(F.col("_r") <= MIDPOINT_DEPTH)
-    sizes = valid.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-    weight = F.pow(F.lit(2.0), -F.least(F.col("_r"), F.col("size") - 1))
-    return (tail.join(sizes, "cluster_id")
-            .groupBy("cluster_id", "size")
-            .agg(F.sum(F.col("x") * weight).alias("x"), F.sum(F.col("y") * weight).alias("y"))
-            .select("cluster_id", "x", "y", "size"))
+    stretches = (valid if ordered else in_load_order(valid)).select("cluster_id", "x", "y").mapInPandas(
+        _fold_midpoints, "cluster_id int, part int, size long, x double, y double, first_x double, first_y double")
+    per_cluster = stretches.groupBy("cluster_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", "size", "x", "y", "first_x", "first_y"))).alias("_s"),
+        F.sum("size").alias("size"))
+
+    def folded(axis: str) -> Column:
+        # Starting at the first point and moving halfway to it changes nothing.
+        return F.aggregate("_s", F.col("_s")[0][f"first_{axis}"],
+                           lambda centre, s: centre * F.pow(F.lit(0.5), s["size"]) + s[axis]).alias(axis)
+
+    return per_cluster.select("cluster_id", folded("x"), folded("y"), "size")
 
 
 def cluster_sizes(assigned: DataFrame, k: int) -> DataFrame:
@@ -256,7 +271,7 @@ def _updated(assigned: DataFrame, update: str) -> list[Centre]:
     if update == "mean":
         frame = update_mean(assigned)
     elif update == "midpoint":
-        frame = update_midpoint(assigned)
+        frame = update_midpoint(assigned, ordered=True)
     else:
         raise ValueError(f"unknown update {update!r}; use 'mean' or 'midpoint'")
     return centres_from_frame(frame)
@@ -269,12 +284,33 @@ def kmeans(points: DataFrame, centres: list[Centre], rounds: int = 3,
     ``points`` is persisted for the duration of the rounds; each round is one scan of
     the persisted points and one k-row aggregate.
     """
-    k = len(centres)
-    cached = spread(points, "id").persist(StorageLevel.MEMORY_AND_DISK)
-    current = list(centres)
+    kept = (in_load_order(points) if update == "midpoint" else spread(points)).persist(StorageLevel.MEMORY_AND_DISK)
+    current = _after_rounds(kept, centres, rounds, update)
+    kept.unpersist()
+    return KMeansResult(centres=current, assigned=assign(points, current), rounds=rounds, k=len(centres))
+
+
+def _after_rounds(points: DataFrame, centres: list[Centre], rounds: int, update: str) -> list[Centre]:
     for _ in range(rounds):
-        current = _updated(assign(cached, current), update)
-    return KMeansResult(centres=current, assigned=assign(cached, current), rounds=rounds, k=k)
+        centres = _updated(assign(points, centres), update)
+    return list(centres)
+
+
+def cost_by_k(points: DataFrame, most: int = 10, rounds: int = 3) -> DataFrame:
+    """``(k, centres, sse)``: the squared distance left with 1 to ``most`` starting centres.
+
+    Each k starts from the k smallest distinct ids and has its own rounds of the mean
+    update. A k above the number of distinct ids has no row.
+    """
+    seeds = [Centre(i, r["x"], r["y"]) for i, r in enumerate(_by_id(points).orderBy("id").limit(most).collect(), start=1)]
+    kept = spread(points.select("x", "y")).persist(StorageLevel.MEMORY_AND_DISK)
+    costs = []
+    for k in range(1, len(seeds) + 1):
+        centres = _after_rounds(kept, seeds[:k], rounds, "mean")
+        cost = assign(kept, centres).agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
+        costs.append((k, len(centres), cost))
+    kept.unpersist()
+    return points.sparkSession.createDataFrame(costs, "k int, centres int, sse double")
 
 
 def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str = "mean",
@@ -285,7 +321,7 @@ def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str =
     counting points whose cluster changed in the same aggregate that moves the centres.
     """
     k = len(centres)
-    cached = spread(points, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
     previous: list[Centre] | None = None
     current = list(centres)
     for t in range(1, max_rounds + 1):
@@ -307,7 +343,8 @@ def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str =
         nxt = sorted((Centre(int(r["cluster_id"]), float(r["x"]), float(r["y"]))
                       for r in rows if r["cluster_id"] is not None), key=lambda c: c.cluster_id)
         if t >= 2 and moved == 0:
-            return KMeansResult(centres=nxt, assigned=assign(cached, current), rounds=t, k=k)
+            cached.unpersist()
+            return KMeansResult(centres=nxt, assigned=assign(points, current), rounds=t, k=k)
         previous, current = current, nxt
     raise RuntimeError(f"assignments did not settle within {max_rounds} rounds")
 
@@ -331,8 +368,8 @@ def within_cluster_cost(assigned: DataFrame, centres: list[Centre]) -> DataFrame
 def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3) -> DataFrame:
     """Cluster every category at once, each from its own seeds, with the mean update.
 
-    ``seeds`` is ``(Category, cluster_id, X, Y)``. Per round, every point looks up its
-    own category's centres in a literal map and one aggregate by ``(Category,
+    ``seeds`` is ``(Category, cluster_id, X, Y)``. Per round, every point is joined to one
+    row with its own category's centres and one aggregate by ``(Category,
     cluster_id)`` moves all centres of all categories together. Result:
     ``(Category, cluster_id, x, y, size)`` per seed row; removed centres have null
     ``x``/``y`` and size 0.
@@ -342,7 +379,7 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
                                 MAX_CENTRES, "seed centres")
     seed_keys = sorted({(r["Category"], int(r["cluster_id"])) for r in seed_rows})
     current: dict[str, list[Centre]] = {}
-    for r in seed_rows:
+    for r in sorted(seed_rows, key=lambda r: r["cluster_id"]):
         current.setdefault(r["Category"], []).append(Centre(int(r["cluster_id"]), float(r["X"]), float(r["Y"])))
     categories = sorted(current)
     points = spread(incidents.where(F.col("Category").isin(categories) & F.col("X").isNotNull()
@@ -351,11 +388,16 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
                     ).persist(StorageLevel.MEMORY_AND_DISK)
 
     def assigned_with(centres_by_cat: dict[str, list[Centre]]) -> DataFrame:
-        kv = []
-        for cat in categories:
-            kv += [F.lit(cat), _centre_array(centres_by_cat.get(cat, []))]
-        lookup = F.element_at(F.create_map(*kv), F.col("Category"))
-        return points.withColumn("cluster_id", nearest_centre(F.col("x"), F.col("y"), lookup)["cluster_id"])
+        # At most MAX_CENTRES centres, so the broadcast stays small.
+        rows = [(cat, [(c.cluster_id, c.x, c.y) for c in centres]) for cat, centres in centres_by_cat.items()]
+        centres = F.broadcast(spark.createDataFrame(rows, "Category string, centres array<struct<id:int,cx:double,cy:double>>"))
+        x, y, most = F.col("x"), F.col("y"), max((len(c) for c in centres_by_cat.values()), default=0)
+        if most <= EXPLICIT_CENTRES_LIMIT:
+            columns = [F.get("centres", i) for i in range(most)]
+            nearest = _nearest_of(x, y, [(c["id"], c["cx"], c["cy"]) for c in columns])
+        else:
+            nearest = nearest_centre(x, y, F.col("centres"))
+        return points.join(centres, "Category").withColumn("cluster_id", nearest["cluster_id"])
 
     for _ in range(rounds):
         rows = collect_bounded(
@@ -366,8 +408,9 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
         for r in rows:
             nxt[r["Category"]].append(Centre(int(r["cluster_id"]), float(r["x"]), float(r["y"])))
         current = {cat: sorted(v, key=lambda c: c.cluster_id) for cat, v in nxt.items()}
-    sizes = (assigned_with(current).where(F.col("cluster_id").isNotNull())
-             .groupBy("Category", "cluster_id").agg(F.count(F.lit(1)).alias("size")))
+    sizes = stored(assigned_with(current).where(F.col("cluster_id").isNotNull())
+                   .groupBy("Category", "cluster_id").agg(F.count(F.lit(1)).alias("size")), "hotspot-sizes")
+    points.unpersist()
     final = {(cat, c.cluster_id): c for cat, cs in current.items() for c in cs}
     table = spark.createDataFrame(
         [(cat, cid, final[(cat, cid)].x if (cat, cid) in final else None,

@@ -8,12 +8,13 @@ fields. The fit is ``beta = pinv(X'X) X'y`` with a leading 1 in every design row
 singular values below ``rcond`` times the largest treated as zero, so
 rank-deficient files get the minimum-norm solution with the intercept in the norm.
 
-Execution plan: one scan classifies every line; X'X and X'y are one distributed
-aggregate per file whose partial sums are combined map-side, so even a file holding
-most lines never gathers its rows in one task. Only the (w+1)^2 sums per file are
-solved, per file in parallel, with NumPy's SVD-based pseudo-inverse. Per-file
-widths and coefficients are model-sized and are looked up from literal maps, so a
-dominant file never lands in one join partition.
+Execution plan: lines are parsed once, and X'X and X'y are added up by file and field
+count, first within each partition and then over all of them, so even a file holding
+most lines never gathers its rows in one task. The count of lines is itself a cell of
+X'X, so each file's width is chosen from the sums instead of by a scan of its own. Only
+the (w+1)^2 sums per file are solved, per file in parallel, with NumPy's SVD-based
+pseudo-inverse. Widths and coefficients reach the lines through joins; store them first,
+so that Spark knows their size and broadcasts them only if they are small.
 """
 
 from __future__ import annotations
@@ -23,31 +24,21 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bramble.functions.numeric import field_value, split_fields
 from bramble.functions.text import is_blank
-from bramble.operators.common import collect_bounded, spread
+from bramble.operators.common import spread
+from bramble.session import stored
 
-# The per-partition NumPy functions below run in Python workers; shipping them by
-# value means executors need NumPy and pandas but not this package.
+# The NumPy functions below run in Python workers; shipping them by value means
+# executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RCOND = 1e-15
-MAX_FILES = 100_000
-# Widths up to this many design columns use per-column aggregate expressions;
-# wider files switch to per-partition NumPy cross products.
-EXPRESSION_WIDTH_LIMIT = 24
-
-
-def _literal_map(pairs: list[tuple], value_type: str | None = None) -> Column:
-    if not pairs:
-        return F.create_map().cast(f"map<string,{value_type or 'int'}>")
-    kv = []
-    for key, value in pairs:
-        kv += [F.lit(key), value]
-    return F.create_map(*kv)
+# Sums that a partition holds before it passes them on; they are added up again later.
+HELD_SUMS = 2_000_000
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -55,7 +46,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``all_numeric`` to every ``(line_id, file, line)`` row."""
     fields = split_fields(F.col("line"))
     values = F.transform(fields, field_value)
-    return (spread(lines, "line_id").withColumn("values", values)
+    return (spread(lines).withColumn("values", values)
             .withColumn("nfields", F.size("values"))
             .withColumn("blank", is_blank(F.col("line")) | (F.trim(F.col("line")) == ""))
             .withColumn("all_numeric", ~F.exists("values", lambda v: v.isNull())))
@@ -69,34 +60,37 @@ def file_widths(classified: DataFrame) -> DataFrame:
     return counts.groupBy("file").agg(best.alias("width"))
 
 
-def width_lookup(lines: DataFrame) -> Column:
-    """A literal map from file to its width, found once over all lines (model-sized)."""
-    rows = collect_bounded(file_widths(classify_lines(lines)), MAX_FILES, "file widths")
-    return _literal_map([(r["file"], F.lit(int(r["width"]))) for r in rows], "int")
-
-
-def with_reasons(lines: DataFrame, widths: Column | None = None) -> DataFrame:
+def with_reasons(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """Every line with ``reason``: ``blank``, ``not_numeric``, ``wrong_width`` or null (valid).
 
-    ``widths`` (from ``width_lookup``) lets several passes share one width job.
+    ``widths`` is ``(file, width)``; without it the widths are found first.
     """
     classified = classify_lines(lines)
-    lookup = widths if widths is not None else width_lookup(lines)
-    width = F.element_at(lookup, F.col("file"))
+    if widths is None:
+        widths = stored(file_widths(classified), "file-widths")
     reason = (F.when(F.col("blank"), F.lit("blank"))
               .when(~F.col("all_numeric"), F.lit("not_numeric"))
-              .when(width.isNull() | (F.col("nfields") != width), F.lit("wrong_width")))
-    return classified.withColumn("reason", reason)
+              .when(F.col("width").isNull() | (F.col("nfields") != F.col("width")), F.lit("wrong_width")))
+    return classified.join(widths, "file", "left").withColumn("reason", reason)
 
 
-def parse_lines(lines: DataFrame, widths: Column | None = None) -> DataFrame:
+def _labelled(lines: DataFrame) -> DataFrame:
+    kept = [c for c in lines.columns if c in ("line_id", "file", "fold")]
+    return lines.select(*kept, F.element_at("values", 1).alias("label"),
+                        F.slice("values", 2, F.size("values") - 1).alias("features"))
+
+
+def parse_lines(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """``(line_id, file, label, features)`` for every valid line; repeats stay separate rows."""
-    staged = with_reasons(lines, widths).where(F.col("reason").isNull())
-    return staged.select("line_id", "file", F.element_at("values", 1).alias("label"),
-                         F.slice("values", 2, F.size("values") - 1).alias("features"))
+    return _labelled(with_reasons(lines, widths).where(F.col("reason").isNull()))
+
+
+def numeric_design(lines: DataFrame) -> DataFrame:
+    """Label and design row of every all-numeric line, whatever its width; one scan."""
+    return add_intercept(_labelled(classify_lines(lines).where(~F.col("blank") & F.col("all_numeric"))))
 
 
-def rejected_lines(lines: DataFrame, widths: Column | None = None) -> DataFrame:
+def rejected_lines(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """The quarantine ``(line_id, file, line, reason)`` of lines that cannot enter a fit."""
     return with_reasons(lines, widths).where(F.col("reason").isNotNull()).select("line_id", "file", "line", "reason")
 
@@ -107,129 +101,93 @@ def add_intercept(points: DataFrame, features: str = "features") -> DataFrame:
     return points.select(*[c for c in points.columns if c != features], design.alias("design"))
 
 
-def _pair_sums_expressions(width: int) -> list[Column]:
-    sums = []
-    for i in range(width):
-        for j in range(i, width):
-            sums.append(F.sum(F.get("design", i) * F.get("design", j)).alias(f"g_{i}_{j}"))
-    for i in range(width):
-        sums.append(F.sum(F.get("design", i) * F.col("label")).alias(f"m_{i}"))
-    return sums
-
-
-def _normal_equations_expr(design: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    wide = design.groupBy("file").agg(F.max(F.size("design")).alias("_w"), *_pair_sums_expressions(width))
-    gram_cells = []
-    for i in range(width):
-        for j in range(width):
-            a, b = min(i, j), max(i, j)
-            gram_cells.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"g_{a}_{b}").alias("value")))
-    gram = (wide.select("file", "_w", F.inline(F.array(*gram_cells)))
-            .where((F.col("i") < F.col("_w")) & (F.col("j") < F.col("_w")))
-            .select("file", F.col("i").cast("int"), F.col("j").cast("int"), "value"))
-    moment_cells = [F.struct(F.lit(i).alias("i"), F.col(f"m_{i}").alias("value")) for i in range(width)]
-    moments = (wide.select("file", "_w", F.inline(F.array(*moment_cells)))
-               .where(F.col("i") < F.col("_w"))
-               .select("file", F.col("i").cast("int"), "value"))
-    return gram, moments
-
-
-def _partition_cross_products(batches):
-    """Per partition and file: X'X and X'y with NumPy, emitted as (file, i, j, value).
-
-    ``j = -1`` marks a moment X'y entry."""
-    acc: dict[str, list] = {}
-    for pdf in batches:
-        for file, group in pdf.groupby("file", sort=False):
-            x = np.vstack(group["design"].to_numpy())
-            y = group["label"].to_numpy(dtype=float)
-            g, m = x.T @ x, x.T @ y
-            if file in acc:
-                acc[file][0] += g
-                acc[file][1] += m
-            else:
-                acc[file] = [g, m]
-    out = []
-    for file, (g, m) in acc.items():
-        w = g.shape[0]
-        ii, jj = np.meshgrid(np.arange(w), np.arange(w), indexing="ij")
-        out.append(pd.DataFrame({"file": file, "i": ii.ravel(), "j": jj.ravel(), "value": g.ravel()}))
-        out.append(pd.DataFrame({"file": file, "i": np.arange(w), "j": -1, "value": m}))
-    if out:
-        yield pd.concat(out, ignore_index=True).astype({"i": "int32", "j": "int32"})
-
-
-def _normal_equations_arrow(design: DataFrame) -> tuple[DataFrame, DataFrame]:
-    partial = design.select("file", "label", "design").mapInPandas(
-        _partition_cross_products, "file string, i int, j int, value double")
-    summed = partial.groupBy("file", "i", "j").agg(F.sum("value").alias("value"))
-    gram = summed.where(F.col("j") >= 0).select("file", "i", "j", "value")
-    moments = summed.where(F.col("j") < 0).select("file", "i", "value")
-    return gram, moments
-
-
-def normal_equations(design: DataFrame, max_width: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(gram, moments)``: X'X as ``(file, i, j, value)`` (both triangles) and X'y as
-    ``(file, i, value)``, summed over each file's design rows."""
-    if max_width is None:
-        row = design.agg(F.max(F.size("design")).alias("w")).first()
-        max_width = int(row["w"] or 0)
-    if max_width <= EXPRESSION_WIDTH_LIMIT:
-        return _normal_equations_expr(design, max(max_width, 1))
-    return _normal_equations_arrow(design)
-
-
-def _solve_group(pdf: pd.DataFrame, rcond: float) -> pd.DataFrame:
-    file = pdf["file"].iloc[0]
-    gram_rows = pdf[pdf["j"] >= 0]
-    w = int(gram_rows["i"].max()) + 1
-    a = np.zeros((w, w))
-    a[gram_rows["i"].to_numpy(), gram_rows["j"].to_numpy()] = gram_rows["value"].to_numpy()
-    b = np.zeros(w)
-    mom = pdf[pdf["j"] < 0]
-    b[mom["i"].to_numpy()] = mom["value"].to_numpy()
-    singular = np.linalg.svd(a, compute_uv=False)
-    rank = int(np.sum(singular >= rcond * singular.max())) if singular.size and singular.max() > 0 else 0
-    beta = np.linalg.pinv(a, rcond=rcond) @ b
-    terms = ["intercept"] + [f"x{i}" for i in range(1, w)]
-    return pd.DataFrame({"file": file, "idx": np.arange(w, dtype="int32"), "term": terms,
-                         "coefficient": beta, "rank": np.int32(rank)})
-
-
-def solve(gram: DataFrame, moments: DataFrame, rcond: float = RCOND) -> DataFrame:
-    """``(file, idx, term, coefficient, rank)``: ``pinv(X'X) X'y`` per file, intercept first.
-
-    Files are solved in parallel, one small (w x w) system per group.
+def cross_products(design: DataFrame, *keys: str) -> DataFrame:
+    """``(file, *keys, width, i, j, value)``: the cells of X'X by file, ``keys`` and width of
+    the design rows; ``j = -1`` marks the cells of X'y. Also works on streams."""
+    groups = ["file", *keys]
+
+    def add_up(batches):
+        held: dict[tuple, np.ndarray] = {}
+
+        def cells():
+            for key, sums in held.items():
+                width = sums.shape[0]
+                i, j = np.indices(sums.shape)
+                yield pd.DataFrame({**dict(zip(groups, key)), "width": width, "i": i.ravel(), "j": j.ravel() - 1,
+                                    "value": sums.ravel()})
+
+        for batch in batches:
+            for key, rows in batch.groupby([*groups, batch["design"].str.len()], sort=False):
+                x = np.concatenate(rows["design"].to_numpy()).reshape(len(rows), -1)
+                held[key] = held.get(key, 0.0) + x.T @ np.column_stack([rows["label"], x])
+            if sum(sums.size for sums in held.values()) > HELD_SUMS:
+                yield from cells()
+                held.clear()
+        yield from cells()
+
+    types = ", ".join(f"{key} {design.schema[key].dataType.simpleString()}" for key in groups)
+    partial = design.select(*groups, "label", "design").mapInPandas(add_up, f"{types}, width int, i int, j int, value double")
+    return partial.groupBy(*groups, "width", "i", "j").agg(F.sum("value").alias("value"))
+
+
+def keep_usual_width(sums: DataFrame) -> DataFrame:
+    """Of each file's sums those of its most common width, ties to the larger.
+
+    The first cell of X'X counts the lines, so no other pass is needed.
     """
-    rows = gram.select("file", "i", "j", "value").unionByName(
-        moments.select("file", "i", F.lit(-1).cast("int").alias("j"), "value"))
-    return rows.groupBy("file").applyInPandas(
-        lambda pdf: _solve_group(pdf, rcond),
-        "file string, idx int, term string, coefficient double, rank int")
+    lines = F.sum(F.when((F.col("i") == 0) & (F.col("j") == 0), F.col("value"))).over(Window.partitionBy("file", "width"))
+    usual = F.max(F.struct("_lines", "width")).over(Window.partitionBy("file"))
+    return (sums.withColumn("_lines", lines).withColumn("_usual", usual)
+            .where(F.col("width") == F.col("_usual.width")).drop("_lines", "_usual"))
 
 
-def fit(lines: DataFrame, rcond: float = RCOND, widths: Column | None = None) -> DataFrame:
-    """``(file, idx, term, coefficient)`` for every file of numeric lines."""
-    design = add_intercept(parse_lines(lines, widths))
-    gram, moments = normal_equations(design)
-    return solve(gram, moments, rcond).select("file", "idx", "term", "coefficient")
+def normal_equations(lines: DataFrame) -> DataFrame:
+    """``(file, width, i, j, value)``: X'X (both triangles) and, at ``j = -1``, X'y of each file's valid lines."""
+    return keep_usual_width(cross_products(numeric_design(lines)))
 
 
-def _coefficient_lookup(coefficients: DataFrame) -> Column:
-    per_file = coefficients.groupBy("file").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("idx", "coefficient"))),
-                    lambda s: s["coefficient"]).alias("beta"))
-    rows = collect_bounded(per_file, MAX_FILES, "coefficients")
-    return _literal_map([(r["file"], F.array(*[F.lit(float(v)) for v in r["beta"]])) for r in rows],
-                        "array<double>")
+def _solve_group(pdf: pd.DataFrame, keys: list[str], rcond: float) -> pd.DataFrame:
+    width = int(pdf["i"].max()) + 1
+    sums = np.zeros((width, width + 1))
+    sums[pdf["i"], pdf["j"] + 1] = pdf["value"]
+    moments, gram = sums[:, 0], sums[:, 1:]
+    singular = np.linalg.svd(gram, compute_uv=False)
+    rank = int(np.sum(singular >= rcond * singular.max())) if singular.max() > 0 else 0
+    terms = ["intercept"] + [f"x{i}" for i in range(1, width)]
+    return pd.DataFrame({**{key: pdf[key].iloc[0] for key in keys}, "idx": np.arange(width), "term": terms,
+                         "coefficient": np.linalg.pinv(gram, rcond=rcond) @ moments, "rank": rank})
+
+
+def solve(sums: DataFrame, *keys: str, rcond: float = RCOND) -> DataFrame:
+    """``(file, *keys, idx, term, coefficient, rank)``: ``pinv(X'X) X'y`` per file and ``keys``, intercept first.
+
+    Systems are solved in parallel, one small (w x w) system per group.
+    """
+    groups = ["file", *keys]
+    types = ", ".join(f"{key} {sums.schema[key].dataType.simpleString()}" for key in groups)
+    return sums.select(*groups, "i", "j", "value").groupBy(*groups).applyInPandas(
+        lambda pdf: _solve_group(pdf, groups, rcond), f"{types}, idx int, term string, coefficient double, rank int")
+
+
+def fit(lines: DataFrame, rcond: float = RCOND) -> DataFrame:
+    """``(file, idx, term, coefficient)`` for every file of numeric lines, from one scan."""
+    return solve(normal_equations(lines), rcond=rcond).select("file", "idx", "term", "coefficient")
+
+
+def _models(coefficients: DataFrame, *keys: str) -> DataFrame:
+    """One row per system with its coefficients as an array ``beta``."""
+    return coefficients.groupBy("file", *keys).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("idx", "coefficient"))), lambda s: s["coefficient"]).alias("beta"))
+
+
+def _predicted(design: Column, beta: Column) -> Column:
+    return F.aggregate(F.zip_with(design, beta, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
 def predictions(design: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """``(line_id, file, label, prediction, residual)`` for every design row."""
-    beta = F.element_at(_coefficient_lookup(coefficients), F.col("file"))
-    products = F.zip_with(F.col("design"), beta, lambda a, b: a * b)
-    prediction = F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
-    return (design.withColumn("prediction", prediction)
+    """``(line_id, file, label, prediction, residual)`` for every design row as wide as its file's fit."""
+    joined = design.join(_models(coefficients), "file").where(F.size("design") == F.size("beta"))
+    return (joined.withColumn("prediction", _predicted(F.col("design"), F.col("beta")))
             .select("line_id", "file", "label", "prediction",
                     (F.col("label") - F.col("prediction")).alias("residual")))
 
@@ -237,26 +195,38 @@ def predictions(design: DataFrame, coefficients: DataFrame) -> DataFrame:
 def fit_quality(lines: DataFrame, rcond: float = RCOND) -> DataFrame:
     """``(file, rows, rank, rss, r2)`` per file with at least one valid line.
 
-    ``r2`` is null when every label of the file is equal.
+    ``r2`` is null when every label of the file is equal. One scan fits, a second one scores.
     """
-    design = add_intercept(parse_lines(lines)).cache()
-    gram, moments = normal_equations(design)
-    solved = solve(gram, moments, rcond).cache()
-    coefficients = solved.select("file", "idx", "term", "coefficient")
-    ranks = solved.select("file", "rank").distinct()
-    mean_rows = collect_bounded(
-        gram.where((F.col("i") == 0) & (F.col("j") == 0)).join(
-            moments.where(F.col("i") == 0).select("file", F.col("value").alias("_sy")), "file")
-        .select("file", (F.col("_sy") / F.col("value")).alias("_mean")),
-        MAX_FILES, "file means")
-    means = _literal_map([(r["file"], F.lit(float(r["_mean"]))) for r in mean_rows], "double")
-    scored = predictions(design, coefficients).withColumn("_mean", F.element_at(means, F.col("file")))
+    sums = stored(normal_equations(lines), "fit-sums")
+    solved = stored(solve(sums, rcond=rcond), "fit-coefficients")
+    mean = F.max(F.when(F.col("j") == -1, F.col("value"))) / F.max(F.when(F.col("j") == 0, F.col("value")))
+    means = sums.where("i = 0").groupBy("file").agg(mean.alias("_mean"))
+    scored = predictions(numeric_design(lines), solved).join(means, "file")
     stats = scored.groupBy("file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col("residual") * F.col("residual")).alias("rss"),
         F.sum((F.col("label") - F.col("_mean")) ** 2).alias("_sst"),
         (F.min("label") == F.max("label")).alias("_flat"))
-    return (stats.join(ranks, "file")
+    return (stats.join(solved.where("idx = 0").select("file", "rank"), "file")
             .select("file", "rows", "rank", "rss",
-                    F.when(F.col("_flat"), F.lit(None).cast("double"))
-                    .otherwise(1 - F.col("rss") / F.col("_sst")).alias("r2")))
+                    F.when(~F.col("_flat"), 1 - F.col("rss") / F.col("_sst")).alias("r2")))
+
+
+def cross_validation(lines: DataFrame, folds: int = 5, rcond: float = RCOND) -> DataFrame:
+    """``(file, rows, rmse)``: how well fits predict lines that they have not seen.
+
+    A line's fold is ``line_id`` modulo ``folds``; each valid line is predicted by the fit on the
+    other folds' valid lines, or as 0 if there are none. The sums of each fold come from
+    one scan and are combined into the training sums, so no fold is scanned on its own.
+    """
+    design = numeric_design(lines.withColumn("fold", F.pmod("line_id", F.lit(folds)).cast("int")))
+    sums = stored(keep_usual_width(cross_products(design, "fold")), "fold-sums")
+    tested = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("tested")
+    training = (sums.select("*", tested).where("fold <> tested")
+                .groupBy("file", F.col("tested").alias("fold"), "i", "j").agg(F.sum("value").alias("value")))
+    fits = _models(solve(training, "fold", rcond=rcond), "fold")
+    widths = sums.select("file", "width", "fold").distinct()
+    models = stored(widths.join(fits, ["file", "fold"], "left"), "fold-fits")
+    scored = design.withColumn("width", F.size("design")).join(models, ["file", "fold", "width"])
+    error = F.col("label") - F.coalesce(_predicted(F.col("design"), F.col("beta")), F.lit(0.0))
+    return scored.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(error * error)).alias("rmse"))

@@ -53,7 +53,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     values. The parse runs inside a one-row generator whose lambda binds each result,
     so later filters on ``reason`` cannot be pushed below it and re-run the parse.
     """
-    lines = spread(lines, "line_id") if "line_id" in lines.columns else spread(lines)
+    lines = spread(lines)
     line = F.col(line_col)
     doc = _wrapped(line)
     corrupt = F.from_xml(doc, "_corrupt string",
@@ -105,12 +105,34 @@ def extract_links(pages: DataFrame) -> DataFrame:
     targets are dropped. Case, pipes, sections and namespaces stay as written, and
     repeated links and self-links each give their own row.
     """
-    targets = F.explode(F.regexp_extract_all("text", F.lit(LINK_PATTERN), 1))
-    return (pages.select(clean_title("title").alias("src"), targets.alias("raw"))
+    return _edges(pages.select(clean_title("title").alias("title"), _targets().alias("targets")))
+
+
+def _targets() -> Column:
+    return F.regexp_extract_all("text", F.lit(LINK_PATTERN), 1)
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    return (links.select(F.col("title").alias("src"), F.explode("targets").alias("raw"))
             .select("src", clean_title("raw").alias("dst"))
             .where(F.col("dst") != ""))
 
 
+def page_links(lines: DataFrame) -> DataFrame:
+    """``(line_id, reason, title, targets)``: what the link jobs need of every line.
+
+    Small beside the page texts, so jobs that need more than the edges keep this and parse
+    the dump once. ``title`` is trimmed; ``targets`` are as written, null on rejected lines.
+    """
+    return parse_lines(lines.select("line_id", "line")).select(
+        "line_id", "reason", clean_title("title").alias("title"), _targets().alias("targets"))
+
+
+def edges_from_page_links(links: DataFrame) -> DataFrame:
+    """The edge list ``(src, dst)`` of the valid lines among ``page_links``."""
+    return _edges(links.where(F.col("reason").isNull()))
+
+
 def edges_from_lines(lines: DataFrame) -> DataFrame:
     """Dump lines straight to the edge list: parse, skip invalid lines, extract links."""
     return extract_links(extract_pages(lines))

@@ -30,6 +30,12 @@ def nb_top3_laplace(spark: SparkSession, tables_dir: str) -> DataFrame:
                              vocabulary=17.0, formula="laplace", k=3)
 
 
+def nb_top3_data_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most likely categories, the vocabulary being the districts and weekdays that occur."""
+    return bayes.predict_top(read_incidents(spark, tables_dir), DISTRICT, DAY, alpha=1.0, vocabulary=None,
+                             formula="laplace", k=3)
+
+
 def nb_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bayes.class_counts(read_incidents(spark, tables_dir))
 

@@ -32,6 +32,11 @@ def _standard_run(spark: SparkSession, tables_dir: str) -> kmeans.KMeansResult:
     return kmeans.kmeans(_points(spark, tables_dir, CATEGORY), _seeds(spark, tables_dir, CATEGORY), ROUNDS)
 
 
+def _midpoint_run(spark: SparkSession, tables_dir: str) -> kmeans.KMeansResult:
+    points = _points(spark, tables_dir, EXAMPLE_CATEGORY, keep_order=True)
+    return kmeans.kmeans(points, _seeds(spark, tables_dir, EXAMPLE_CATEGORY), ROUNDS, update="midpoint")
+
+
 def incident_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _points(spark, tables_dir, CATEGORY)
 
@@ -80,9 +85,7 @@ def crime_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crime_hotspots_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = _points(spark, tables_dir, EXAMPLE_CATEGORY, keep_order=True)
-    result = kmeans.kmeans(points, _seeds(spark, tables_dir, EXAMPLE_CATEGORY), ROUNDS, update="midpoint")
-    return result.sizes()
+    return _midpoint_run(spark, tables_dir).sizes()
 
 
 def crime_hotspots_random_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +112,16 @@ def hotspot_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.within_cluster_cost(result.assigned, result.centres)
 
 
+def hotspot_midpoint_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final centres and sizes of the running-midpoint run on the example category."""
+    return _midpoint_run(spark, tables_dir).centres_frame(spark)
+
+
+def hotspot_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much squared distance is left with 1 to 10 hotspots, to choose their number by."""
+    return kmeans.cost_by_k(_points(spark, tables_dir, CATEGORY, keep_order=True), 10, ROUNDS)
+
+
 def hotspots_all_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.kmeans_by_category(read_incidents(spark, tables_dir),
                                      read_start_centres(spark, tables_dir), ROUNDS)

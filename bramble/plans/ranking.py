@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.operators.graph import BASE_RANK, DAMPING, INITIAL_RANK, LinkGraph
-from bramble.operators.wiki import extract_links, parse_lines
+from bramble.operators.wiki import edges_from_page_links, page_links
 from bramble.session import checkpoint_dir
 from bramble.sources import fs
 from bramble.sources.sinks import read_ranks_text, write_ranks_text
@@ -69,10 +69,9 @@ def run_wiki_pagerank(spark: SparkSession, lines: DataFrame, output_path: str, i
         fs.remove_own(spark, state_dir)
         return RankJobResult(output_path, iterations, True, None)
 
-    parsed = parse_lines(lines.select("line_id", "line")).cache()
+    parsed = page_links(lines).cache()
     skipped = parsed.where(F.col("reason").isNotNull()).count()
-    edges = extract_links(parsed.where(F.col("reason").isNull()).select("title", "text"))
-    graph = LinkGraph.build(edges)
+    graph = LinkGraph.build(edges_from_page_links(parsed))
 
     done = _last_completed(spark, state_dir, iterations)
     if done:

@@ -5,56 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bramble.operators import regression as ols
-from bramble.session import work_path
-from bramble.sources.tables import read_yx_lines
+from bramble.session import stored
+from bramble.sources.tables import read_yx_lines, read_yx_wide_lines
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_yx_lines(spark, tables_dir)
+def linreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job: fit every file, quarantine bad lines, write the coefficients."""
+    lines = read_yx_lines(spark, tables_dir)
+    sums = stored(ols.normal_equations(lines), "linreg-sums")
+    stored(ols.rejected_lines(lines, sums.select("file", "width").distinct()), "linreg-quarantine")
+    return stored(ols.solve(sums).select("file", "idx", "term", "coefficient"), "linreg-coefficients")
 
 
-def linreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole job: quarantine bad lines, fit every file, write the coefficients."""
-    lines = _lines(spark, tables_dir)
-    base = work_path(spark, "linreg")
-    widths = ols.width_lookup(lines)
-    ols.rejected_lines(lines, widths).write.parquet(f"{base}/quarantine")
-    ols.fit(lines, widths=widths).write.parquet(f"{base}/coefficients")
-    return spark.read.parquet(f"{base}/coefficients")
+def ols_fit_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficients of every file with many features per line."""
+    return ols.fit(read_yx_wide_lines(spark, tables_dir))
+
+
+def linreg_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each file's fit predicts unseen lines, by five folds."""
+    return ols.cross_validation(read_yx_lines(spark, tables_dir), folds=5)
 
 
 def yx_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ols.parse_lines(_lines(spark, tables_dir))
+    return ols.parse_lines(read_yx_lines(spark, tables_dir))
 
 
 def yx_lines_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines with their reason, written as a quarantine table and read back."""
-    path = work_path(spark, "yx-quarantine")
-    ols.rejected_lines(_lines(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    return stored(ols.rejected_lines(read_yx_lines(spark, tables_dir)), "yx-quarantine")
 
 
 def ols_design(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ols.add_intercept(ols.parse_lines(_lines(spark, tables_dir)))
+    return ols.add_intercept(ols.parse_lines(read_yx_lines(spark, tables_dir)))
 
 
 def ols_gram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ols.normal_equations(ols.add_intercept(ols.parse_lines(_lines(spark, tables_dir))))[0]
+    return ols.normal_equations(read_yx_lines(spark, tables_dir)).where("j >= 0").select("file", "i", "j", "value")
 
 
 def ols_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ols.normal_equations(ols.add_intercept(ols.parse_lines(_lines(spark, tables_dir))))[1]
+    return ols.normal_equations(read_yx_lines(spark, tables_dir)).where("j = -1").select("file", "i", "value")
 
 
 def ols_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _lines(spark, tables_dir)
-    widths = ols.width_lookup(lines)
-    design = ols.add_intercept(ols.parse_lines(lines, widths))
-    return ols.predictions(design, ols.fit(lines, widths=widths))
+    lines = read_yx_lines(spark, tables_dir)
+    return ols.predictions(ols.numeric_design(lines), stored(ols.fit(lines), "fit-coefficients"))
 
 
 def ols_fit_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ols.fit_quality(_lines(spark, tables_dir))
+    return ols.fit_quality(read_yx_lines(spark, tables_dir))
 
 
 # Checking SQL (DuckDB dialect) over the raw ``yx_lines`` table.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bramble.operators import graph, wiki
 from bramble.plans.ranking import read_job_output, run_wiki_pagerank
-from bramble.session import work_path
+from bramble.session import stored, work_path
 from bramble.sources.sinks import read_ranks_text, write_ranks_text
 from bramble.sources.tables import read_wiki_lines
 
@@ -21,6 +21,11 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wiki.edges_from_lines(read_wiki_lines(spark, tables_dir))
 
 
+def _stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edges as a table of their own, for jobs that read them more than once."""
+    return stored(_edges(spark, tables_dir), "wiki-edges")
+
+
 def wiki_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dump line with its position, nothing trimmed or dropped."""
     return read_wiki_lines(spark, tables_dir).select("line_id", "line")
@@ -28,10 +33,16 @@ def wiki_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wiki_lines_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity and reject reason of every line; rejected lines go to a quarantine table."""
-    lines = read_wiki_lines(spark, tables_dir)
-    quarantine_path = work_path(spark, "wiki-quarantine")
-    wiki.rejected_lines(lines).write.parquet(quarantine_path)
-    return wiki.validate_lines(lines)
+    parsed = wiki.parse_lines(read_wiki_lines(spark, tables_dir))
+    rejected = F.col("reason").isNotNull()
+    checked = stored(parsed.select("line_id", F.when(rejected, F.col("line")).alias("line"), "reason"), "wiki-checked")
+    stored(checked.where(rejected), "wiki-quarantine")
+    return checked.select("line_id", F.col("reason").isNull().alias("valid"), "reason")
+
+
+def wiki_lines_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantined lines with their reasons, read back from their stored table."""
+    return stored(wiki.rejected_lines(read_wiki_lines(spark, tables_dir)), "wiki-quarantine")
 
 
 def wiki_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,15 +66,15 @@ def graph_out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.graph_nodes(_edges(spark, tables_dir))
+    return graph.graph_nodes(_stored_edges(spark, tables_dir))
 
 
 def link_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.link_in_degrees(_edges(spark, tables_dir))
+    return graph.link_in_degrees(_stored_edges(spark, tables_dir))
 
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.rank_contributions(_edges(spark, tables_dir))
+    return graph.rank_contributions(_stored_edges(spark, tables_dir))
 
 
 def rank_inflow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,16 +106,27 @@ def pagerank_canonical_targets(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def dead_end_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    edges = _edges(spark, tables_dir)
+    edges = _stored_edges(spark, tables_dir)
     return graph.dead_ends(edges, graph.pagerank(edges, iterations=3))
 
 
 def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_wiki_lines(spark, tables_dir)
-    parsed = wiki.parse_lines(lines.select("line_id", "line")).cache()
-    validated = parsed.select(F.col("reason").isNull().alias("valid"))
-    pages = parsed.where(F.col("reason").isNull()).select("line_id", "title", "text")
-    return graph.graph_summary(validated, pages, wiki.extract_links(pages))
+    links = stored(wiki.page_links(read_wiki_lines(spark, tables_dir)), "page-links")
+    valid = F.col("reason").isNull()
+    return graph.graph_summary(links.select(valid.alias("valid")), links.where(valid), wiki.edges_from_page_links(links))
+
+
+def wiki_missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that links name but the dump lacks, with how often and from how many pages they are wanted."""
+    links = stored(wiki.page_links(read_wiki_lines(spark, tables_dir)), "page-links")
+    titles = links.where(F.col("reason").isNull()).select(F.col("title").alias("page"))
+    return graph.missing_pages(wiki.edges_from_page_links(links), titles)
+
+
+def category_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-ranked pages of every category."""
+    edges = _stored_edges(spark, tables_dir)
+    return graph.top_members(edges, graph.pagerank(edges, iterations=3), k=10)
 
 
 def pagerank_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,6 +70,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/bramble-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that is used more than once to the shared folder and read it back.
+
+    It is computed once, survives lost executors, and Spark knows its true size afterwards.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

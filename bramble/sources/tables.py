@@ -56,6 +56,7 @@ SCHEMAS = {
     "incidents": INCIDENTS_SCHEMA,
     "wiki_lines": WIKI_LINES_SCHEMA,
     "yx_lines": YX_LINES_SCHEMA,
+    "yx_wide_lines": YX_LINES_SCHEMA,
     "districts": DISTRICTS_SCHEMA,
     "start_centres": START_CENTRES_SCHEMA,
 }
@@ -78,6 +79,10 @@ def read_yx_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "yx_lines")
 
 
+def read_yx_wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "yx_wide_lines")
+
+
 def read_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "districts")
 

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bramble.operators import regression as ols
 from bramble.session import work_path
 from bramble.sources.sinks import VersionedState, VersionedTable
-from bramble.sources.tables import INCIDENTS_SCHEMA, read_yx_lines
+from bramble.sources.tables import INCIDENTS_SCHEMA
 from bramble.streaming import incidents as si
 from bramble.streaming import models as sm
 from bramble.streaming.sources import read_table_stream
@@ -55,13 +54,8 @@ def nb_count_model_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linreg_fit_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-file widths from the whole table, then the sums kept from the line stream."""
-    from bramble.operators.common import collect_bounded
-
-    widths_rows = collect_bounded(ols.file_widths(ols.classify_lines(read_yx_lines(spark, tables_dir))),
-                                  ols.MAX_FILES, "file widths")
-    widths = {r["file"]: int(r["width"]) for r in widths_rows}
+    """Least-squares fits from sums that the line stream keeps current."""
     base = work_path(spark, "stream-linreg")
-    sm.stream_normal_equations(read_table_stream(spark, tables_dir, "yx_lines"), widths,
-                               f"{base}/sums", f"{base}/checkpoint").awaitTermination()
+    sm.stream_normal_equations(read_table_stream(spark, tables_dir, "yx_lines"), f"{base}/sums",
+                               f"{base}/checkpoint").awaitTermination()
     return sm.coefficients_from_sums(VersionedTable(spark, f"{base}/sums").read())

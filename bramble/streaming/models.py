@@ -8,13 +8,11 @@ recomputed from all input rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bramble.functions.numeric import field_value, split_fields
-from bramble.functions.text import is_blank
-from bramble.operators.regression import RCOND, _pair_sums_expressions, solve
+from bramble.operators.regression import RCOND, cross_products, keep_usual_width, numeric_design, solve
 from bramble.sources.sinks import VersionedTable
 
 COUNT_MODEL_SCHEMA = "category string, feature string, value string, cnt bigint"
@@ -59,53 +57,24 @@ def stream_count_model(stream: DataFrame, table_root: str, checkpoint_path: str,
     return _start(writer, trigger_once)
 
 
-def _design_from_widths(lines: DataFrame, widths: Column) -> DataFrame:
-    values = F.transform(split_fields(F.col("line")), field_value)
-    staged = lines.select("file", values.alias("values"), is_blank(F.col("line")).alias("blank"))
-    width = F.element_at(widths, F.col("file"))
-    valid = (~F.col("blank") & ~F.exists("values", lambda v: v.isNull())
-             & width.isNotNull() & (F.size("values") == width))
-    return staged.where(valid).select(
-        "file", F.element_at("values", 1).alias("label"),
-        F.concat(F.array(F.lit(1.0)), F.slice("values", 2, F.size("values") - 1)).alias("design"))
+def stream_normal_equations(stream: DataFrame, table_root: str, checkpoint_path: str,
+                            trigger_once: bool = True) -> StreamingQuery:
+    """Keep X'X and X'y current by file and field count as numeric lines arrive.
 
-
-def stream_normal_equations(stream: DataFrame, widths: dict[str, int], table_root: str,
-                            checkpoint_path: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep per-file X'X and X'y sums current as numeric lines arrive.
-
-    ``widths`` maps each file to its field count (found over the whole table by the
-    batch job); lines are judged against it. The sums are a streaming aggregate per
-    file, so each micro-batch only adds its own lines to the stored sums.
+    The sums are a streaming aggregate, so each micro-batch only adds its own lines. A
+    file's width is chosen from the stored sums when they are read.
     """
-    lookup = (F.create_map(*[x for f, w in sorted(widths.items()) for x in (F.lit(f), F.lit(int(w)))])
-              if widths else F.create_map().cast("map<string,int>"))
-    width = max(widths.values()) if widths else 1
-    design = _design_from_widths(stream, lookup)
-    sums = design.groupBy("file").agg(F.max(F.size("design")).alias("_w"), *_pair_sums_expressions(width))
+    keys = ["file", "width", "i", "j"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(batch.sparkSession, table_root)
-        stored = table.read()
-        table.commit(_replace_rows(stored, batch, ["file"]))
+        table.commit(_replace_rows(table.read(), batch, keys))
 
-    writer = (sums.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (cross_products(numeric_design(stream)).writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_path))
     return _start(writer, trigger_once)
 
 
 def coefficients_from_sums(sums: DataFrame, rcond: float = RCOND) -> DataFrame:
-    """``(file, idx, term, coefficient)`` from the stored per-file sums table."""
-    width = max(int(c.split("_")[1]) for c in sums.columns if c.startswith("m_")) + 1
-    gram_cells, moment_cells = [], []
-    for i in range(width):
-        for j in range(width):
-            a, b = min(i, j), max(i, j)
-            gram_cells.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"g_{a}_{b}").alias("value")))
-        moment_cells.append(F.struct(F.lit(i).alias("i"), F.col(f"m_{i}").alias("value")))
-    gram = (sums.select("file", "_w", F.inline(F.array(*gram_cells)))
-            .where((F.col("i") < F.col("_w")) & (F.col("j") < F.col("_w")))
-            .select("file", F.col("i").cast("int"), F.col("j").cast("int"), "value"))
-    moments = (sums.select("file", "_w", F.inline(F.array(*moment_cells)))
-               .where(F.col("i") < F.col("_w")).select("file", F.col("i").cast("int"), "value"))
-    return solve(gram, moments, rcond).select("file", "idx", "term", "coefficient")
+    """``(file, idx, term, coefficient)`` from the stored sums."""
+    return solve(keep_usual_width(sums), rcond=rcond).select("file", "idx", "term", "coefficient")

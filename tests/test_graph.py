@@ -116,3 +116,24 @@ def test_hot_sources_are_split_without_changing_ranks(spark):
     expected = brute.pagerank(pairs, 3)[-1]
     assert split == pytest.approx(expected, rel=1e-12)
     assert plain == pytest.approx(expected, rel=1e-12)
+
+
+def test_missing_pages(spark):
+    edges = edges_df(spark, [("a", "B|label"), ("a", "B"), ("c", "B#x"), ("a", "a"), ("a", "A"), ("a", "#top")])
+    titles = spark.createDataFrame([("a",), ("c",)], "page string")
+    assert sorted(tuple(r) for r in graph.missing_pages(edges, titles).collect()) == [("A", 1, 1), ("B", 3, 2)]
+
+
+def test_top_members_counts_each_page_once(spark):
+    edges = edges_df(spark, [("a", "Category:X"), ("a", "Category:X|key"), ("b", " Category:X"), ("c", "Category:X"),
+                             ("a", "category:X"), ("Category:X", "Category:Y")])
+    ranks = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 3.0), ("Category:X", 2.0)], "page string, rank double")
+    got = sorted(tuple(r) for r in graph.top_members(edges, ranks, k=2).collect())
+    assert got == [("Category:X", 1, "c", 3.0), ("Category:X", 2, "a", 1.0), ("Category:Y", 1, "Category:X", 2.0)]
+
+
+def test_steps_left_behind(spark, monkeypatch):
+    dropped = []
+    monkeypatch.setattr(graph._StepStore, "drop", lambda self, step: dropped.append(step))
+    graph.pagerank(edges_df(spark, PAIRS), 3)
+    assert dropped == [1, 2]

@@ -132,3 +132,17 @@ def test_cost_lists_centres_without_points(spark):
     assigned = spark.createDataFrame([(1, 3.0, 4.0, 1)], "id int, x double, y double, cluster_id int")
     rows = kmeans.within_cluster_cost(assigned, [kmeans.Centre(1, 0.0, 0.0), kmeans.Centre(2, 9.0, 9.0)]).collect()
     assert sorted(tuple(r) for r in rows) == [(1, 1, 25.0), (2, 0, 0.0)]
+
+
+def test_cost_by_k(spark):
+    pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 2.0, 0.0), (2, 2.0, 0.0), (9, 11.0, 0.0)], "id long, x double, y double")
+    got = [tuple(r) for r in kmeans.cost_by_k(pts, 10).orderBy("k").collect()]
+    assert got[0] == (1, 1, pytest.approx(sum((x - 3.75) ** 2 for x in (0, 2, 2, 11))))
+    assert got[-1][:2] == (3, 3) and got[-1][2] == pytest.approx(0)
+
+
+def test_no_cached_points_stay(spark):
+    spark.catalog.clearCache()
+    kmeans.kmeans(theft_points(spark), first_two(spark), 2, "midpoint").sizes().collect()
+    kmeans.kmeans_until_stable(theft_points(spark), first_two(spark))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

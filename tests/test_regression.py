@@ -33,31 +33,47 @@ def test_known_fits(spark):
 
 
 def test_gram_and_moments(spark):
-    design = ols.add_intercept(ols.parse_lines(lines_df(spark, {"exact": CASES["exact"][0]})))
-    gram, moments = ols.normal_equations(design)
-    g = np.zeros((3, 3))
-    for r in gram.collect():
-        g[r.i, r.j] = r.value
+    sums = ols.normal_equations(lines_df(spark, {"exact": CASES["exact"][0] + ["7,7", "y,x1,x2"]})).collect()
+    g, m = np.zeros((3, 3)), np.zeros(3)
+    for r in sums:
+        if r.j < 0:
+            m[r.i] = r.value
+        else:
+            g[r.i, r.j] = r.value
+    assert len(sums) == 12 and {r.width for r in sums} == {3}
     assert g.tolist() == [[5, 4, 3], [4, 6, 3], [3, 3, 3]]
-    assert sorted((r.i, r.value) for r in moments.collect()) == [(0, 22), (1, 25), (2, 18)]
+    assert m.tolist() == [22, 25, 18]
 
 
-def test_wide_design_uses_arrow_path_with_same_result(spark):
+def test_wide_fit(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(200, 30))
     y = x @ np.arange(30) + 5
     lines = lines_df(spark, {"wide": [",".join(f"{v:.17g}" for v in [yy, *xx]) for yy, xx in zip(y, x)]})
-    design = ols.add_intercept(ols.parse_lines(lines))
-    g_arrow, m_arrow = ols.normal_equations(design)
-    g_expr, m_expr = ols._normal_equations_expr(design, 31)
-    a = {(r.i, r.j): r.value for r in g_arrow.collect()}
-    b = {(r.i, r.j): r.value for r in g_expr.collect()}
-    assert len(a) == 31 * 31 and a.keys() == b.keys()
-    assert all(a[k] == pytest.approx(b[k], rel=1e-9) for k in a)
     beta = sorted((r.idx, r.coefficient) for r in ols.fit(lines).collect())
     assert [c for _, c in beta] == pytest.approx([5.0] + list(range(30)), abs=1e-6)
 
 
+def test_sums_passed_on_early_give_the_same_fit(spark, monkeypatch):
+    lines = lines_df(spark, {k: v[0] for k, v in CASES.items()})
+    plain = {(r.file, r.idx): r.coefficient for r in ols.fit(lines).collect()}
+    monkeypatch.setattr(ols, "HELD_SUMS", 0)
+    assert {(r.file, r.idx): r.coefficient for r in ols.fit(lines).collect()} == pytest.approx(plain, abs=1e-9)
+
+
+def test_cross_validation_against_numpy(spark):
+    rng = np.random.default_rng(5)
+    data = np.column_stack([rng.normal(size=23), rng.normal(size=(23, 2))])
+    lines = lines_df(spark, {"f": [",".join(map(repr, map(float, row))) for row in data] + ["1,2"], "one": ["3,1"]})
+    got = {r.file: (r.rows, r.rmse) for r in ols.cross_validation(lines).collect()}
+    x, fold, errors = np.hstack([np.ones((23, 1)), data[:, 1:]]), np.arange(23) % 5, []
+    for f in range(5):
+        beta = np.linalg.lstsq(x[fold != f], data[fold != f, 0], rcond=None)[0]
+        errors += list(data[fold == f, 0] - x[fold == f] @ beta)
+    assert got["f"] == (23, pytest.approx(np.sqrt(np.mean(np.square(errors)))))
+    assert got["one"] == (1, 3.0)  # no other fold to learn from, so it is predicted as 0
+
+
 def test_parse_rules_and_rejects(spark):
     # Dirty numeric lines made up for this test: header, NA, empty field, bad number,
     # padding, exponent forms, carriage return, wrong width and blank lines.

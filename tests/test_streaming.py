@@ -140,9 +140,8 @@ def test_files_of_old_times_and_out_of_load_order_are_read(spark, odd_tables, sc
 def test_stream_linreg_equals_batch_fit(spark, odd_tables, scratch):
     split_table(spark, odd_tables, "yx_lines", ["line_id"], scratch, parts=3, first_parts=1)
     lines = spark.read.schema(YX_LINES_SCHEMA).parquet(f"{odd_tables}/yx_lines.parquet")
-    widths = {r.file: r.width for r in ols.file_widths(ols.classify_lines(lines)).collect()}
     run_twice(spark, scratch, "yx_lines", 3,
-              lambda s: sm.stream_normal_equations(s, widths, f"{scratch}/out/sums", f"{scratch}/out/ck"))
+              lambda s: sm.stream_normal_equations(s, f"{scratch}/out/sums", f"{scratch}/out/ck"))
     got = {(r.file, r.idx): r.coefficient
            for r in sm.coefficients_from_sums(VersionedTable(spark, f"{scratch}/out/sums").read()).collect()}
     expected = {(r.file, r.idx): r.coefficient for r in ols.fit(lines).collect()}
