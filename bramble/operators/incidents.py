@@ -8,10 +8,12 @@ Rows with equal ``(PdId, LoadedAt)`` are identical copies of one delivery; a lat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bramble.functions.text import clean_title
 from bramble.operators.bayes import WEEKDAYS
 from bramble.operators.common import collect_bounded
 
@@ -96,6 +98,29 @@ def validate(incidents: DataFrame, districts: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("problems") == 0))
 
 
+def _district_key(code: Column) -> Column:
+    return F.translate(clean_title(code), ascii_lowercase, ascii_uppercase)
+
+
+def with_district(incidents: DataFrame, districts: DataFrame) -> DataFrame:
+    """Add ``district``: the listed code that ``PdDistrict`` means, null if there is none.
+
+    Codes are compared without outer characters up to U+0020 and without the case of ASCII
+    letters; of several matches the one with the lowest ``district_id`` counts.
+    """
+    listed = districts.groupBy(_district_key(F.col("PdDistrict")).alias("_key")).agg(
+        F.min_by("PdDistrict", "district_id").alias("district"))
+    rows = collect_bounded(listed.where(F.col("_key").isNotNull()), MAX_DISTRICTS, "district codes")
+    known = incidents.sparkSession.createDataFrame(rows, "_key string, district string")
+    return incidents.join(F.broadcast(known), _district_key(F.col("PdDistrict")) == F.col("_key"), "left").drop("_key")
+
+
+def weekday_name(time: Column) -> Column:
+    """English weekday of the UTC date, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")
+    return F.get(F.array(*map(F.lit, WEEKDAYS)), F.pmod(days + 3, F.lit(7)))  # day 0 was a Thursday
+
+
 def quarantine(incidents: DataFrame, districts: DataFrame) -> DataFrame:
     """Full rows (one per distinct version) that fail validation, with their ``problems``."""
     checked = validate(incidents, districts).where(~F.col("valid")).select("PdId", "LoadedAt", "problems")

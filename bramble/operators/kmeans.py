@@ -285,32 +285,26 @@ def kmeans(points: DataFrame, centres: list[Centre], rounds: int = 3,
     the persisted points and one k-row aggregate.
     """
     kept = (in_load_order(points) if update == "midpoint" else spread(points)).persist(StorageLevel.MEMORY_AND_DISK)
-    current = _after_rounds(kept, centres, rounds, update)
+    current = list(centres)
+    for _ in range(rounds):
+        current = _updated(assign(kept, current), update)
     kept.unpersist()
     return KMeansResult(centres=current, assigned=assign(points, current), rounds=rounds, k=len(centres))
 
 
-def _after_rounds(points: DataFrame, centres: list[Centre], rounds: int, update: str) -> list[Centre]:
-    for _ in range(rounds):
-        centres = _updated(assign(points, centres), update)
-    return list(centres)
-
-
 def cost_by_k(points: DataFrame, most: int = 10, rounds: int = 3) -> DataFrame:
     """``(k, centres, sse)``: the squared distance left with 1 to ``most`` starting centres.
 
     Each k starts from the k smallest distinct ids and has its own rounds of the mean
-    update. A k above the number of distinct ids has no row.
+    update; all of them run side by side in the same scans. A k above the number of distinct ids has no row.
     """
-    seeds = [Centre(i, r["x"], r["y"]) for i, r in enumerate(_by_id(points).orderBy("id").limit(most).collect(), start=1)]
-    kept = spread(points.select("x", "y")).persist(StorageLevel.MEMORY_AND_DISK)
-    costs = []
-    for k in range(1, len(seeds) + 1):
-        centres = _after_rounds(kept, seeds[:k], rounds, "mean")
-        cost = assign(kept, centres).agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
-        costs.append((k, len(centres), cost))
-    kept.unpersist()
-    return points.sparkSession.createDataFrame(costs, "k int, centres int, sse double")
+    first = _by_id(points).orderBy("id").limit(most).collect()
+    starts = [(str(k), i, r["x"], r["y"]) for k in range(1, len(first) + 1) for i, r in enumerate(first[:k], start=1)]
+    seeds = points.sparkSession.createDataFrame(starts, "Category string, cluster_id int, X double, Y double")
+    numbers = F.explode(F.array(*[F.lit(str(k)) for k in range(1, len(first) + 1)]).cast("array<string>")).alias("Category")
+    tried = kmeans_by_category(points.select(numbers, F.col("x").alias("X"), F.col("y").alias("Y")), seeds, rounds)
+    return tried.groupBy(F.col("Category").cast("int").alias("k")).agg(
+        F.count("x").cast("int").alias("centres"), F.sum("sse").alias("sse"))
 
 
 def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str = "mean",
@@ -371,8 +365,8 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
     ``seeds`` is ``(Category, cluster_id, X, Y)``. Per round, every point is joined to one
     row with its own category's centres and one aggregate by ``(Category,
     cluster_id)`` moves all centres of all categories together. Result:
-    ``(Category, cluster_id, x, y, size)`` per seed row; removed centres have null
-    ``x``/``y`` and size 0.
+    ``(Category, cluster_id, x, y, size, sse)`` per seed row, ``sse`` being the squared
+    distance of its points; removed centres have null ``x``/``y``, size 0 and sse 0.
     """
     spark = incidents.sparkSession
     seed_rows = collect_bounded(seeds.select("Category", "cluster_id", "X", "Y").distinct(),
@@ -397,7 +391,8 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
             nearest = _nearest_of(x, y, [(c["id"], c["cx"], c["cy"]) for c in columns])
         else:
             nearest = nearest_centre(x, y, F.col("centres"))
-        return points.join(centres, "Category").withColumn("cluster_id", nearest["cluster_id"])
+        return points.join(centres, "Category").select("Category", "x", "y", nearest.alias("_a")) \
+            .select("Category", "x", "y", "_a.cluster_id", "_a.distance")
 
     for _ in range(rounds):
         rows = collect_bounded(
@@ -409,7 +404,9 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
             nxt[r["Category"]].append(Centre(int(r["cluster_id"]), float(r["x"]), float(r["y"])))
         current = {cat: sorted(v, key=lambda c: c.cluster_id) for cat, v in nxt.items()}
     sizes = stored(assigned_with(current).where(F.col("cluster_id").isNotNull())
-                   .groupBy("Category", "cluster_id").agg(F.count(F.lit(1)).alias("size")), "hotspot-sizes")
+                   .groupBy("Category", "cluster_id").agg(
+                       F.count(F.lit(1)).alias("size"), F.sum(F.col("distance") * F.col("distance")).alias("sse")),
+                   "hotspot-sizes")
     points.unpersist()
     final = {(cat, c.cluster_id): c for cat, cs in current.items() for c in cs}
     table = spark.createDataFrame(
@@ -417,4 +414,5 @@ def kmeans_by_category(incidents: DataFrame, seeds: DataFrame, rounds: int = 3)
           final[(cat, cid)].y if (cat, cid) in final else None) for cat, cid in seed_keys],
         "Category string, cluster_id int, x double, y double")
     return (table.join(sizes, ["Category", "cluster_id"], "left")
-            .select("Category", "cluster_id", "x", "y", F.coalesce("size", F.lit(0)).cast("bigint").alias("size")))
+            .select("Category", "cluster_id", "x", "y", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
+                    F.coalesce("sse", F.lit(0.0)).alias("sse")))

@@ -75,7 +75,7 @@ def with_reasons(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame
 
 
 def _labelled(lines: DataFrame) -> DataFrame:
-    kept = [c for c in lines.columns if c in ("line_id", "file", "fold")]
+    kept = [c for c in ("line_id", "file", "fold") if c in lines.columns]
     return lines.select(*kept, F.element_at("values", 1).alias("label"),
                         F.slice("values", 2, F.size("values") - 1).alias("features"))
 

@@ -124,7 +124,7 @@ def hotspot_cost_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspots_all_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.kmeans_by_category(read_incidents(spark, tables_dir),
-                                     read_start_centres(spark, tables_dir), ROUNDS)
+                                     read_start_centres(spark, tables_dir), ROUNDS).drop("sse")
 
 
 def kmeans_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bramble.operators import incidents as inc
-from bramble.session import work_path
+from bramble.session import stored, work_path
 from bramble.sources.sinks import VersionedTable
 from bramble.sources.tables import INCIDENTS_SCHEMA, read_districts, read_incidents
 
@@ -27,6 +28,18 @@ def incidents_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return VersionedTable(spark, root).read(INCIDENTS_SCHEMA)
 
 
+def incidents_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table the incident models should read: newest versions with district and weekday put right.
+
+    Newest versions without a known district go to a quarantine table instead.
+    """
+    newest = inc.latest_versions(read_incidents(spark, tables_dir))
+    judged = stored(inc.with_district(newest, read_districts(spark, tables_dir)), "incidents-judged")
+    stored(judged.where("district IS NULL").drop("district"), "incidents-without-district")
+    clean = judged.where("district IS NOT NULL").withColumn("PdDistrict", F.col("district"))
+    return stored(clean.withColumn("DayOfWeek", inc.weekday_name(F.col("Dates"))).drop("district"), "incidents-clean")
+
+
 def incidents_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation of every row version; failing rows are written to a quarantine table."""
     incidents = read_incidents(spark, tables_dir)
@@ -63,6 +76,14 @@ WITH v AS (SELECT * FROM incidents
 SELECT PdId, LoadedAt, problems, len(problems) = 0 AS valid FROM p
 """
 
+CLEAN_INCIDENTS_SQL = r"""
+WITH d AS (SELECT upper(regexp_replace(PdDistrict, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS k, PdDistrict AS code
+           FROM districts QUALIFY row_number() OVER (PARTITION BY k ORDER BY district_id) = 1),
+  v AS (SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY PdId ORDER BY LoadedAt DESC) = 1)
+SELECT v.* REPLACE (d.code AS PdDistrict, dayname(timezone('UTC', Dates)) AS DayOfWeek)
+FROM v JOIN d ON upper(regexp_replace(v.PdDistrict, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) = d.k
+"""
+
 DAILY_OFFENCES_SQL = """
 WITH latest AS (SELECT * FROM incidents
                 QUALIFY row_number() OVER (PARTITION BY PdId ORDER BY LoadedAt DESC) = 1)

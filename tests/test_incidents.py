@@ -80,3 +80,14 @@ def test_distinct_addresses_close_to_exact(spark):
     got = {r.PdDistrict: r.addresses for r in inc.distinct_addresses_approx(big).collect()}
     for district, exact in (("A", 3500), ("B", 3500)):
         assert abs(got[district] - exact) <= 0.05 * exact
+
+
+def test_districts_and_weekdays_put_right(spark):
+    districts = spark.createDataFrame([(2, "central", "s", 1.0), (1, "CENTRAL", "s", 1.0), (3, "Ärö", "s", 1.0)],
+                                      "district_id int, PdDistrict string, station string, area_km2 double")
+    rows = [row(1, 0, district=" Central\t"), row(2, 0, district=None), row(3, 0, district="Mission?"), row(4, 0, district="ärö"),
+            row(5, 0, district="ÄRö")]
+    got = {r.PdId: r.district for r in inc.with_district(frame(spark, rows), districts).collect()}
+    assert got == {1: "CENTRAL", 2: None, 3: None, 4: None, 5: "Ärö"}
+    days = spark.sql("SELECT timestamp_seconds(explode(array(-1, 0, 86400 * 4, 86400 * 3 - 1))) AS t")
+    assert [r[0] for r in days.select(inc.weekday_name(days["t"])).collect()] == ["Wednesday", "Thursday", "Monday", "Saturday"]
