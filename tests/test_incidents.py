@@ -89,5 +89,5 @@ def test_districts_and_weekdays_put_right(spark):
             row(5, 0, district="ÄRö")]
     got = {r.PdId: r.district for r in inc.with_district(frame(spark, rows), districts).collect()}
     assert got == {1: "CENTRAL", 2: None, 3: None, 4: None, 5: "Ärö"}
-    days = spark.sql("SELECT timestamp_seconds(explode(array(-1, 0, 86400 * 4, 86400 * 3 - 1))) AS t")
+    days = spark.sql("SELECT timestamp_seconds(s) AS t FROM VALUES (-1), (0), (86400 * 4), (86400 * 3 - 1) AS v(s)")
     assert [r[0] for r in days.select(inc.weekday_name(days["t"])).collect()] == ["Wednesday", "Thursday", "Monday", "Saturday"]
