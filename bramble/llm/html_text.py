@@ -1,8 +1,9 @@
 """Main text of web pages by a maximum-scoring run of words and tags.
 
 Words raise the score and tags lower it; how much follows from pages that mark their article.
-One scan finds the run of highest score. The innermost element that holds nearly all of it is
-the content; its blocks make the text, without elements that are never part of an article.
+One scan finds the run of highest score. The innermost element that holds all of it, or the
+marked article around that, is the content; its blocks make the text, without elements that
+are never part of an article.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 #: Pages that the weights are fitted on.
 TRAIN_PAGES = 300
 TRAIN_CHARS = 200_000
-#: The share of the best run's words that the content element must hold.
-CONTENT_SHARE = 0.7
 #: Weights before any labelled page was seen: a word, a word in a link, a tag.
 DEFAULT_WEIGHTS = {"word": 1.0, "link": -1.0, "tag": -2.0}
 
@@ -137,9 +136,12 @@ class Page:
         if not held:
             return ""
         # Paragraphs, headings and the like are blocks of a content, never the whole of it.
-        holders = [e for e, words in held.items() if words >= CONTENT_SHARE * held[0] and
+        holders = [e for e, words in held.items() if words == held[0] and
                    (e == 0 or self.elements[e][1] in ("html", "body", "main", "article", "section", "div", "td"))]
-        content = max(holders)
+        content = around = max(holders)
+        while around > 0 and self.elements[around][1] != "article":
+            around = self.elements[around][0]
+        content = around if around > 0 else content
         return "\n\n".join(b[1] for b in inside if self.within(b[0], content))
 
 

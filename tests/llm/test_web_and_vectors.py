@@ -22,6 +22,15 @@ def test_main_text_of_pages(spark):
                      2: "", 3: "", 4: "a < b", 5: "x\n\ny", 6: "", 7: "deep"}
 
 
+def test_every_part_of_an_article_is_kept():
+    body, more = "word " * 80, "again " * 25
+    lead = f"<main><article><h1>Title</h1><p>The lead</p><div class=body><p>{body}</div></article></main><div>Other</div>"
+    parts = f"<div><article><section><p>{body}</section><section><p>{more}</section></article></div><p>Other"
+    plain = f"<div><div><p>{body}</div><div><p>{more}</div></div><footer>Other</footer>"
+    found = [html_text.Page(page).text(html_text.DEFAULT_WEIGHTS) for page in (lead, parts, plain)]
+    assert found == [f"Title\n\nThe lead\n\n{body.strip()}"] + [f"{body.strip()}\n\n{more.strip()}"] * 2
+
+
 def test_weights_follow_marked_articles():
     marked = "<nav><a>a b</a><a>c</a></nav><article><p>" + "word " * 50 + "</p></article>"
     weights = html_text.fit_weights([marked] * 3)
