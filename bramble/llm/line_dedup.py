@@ -1,9 +1,10 @@
-"""Removal of passages that other documents hold too, with built-in Spark expressions only.
+"""Removal of passages that earlier documents hold, with built-in Spark expressions only.
 
-Texts are cut into chunks of lines where a rolling hash over neighbouring line hashes says
-so, which keeps the cuts in place when lines are added or lost elsewhere. Chunks are then
-grouped by their full bytes over the whole corpus; the first document keeps a chunk, all
-others lose it.
+A passage is a run of lines with at least PASSAGE_WORDS words. Every passage is covered by
+the windows inside it that no line can be taken from at one end without falling below that
+many words. Where such windows begin and end follows from their own lines alone, so equal
+passages hold equal windows wherever they stand, and there are at most two for each line.
+Windows are looked up over the whole corpus; the first document keeps its lines.
 """
 
 from __future__ import annotations
@@ -11,77 +12,98 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One in so many line pairs ends a chunk.
-CUT_ONE_IN = 4
-#: A line of so many words is a passage by itself and forms its own chunk.
-LONG_LINE_WORDS = 50
+#: Shorter runs of lines say too little to be a copy.
+PASSAGE_WORDS = 50
 LAST_ID = 2**63 - 1
 
 
-def with_line_chunks(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``chunks``: the text's chunks in order, each with its body and, if it may be removed, a key.
+def _digest(text: Column) -> Column:
+    """128 bits of SHA-256: texts of equal digest are equal."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
-    Joined by line feeds the bodies give the text again. Only chunks of several lines, or of
-    one long line, have a key: a single short line says too little to be a copy.
+
+def _words(line: Column) -> Column:
+    """The line's words, of which no more than PASSAGE_WORDS are counted."""
+    bare = F.btrim(line, F.lit(" \t\r\f\v"))
+    return F.when(bare == "", 0).otherwise(F.least(F.size(F.split(bare, r"\s+", PASSAGE_WORDS + 1)), F.lit(PASSAGE_WORDS)))
+
+
+def with_windows(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``windows``: begin, end (places of lines, end exclusive) and key of the text's windows.
+
+    Lines without words do not count; they belong to the line before them, or to the first.
     """
-    def is_cut(i: Column) -> Column:
-        last, following = F.get("lines", i - 1), F.get("lines", i)
-        rolling = F.xxhash64(F.get("lines", i - 2)["hash"], last["hash"])
-        return (i == 0) | (i == F.size("lines")) | last["long"] | following["long"] | (F.pmod(rolling, F.lit(CUT_ONE_IN)) == 0)
+    def first_word(p: Column) -> Column:
+        return F.get("line_of", p) != F.coalesce(F.get("line_of", p - 1), F.lit(-1))
 
-    def chunk(begin: Column, i: Column) -> Column:
-        end = F.get("cuts", i + 1)
-        return F.struct(F.array_join(F.slice("lines.line", begin + 1, end - begin), "\n").alias("body"),
-                        ((end - begin > 1) | F.get("lines", begin)["long"]).alias("shared"))
+    def reach(p: Column) -> Column:
+        """The place behind the shortest window from this line on, or behind the end if there is none."""
+        return F.coalesce(F.get("line_of", p + PASSAGE_WORDS - 1), F.size("lines")) + 1
 
+    def windows_from(i: Column) -> Column:
+        # Up to where the next line's shortest window ends, this line cannot be spared.
+        first, following = F.get("reach", i), F.coalesce(F.get("reach", i + 1), F.size("lines") + 1)
+        ends = F.when(first <= F.size("lines"), F.sequence(first, F.greatest(first, following - 1))).otherwise(F.array().cast("array<int>"))
+        return F.transform(ends, lambda end: F.struct(
+            F.when(i == 0, 0).otherwise(F.get("lines", i)["at"]).alias("begin"),
+            F.coalesce(F.get("lines", end)["at"], F.col("n_lines")).alias("end"),
+            _digest(F.array_join(F.transform(F.sequence(i, end - 1), lambda j: F.get("lines", j)["digest"]), "")).alias("key")))
+
+    # Single elements are taken by get: slice would copy the whole array each time.
     return (
-        rows.withColumn("lines", F.transform(F.split(text, "\n"), lambda line: F.struct(
-            line.alias("line"), F.xxhash64(line).alias("hash"),
-            (F.size(F.split(line, r"\s+")) >= LONG_LINE_WORDS).alias("long"))))
-        .withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size("lines")), is_cut))
-        .withColumn("chunks", F.transform(F.slice("cuts", 1, F.size("cuts") - 1), chunk))
-        .withColumn("chunks", F.transform("chunks", lambda c: F.struct(
-            c["body"].alias("body"), F.when(c["shared"], F.xxhash64(c["body"])).alias("key"))))
-        .drop("lines", "cuts")
+        rows.withColumn("lines", F.transform(F.split(text, "\n"), lambda line, at: F.struct(
+            at.alias("at"), _words(line).alias("words"), F.sha2(line, 256).alias("digest"))))
+        .withColumn("n_lines", F.size("lines"))
+        .withColumn("lines", F.filter("lines", lambda line: line["words"] > 0))
+        .withColumn("line_of", F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, line["words"]))))
+        .withColumn("reach", F.transform(F.filter(F.sequence(F.lit(0), F.size("line_of")), first_word), reach))
+        .withColumn("windows", F.flatten(F.transform("reach", lambda _, i: windows_from(i))))
+        .drop("lines", "n_lines", "line_of", "reach")
     )
 
 
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           removed: str | None = None) -> DataFrame:
-    """Take chunks out of every text that a document of smaller id holds, or that came before in it.
+                             removed: str | None = None) -> DataFrame:
+    """Take passages out of every text that a document of smaller id holds, or that came before in it.
 
     All columns and rows stay; ``removed``, if given, names a new column with the number of
-    chunks taken out. A null text stays null, an empty one empty, and one whose chunks all
-    go becomes empty. Rows of one id count as one document, each keeping its own first copy.
-    Rows without an id come after all others and lose only what a row with an id holds.
+    chunks taken out, which are stretches of overlapping windows. A null text stays null, an
+    empty one empty, and one whose lines all go becomes empty. Rows of one id count as one
+    document, each keeping its own first copy. Rows without an id come after all others and
+    lose only what a row with an id holds.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).select(
         "doc", F.coalesce(F.col(f"doc.`{doc_id}`").cast("long"), F.lit(LAST_ID)).alias("id"),
         F.xxhash64(f"doc.`{text}`").alias("version"))
     body = F.col(f"doc.`{text}`")
 
-    # A chunk is looked up by two hashes; grouping by the bodies first compares all bytes, and
-    # a pair of hashes that stands for different bodies removes nothing.
     # explode_outer: a plain explode adds a filter on the array that repeats its whole computation.
-    places = with_line_chunks(rows, body).select("id", "version", F.explode_outer("chunks").alias("chunk")) \
-        .where("chunk.key is not null") \
-        .select("id", "version", "chunk.body", "chunk.key", F.hash("chunk.body").alias("check"))
-    first = places.groupBy("body", "key", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
-        .groupBy("key", "check").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("bodies")) \
-        .where("bodies = 1 and first < last").select("key", "check", "first")
-    lost = places.drop("body").join(first, ["key", "check"]).where("first < id") \
-        .groupBy("id", "version").agg(F.collect_set("key").alias("lost"))
-
-    def stays(chunk: Column, i: Column) -> Column:
-        held_before = F.array_position("keys", chunk["key"]) <= i
-        return chunk["key"].isNull() | ~(held_before | F.coalesce(F.array_contains("lost", chunk["key"]), F.lit(False)))
-
-    result = with_line_chunks(rows.join(lost.hint("shuffle_hash"), ["id", "version"], "left"), body) \
-        .withColumn("keys", F.col("chunks.key")) \
-        .withColumn("kept", F.filter("chunks", stays)) \
-        .withColumn("gone", F.coalesce(F.size("chunks") - F.size("kept"), F.lit(0)))
-    new_text = F.when(F.col("gone") == 0, body).otherwise(F.array_join("kept.body", "\n"))
+    places = with_windows(rows, body).select("id", "version", F.explode_outer("windows").alias("window")) \
+        .where("window.key is not null").select("id", "version", "window.*")
+    repeated = places.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("places")) \
+        .where("places > 1").select("key", "first")
+    # Dealt by document before grouping, a window that very many documents hold is no burden to one task.
+    lost = places.join(repeated, "key").repartition("id", "version") \
+        .groupBy("id", "version", "key").agg(
+            F.min("first").alias("first"), F.min("end").alias("own_end"), F.collect_set(F.struct("begin", "end")).alias("spans")) \
+        .select("id", "version", F.filter("spans", lambda s: (F.col("first") < F.col("id")) | (s["begin"] >= F.col("own_end"))).alias("spans")) \
+        .groupBy("id", "version").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("lost"))
+
+    # In order of their begins the windows' ends are in order too, so what stays lies between neighbours.
+    def begin(i: Column) -> Column:
+        return F.coalesce(F.get("lost", i)["begin"], F.size("lines"))
+
+    def end_before(i: Column) -> Column:
+        return F.coalesce(F.get("lost", i - 1)["end"], F.lit(0))
+
+    spans = F.sequence(F.lit(0), F.size("lost"))
+    kept = F.flatten(F.transform(spans, lambda i: F.slice("lines", end_before(i) + 1, F.greatest(begin(i) - end_before(i), F.lit(0)))))
+    chunks = F.size(F.filter(spans, lambda i: (i < F.size("lost")) & (begin(i) >= end_before(i))))
+    result = rows.join(lost.hint("shuffle_hash"), ["id", "version"], "left") \
+        .withColumn("lines", F.when(F.size("lost") > 0, F.split(body, "\n"))) \
+        .withColumn("new", F.when(F.size("lost") > 0, F.struct(F.array_join(kept, "\n").alias("text"), chunks.alias("gone")))
+                    .otherwise(F.struct(body.alias("text"), F.lit(0).alias("gone"))))
     # The one-row explode keeps a caller's filter from repeating the work above inside itself.
-    result = result.select("doc", F.explode_outer(F.array(F.struct(new_text.alias("text"), "gone"))).alias("new"))
+    result = result.select("doc", F.explode_outer(F.array("new")).alias("new"))
     columns = [F.col("new.text").alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns if c != removed]
     return result.select(*columns, *([F.col("new.gone").alias(removed)] if removed else []))

@@ -60,6 +60,15 @@ def test_shared_passages_go_and_the_first_copy_stays(spark):
     assert line_dedup.remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_passages_of_a_few_short_lines_go_whole(spark):
+    rows = []
+    for i in range(30):
+        passage = "\n".join(" ".join(f"p{i}l{line}w{word}" for word in range(18)) for line in range(3 + i % 4))
+        rows += [(i, f"own {i}\n{passage}\nend {i}"), (100 + i, f"other {i}\n{passage}\n\nmore {i}")]
+    result = line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in result} == {i: text if i < 100 else f"other {i - 100}\nmore {i - 100}" for i, text in rows}
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(10, 60)] + [(1, 2), (2, 1), (3, 3), (-5, 2**62)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
