@@ -4,7 +4,8 @@ A passage is a run of lines with at least PASSAGE_WORDS words. Every passage is
 the windows inside it that no line can be taken from at one end without falling below that
 many words. Where such windows begin and end follows from their own lines alone, so equal
 passages hold equal windows wherever they stand, and there are at most two for each line.
-Windows are looked up over the whole corpus; the first document keeps its lines.
+Windows are looked up over the whole corpus; the first document keeps its lines. A shorter
+text of several lines is one window by itself, so that a repeated document goes whole.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def with_windows(rows: DataFrame, text: Column) -> DataFrame:
 
     def reach(p: Column) -> Column:
         """The place behind the shortest window from this line on, or behind the end if there is none."""
-        return F.coalesce(F.get("line_of", p + PASSAGE_WORDS - 1), F.size("lines")) + 1
+        whole = (p == 0) & (F.size("line_of") < PASSAGE_WORDS) & (F.size("lines") > 1)
+        return F.when(whole, F.size("lines")).otherwise(F.coalesce(F.get("line_of", p + PASSAGE_WORDS - 1), F.size("lines")) + 1)
 
     def windows_from(i: Column) -> Column:
         # Up to where the next line's shortest window ends, this line cannot be spared.

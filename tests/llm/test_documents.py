@@ -69,6 +69,14 @@ def test_passages_of_a_few_short_lines_go_whole(spark):
     assert {r.doc_id: r.text for r in result} == {i: text if i < 100 else f"other {i - 100}\nmore {i - 100}" for i, text in rows}
 
 
+def test_repeated_documents_of_several_lines_go_whole(spark):
+    long_line = " ".join(f"w{i}" for i in range(60))
+    texts = [f"Short one\n{long_line}\nAlone\n\n{long_line} x\nLast", "Two\nlines", "\n\nA few\n\nmore lines\n"]
+    rows = [(i, text) for i, text in enumerate(texts * 2)] + [(9, "Two\nlines\nand one")]
+    found = line_dedup.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == texts + [""] * 3 + [rows[-1][1]]
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(10, 60)] + [(1, 2), (2, 1), (3, 3), (-5, 2**62)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
