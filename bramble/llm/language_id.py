@@ -23,7 +23,7 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Letters assumed to exist when a model meets one it has never seen.
 ALPHABET = 4096
-#: About so many documents of each language are fitted on, and none longer than TRAIN_CHARS.
+#: About so many different texts of each language are fitted on, of each its first TRAIN_CHARS characters.
 TRAIN_DOCS = 400
 TRAIN_CHARS = 20_000
 MAX_LANGUAGES = 500
@@ -162,17 +162,18 @@ class _Scorer:
 def fit(docs: DataFrame, language: str = "lang", text: str = "text") -> LanguageModels:
     """Models for every non-null language in ``docs``, fitted on a sample of bounded size.
 
-    The sample takes each text by a hash of it, so it is the same on every run. Languages of
-    few texts use all of them; null and empty texts teach nothing.
+    The sample takes each text by a hash of it, so it is the same on every run. Copies count
+    once. Languages of few texts use all of them; null and empty texts teach nothing.
     """
-    known = docs.select(F.col(language).alias("language"), F.col(text).alias("text")) \
-        .where(F.col("language").isNotNull() & F.length("text").between(1, TRAIN_CHARS))
-    sizes = collect_bounded(known.groupBy("language").count(), MAX_LANGUAGES, "languages")
+    known = docs.select(F.col(language).alias("language"), F.substring(F.col(text), 1, TRAIN_CHARS).alias("text")) \
+        .where(F.col("language").isNotNull() & (F.col("text") != ""))
+    different = known.select("language", F.xxhash64("text").alias("hash")).distinct()
+    sizes = collect_bounded(different.groupBy("language").count(), MAX_LANGUAGES, "languages")
     texts: dict[str, list[str]] = {row["language"]: [] for row in sizes}
     if texts:
         shares = F.create_map(*[F.lit(x) for row in sizes for x in (row["language"], min(1.0, TRAIN_DOCS / row["count"]))])
         place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-        # Copies would crowd the sample, as they are taken together or not at all.
+        # Copies are taken together or not at all, and would crowd the sample.
         sample = known.where(place < shares[F.col("language")]).distinct()
         for row in collect_bounded(sample, 4 * TRAIN_DOCS * len(texts) + 1000, "sampled texts"):
             texts[row["language"]].append(row["text"])

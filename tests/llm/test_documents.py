@@ -146,3 +146,13 @@ def test_language_models_on_held_out_texts(spark):
     assert not foreign.select(language_id.identify(foreign, models).alias("f")).first().f.accepted
     empty = language_id.fit(train.limit(0))
     assert docs.select(language_id.identify(docs, empty)["language"]).distinct().collect()[0][0] == "und"
+
+
+def test_languages_of_copies_or_long_texts_get_models(spark):
+    # Made-up words: one text copied very often beside a few others, and a language of long texts only.
+    few = spark.createDataFrame([("aa", f"balo mire {'lo' * i}") for i in range(1, 6)] + [("bb", "schker untwo " * 2000)], "lang string, text string")
+    copies = spark.range(400_000).select(F.lit("aa").alias("lang"), F.lit("mimi rere").alias("text"))
+    models = language_id.fit(few.union(copies))
+    assert models.languages == ["aa", "bb"]
+    docs = spark.createDataFrame([("aa", "balo mire balo"), ("bb", "untwo schker")], "want string, text string")
+    assert all(r.want == r.found for r in docs.select("want", language_id.identify(docs, models)["language"].alias("found")).collect())
