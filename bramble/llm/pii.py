@@ -1,7 +1,7 @@
 """Personal data in texts, found with built-in Spark expressions only.
 
 Regular expressions propose spans, validators confirm them (address parts up to 255,
-Luhn, digit counts, the mod-97 rule of IBANs), and words close before a span move its
+Luhn, digit counts, the mod-97 rule of IBANs), and words close to a span move its
 score. Positions are code points from the start of the text, ends exclusive.
 """
 
@@ -16,7 +16,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 SCORED_KINDS = ("iban", "ssn")
 KINDS = BASE_KINDS + SCORED_KINDS
 MIN_SCORE = 0.5
-#: How many characters before a span are searched for context words.
+#: How many characters before a span, and after it, are searched for context words.
 CONTEXT_CHARS = 48
 CONTEXT_BONUS = 0.3
 
@@ -91,7 +91,9 @@ def _spans(kind: str, text: Column) -> Column:
     def scored(span: Column) -> Column:
         width = F.least(span["start"], F.lit(CONTEXT_CHARS))
         before = F.substring(text, span["start"] - width + 1, width)
-        score = F.lit(SCORES[kind]) + F.when(before.rlike(CONTEXT_WORDS[kind]), CONTEXT_BONUS).otherwise(0.0)
+        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        near = before.rlike(CONTEXT_WORDS[kind]) | after.rlike(CONTEXT_WORDS[kind])
+        score = F.lit(SCORES[kind]) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), span["end"].alias("end"),
                         F.lit(kind).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))
 

@@ -60,6 +60,13 @@ def test_shared_passages_go_and_the_first_copy_stays(spark):
     assert line_dedup.remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_context_words_count_on_both_sides(spark):
+    # Made up for the test: the number belongs to nobody.
+    docs = spark.createDataFrame([(1, "078-05-1120 (SSN)"), (2, "SSN 078-05-1120"), (3, "part 078-05-1120 sold")], "doc_id int, text string")
+    found = pii.find_personal_data(docs).orderBy("doc_id").collect()
+    assert [[e.kind for e in r.entities] for r in found] == [["ssn"], ["ssn"], []]
+
+
 def test_passages_of_a_few_short_lines_go_whole(spark):
     rows = []
     for i in range(30):
