@@ -130,22 +130,25 @@ def nearest(table: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id"
     _packed(asked.repartition(max(1, round(asked.count() / QUERIES)), "id"), QUERIES, "asked").write.parquet(f"{folder}/queries")
     # Every group of queries goes to every block; one number stands for BLOCK vectors.
     numbers = [row["block"] for row in blocks.select("block").collect()]
-    sent = spark.read.parquet(f"{folder}/queries").select(F.explode(F.lit(numbers)).alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    sent = spark.read.parquet(f"{folder}/queries").select(F.explode(F.lit(numbers)).alias("block"), "asked", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, block = None, None
         for batch in batches:
-            for this, ids, vectors, query_ids, query_vectors in batch.itertuples(index=False):
+            for this, ids, vectors, asked, query_ids, query_vectors in batch.itertuples(index=False):
                 if this != number:
                     number = this
                     block = Block(np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size), pivots, longest)
                 of = np.frombuffer(query_vectors).reshape(-1, size)
                 found = [(q, *block.search(q, v, order, k)) for q, v, order in
                          zip(np.frombuffer(query_ids, np.int64), of, prefixes(of, pivots, 0.0), strict=True)]
-                yield pd.DataFrame({"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
+                sizes = [len(f[1]) for f in found]
+                yield pd.DataFrame({"asked": asked, "place": np.repeat(np.arange(len(found)), sizes),
+                                    "query_id": np.repeat([f[0] for f in found], sizes),
                                     "vec_id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found])})
 
-    matches = blocks.join(sent, "block").select("block", "ids", "vectors", "query_ids", "query_vectors") \
-        .mapInPandas(search, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    matches = blocks.join(sent, "block").select("block", "ids", "vectors", "asked", "query_ids", "query_vectors") \
+        .mapInPandas(search, "asked long, place long, query_id long, vec_id long, score double")
+    # Rows of one query id are ranked each for itself.
+    best = Window.partitionBy("asked", "place").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

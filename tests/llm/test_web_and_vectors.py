@@ -73,3 +73,12 @@ def test_search_finds_the_largest_products(spark, monkeypatch):
         hits += len({v for _, v, _ in mine} & set(np.lexsort((np.arange(2000), -scores))[:10].tolist()))
     assert hits >= 0.9 * 400
     assert permutation_index.nearest(table.limit(0), table, 3).count() == 0
+
+
+def test_repeated_queries_each_get_all_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(200, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    one = table.where("vec_id = 7")
+    once = [tuple(r) for r in permutation_index.nearest(table, one, 5).collect()]
+    twice = [tuple(r) for r in permutation_index.nearest(table, one.union(one), 5).collect()]
+    assert len(once) == 5 and sorted(twice) == sorted(once * 2)
