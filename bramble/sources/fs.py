@@ -17,6 +17,13 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(conf), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full location of a path, written as Spark reports it for files that it reads."""
+    fs, p = _fs_and_path(spark, path)
+    # Local paths come as file:/a from a listing and as file:///a from a bare path.
+    return fs.makeQualified(p).toUri().toString().replace("file:///", "file:/", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
