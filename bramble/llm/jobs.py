@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.llm import (byte_bpe, decontaminate, html_text, language_id, line_dedup, permutation_index, pii, simhash,
-                         token_files, warc)
+from bramble.llm import (byte_bpe, decontaminate, fill_middle, html_text, language_id, line_dedup, permutation_index, pii,
+                         simhash, token_files, warc)
 from bramble.session import table_path, work_path
 
 
@@ -99,3 +99,14 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return permutation_index.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def fill_middle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how it was arranged for filling in its middle, and digests of that text and of the document restored from it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut = docs.select("doc_id", "text", fill_middle.cut_and_arrange(F.col("doc_id"), F.col("text")).alias("cut"))
+    shown = cut.select("*", fill_middle.render(F.col("text"), F.col("cut.pieces")).alias("output"))
+    restored = fill_middle.restoring_pieces(F.col("output"), F.col("cut.form"))
+    return shown.select("doc_id", F.length("text").cast("long").alias("n"), "cut.form", "cut.prefix_chars", "cut.middle_chars",
+                        fill_middle.digest(F.col("text"), F.col("cut.pieces")).alias("output_sha256"),
+                        fill_middle.digest(F.col("output"), restored).alias("restored_sha256"))
