@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.llm import (byte_bpe, decontaminate, fill_middle, html_text, language_id, line_dedup, permutation_index, pii,
-                         simhash, token_files, warc)
+                         repeated_text, simhash, token_files, warc)
 from bramble.session import table_path, work_path
 
 
@@ -110,3 +110,9 @@ def fill_middle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shown.select("doc_id", F.length("text").cast("long").alias("n"), "cut.form", "cut.prefix_chars", "cut.middle_chars",
                         fill_middle.digest(F.col("text"), F.col("cut.pieces")).alias("output_sha256"),
                         fill_middle.digest(F.col("output"), restored).alias("restored_sha256"))
+
+
+def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its bytes, those in strings of 200 bytes that also occur elsewhere, and a digest of the rest."""
+    left = repeated_text.remove_repeated_text(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
