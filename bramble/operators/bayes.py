@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from bramble.functions.scoring import class_score, laplace_score, reference_score
 from bramble.operators.common import collect_bounded
+from bramble.session import stored
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 ALPHA = 1.0
@@ -134,10 +135,12 @@ def _score_cells(model: DataFrame, cells: DataFrame, alpha: float, vocabulary: f
                  k: int) -> DataFrame:
     """Top ``k`` Laplace-scored categories for every ``(PdDistrict, DayOfWeek)`` cell.
 
-    ``model`` is a count model; ``cells`` is distributed. Each cell is paired with
+    ``model`` is a count model; it is stored first, so that its three uses count the incidents
+    once. ``cells`` is distributed. Each cell is paired with
     every category by exploding the (checked, category-sized) class list, and the
     evidence counts are attached with equi-joins on ``(category, value)``.
     """
+    model = stored(model, "count-model")
     classes = model.where(F.col("feature") == "*").select("category", F.col("cnt").alias("n"))
     class_rows = collect_bounded(classes, MAX_CLASSES, "category list")
     total = sum(r["n"] for r in class_rows)

@@ -16,14 +16,16 @@ heavily linked targets are combined map-side before the exchange.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bramble.operators.common import collect_bounded
-from bramble.session import stored
+from bramble.session import stored, work_path
+from bramble.sources import fs
 
 INITIAL_RANK = 0.15
 DAMPING = 0.85
@@ -69,16 +71,33 @@ def link_in_degrees(edges: DataFrame) -> DataFrame:
                     F.coalesce("_src", F.lit(False)).alias("has_out_links")))
 
 
-def rank_contributions(edges: DataFrame, initial: float = INITIAL_RANK) -> DataFrame:
+def rank_contributions(edges: DataFrame, initial: float = INITIAL_RANK, min_hot_links: int = 10_000) -> DataFrame:
     """``(src, dst, contribution)``: the starting rank split evenly over each source's links.
 
-    One row per edge row, so repeated links give repeated rows.
+    One row per edge row, so repeated links give repeated rows. The links of sources that hold a
+    large share of all links meet their degree in many tasks, dealt out by target. ``edges`` is
+    read twice; store it first if it is costly to compute.
     """
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    return (edges.join(degrees, "src")
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    degrees = stored(edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")), "link-degrees")
+    hot = F.col("src").isin(_hot_sources(degrees, "_deg", n, min_hot_links))
+    shares = degrees.select("src", "_deg", F.explode(
+        F.when(hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))).alias("_share"))
+    dealt = edges.withColumn("_share", F.when(hot, F.pmod(F.xxhash64("dst"), F.lit(n)).cast("int")).otherwise(0))
+    return (dealt.join(shares, ["src", "_share"])
             .select("src", "dst", (F.lit(initial) / F.col("_deg")).alias("contribution")))
 
 
+def _hot_sources(degrees: DataFrame, count: str, partitions: int, least: int) -> list[str]:
+    """Sources with more than ``least`` links and more than a quarter of an even partition's share of all links.
+
+    There are always fewer than four times as many of them as partitions.
+    """
+    total = degrees.agg(F.sum(count)).first()[0] or 0
+    found = degrees.where(F.col(count) > max(least, total // (4 * partitions))).select("src")
+    return sorted(row["src"] for row in collect_bounded(found, 4 * partitions, "hot sources"))
+
+
 def rank_inflow(edges: DataFrame, initial: float = INITIAL_RANK) -> DataFrame:
     """``(page, inflow)``: first-step rank flowing into every node, 0.0 without in-links."""
     graph = LinkGraph.build(edges)
@@ -126,10 +145,7 @@ class LinkGraph:
         nodes = (links.select(F.col("src").alias("page"))
                  .union(links.select(F.col("dst").alias("page")))
                  .distinct().repartition(n, "page"))
-        total = links.count()
-        threshold = max(min_hot_links, total // (4 * n))
-        hot_rows = collect_bounded(degree.where(F.col("_links") > threshold).select("src"), 4 * n, "hot sources")
-        hot_sources = tuple(sorted(r["src"] for r in hot_rows))
+        hot_sources = tuple(_hot_sources(degree, "_links", n, min_hot_links))
         is_hot = F.col("src").isin(list(hot_sources))
         columns = ["src", "dst", (F.col("_mult") / F.col("_deg")).alias("weight")]
         weighted = links.where(~is_hot).join(degree.where(~is_hot), "src").select(*columns).repartition(n, "src")
@@ -185,24 +201,34 @@ class _StepStore:
     estimates, so their size grows without bound.
     """
 
-    def __init__(self, spark):
-        from bramble.session import work_path
-
+    def __init__(self, spark: SparkSession, partitions: int):
         self.spark = spark
         self.root = work_path(spark, "rank-steps")
+        self.partitions = partitions
+        self.tables: dict[int, str] = {}
 
     def path(self, step: int) -> str:
         return f"{self.root}/step={step}"
 
     def put(self, step: int, ranks: DataFrame) -> DataFrame:
-        ranks.write.mode("overwrite").parquet(self.path(step))
-        return self.spark.read.schema(ranks.schema).parquet(self.path(step))
+        """Store a step in buckets by page, so that the next one joins it to the links where it lies."""
+        self.tables[step] = f"rank_step_{uuid.uuid4().hex}"
+        ranks.write.bucketBy(self.partitions, "page").option("path", self.path(step)).saveAsTable(self.tables[step])
+        return self.spark.table(self.tables[step])
 
-    def drop(self, step: int) -> None:
-        from bramble.sources import fs
+    def plain(self, step: int) -> DataFrame:
+        """A stored step as a plain table that doesn't need its name in the catalog."""
+        return self.spark.read.schema(self.spark.table(self.tables[step]).schema).parquet(self.path(step))
 
+    def drop(self, step: int) -> None:
+        self.forget(step)
         fs.remove_own(self.spark, self.path(step))
 
+    def forget(self, *steps: int) -> None:
+        """Take steps out of the catalog; their files stay."""
+        for step in steps or list(self.tables):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.tables.pop(step)}")
+
 
 def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPING,
                    initial: float = INITIAL_RANK, base: float = BASE_RANK,
@@ -215,7 +241,7 @@ def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPI
     if iterations < 1:
         raise ValueError("iterations must be >= 1")
     graph = LinkGraph.build(edges, min_hot_links=min_hot_links)
-    store = _StepStore(edges.sparkSession)
+    store = _StepStore(edges.sparkSession, graph.partitions)
     ranks = graph.initial_ranks(initial)
     out = []
     for t in range(1, iterations + 1):
@@ -223,7 +249,8 @@ def pagerank_steps(edges: DataFrame, iterations: int = 3, damping: float = DAMPI
         if not keep_all and t > 1:
             store.drop(t - 1)
             out.clear()
-        out.append(ranks)
+        out.append(store.plain(t))
+    store.forget()
     graph.release()
     return out
 
@@ -256,7 +283,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
     stops at the first moved node. Steps older than the previous one are removed.
     """
     graph = LinkGraph.build(edges)
-    store = _StepStore(edges.sparkSession)
+    store = _StepStore(edges.sparkSession, graph.partitions)
     prev = graph.initial_ranks(initial)
     for t in range(1, max_steps + 1):
         moved = F.abs(F.col("rank") - F.col("previous")) > F.lit(tolerance) * F.col("rank")
@@ -265,8 +292,10 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
             store.drop(t - 1)
         prev = ranks.select("page", "rank")
         if ranks.where("moved").limit(1).count() == 0:
+            found = store.plain(t).select("page", "rank", F.lit(t).alias("steps"))
+            store.forget()
             graph.release()
-            return prev.select("page", "rank", F.lit(t).alias("steps"))
+            return found
     graph.release()
     raise RuntimeError(f"ranks did not converge within {max_steps} steps")
 

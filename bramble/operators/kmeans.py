@@ -35,6 +35,7 @@ from bramble.session import stored
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_CENTRES = 100_000
+ROUNDS_A_STORE = 10
 
 
 @dataclass(frozen=True)
@@ -311,35 +312,33 @@ def kmeans_until_stable(points: DataFrame, centres: list[Centre], update: str =
                         max_rounds: int = 10_000) -> KMeansResult:
     """Repeat rounds until round t assigns every point as round t-1 did (t >= 2).
 
-    Each round assigns with both the current and the previous centres in the same scan,
-    counting points whose cluster changed in the same aggregate that moves the centres.
+    Every point keeps its last cluster beside it, so a round assigns each point once; points whose
+    cluster changed are counted in the same aggregate that moves the centres. Every
+    ``ROUNDS_A_STORE`` rounds the points are written to the shared folder, which bounds
+    what a lost executor makes Spark repeat.
     """
+    if update != "mean":
+        raise ValueError("kmeans_until_stable supports the mean update")
     k = len(centres)
-    cached = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
-    previous: list[Centre] | None = None
+    held = spread(points.select("x", "y", F.lit(None).cast("int").alias("cluster_id")))
     current = list(centres)
     for t in range(1, max_rounds + 1):
         now = _nearest(F.col("x"), F.col("y"), current)["cluster_id"]
-        if previous is None:
-            changed = F.lit(True)
-        else:
-            before = _nearest(F.col("x"), F.col("y"), previous)["cluster_id"]
-            changed = ~now.eqNullSafe(before)
-        staged = cached.select("x", "y", now.alias("cluster_id"), changed.alias("_changed"))
-        if update == "mean":
-            rows = collect_bounded(
-                staged.groupBy("cluster_id").agg(F.avg("x").alias("x"), F.avg("y").alias("y"),
-                                                 F.count_if("_changed").alias("_moved")),
-                MAX_CENTRES, "centres")
-        else:
-            raise ValueError("kmeans_until_stable supports the mean update")
+        assigned = held.select("x", "y", now.alias("cluster_id"), F.col("cluster_id").alias("_before"))
+        assigned = stored(assigned, "assigned-points") if t % ROUNDS_A_STORE == 0 else assigned.persist(StorageLevel.MEMORY_AND_DISK)
+        changed = F.lit(t == 1) | ~F.col("cluster_id").eqNullSafe(F.col("_before"))
+        rows = collect_bounded(
+            assigned.groupBy("cluster_id").agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count_if(changed).alias("_moved")),
+            MAX_CENTRES, "centres")
+        held.unpersist()
+        held = assigned
         moved = sum(r["_moved"] for r in rows)
         nxt = sorted((Centre(int(r["cluster_id"]), float(r["x"]), float(r["y"]))
                       for r in rows if r["cluster_id"] is not None), key=lambda c: c.cluster_id)
         if t >= 2 and moved == 0:
-            cached.unpersist()
+            held.unpersist()
             return KMeansResult(centres=nxt, assigned=assign(points, current), rounds=t, k=k)
-        previous, current = current, nxt
+        current = nxt
     raise RuntimeError(f"assignments did not settle within {max_rounds} rounds")
 
 

@@ -19,19 +19,23 @@ def write_ranks_text(ranks: DataFrame, path: str, single_file: bool = False) ->
 
     The rank is written in Spark's double-to-string form, which reads back to the
     same double. Without ``single_file`` the sort is range-partitioned and the part
-    files are in rank order; with it all lines go to one file written by one task.
-    ``path`` must not exist. It appears once all lines are written, so a run that was cut
-    off leaves nothing in the way of the next one.
+    files are in rank order; with it all lines go to one file, sorted and written by one task.
+    ``path`` must not exist. It appears once all lines are written; a write that fails
+    removes what it has written so far.
     """
     line = F.concat_ws("\t", F.col("rank").cast("string"), F.translate("page", LINE_BREAKS, STAND_INS)).alias("value")
-    ordered = ranks.orderBy(F.desc("rank")).select(line)
-    if single_file:
-        ordered = ordered.coalesce(1)
+    # One file is sorted by the task that writes it; merging sorted partitions promises no order.
+    ordered = ranks.repartition(1).sortWithinPartitions(F.desc("rank")) if single_file else ranks.orderBy(F.desc("rank"))
+    lines = ordered.select(line)
     if fs.exists(ranks.sparkSession, path):
-        ordered.write.mode("errorifexists").text(path)  # raises Spark's own error
+        lines.write.mode("errorifexists").text(path)  # raises Spark's own error
     unfinished = f"{path.rstrip('/')}.unfinished-{uuid.uuid4().hex[:12]}"
-    ordered.write.text(unfinished)
-    fs.rename(ranks.sparkSession, unfinished, path)
+    try:
+        lines.write.text(unfinished)
+        fs.rename(ranks.sparkSession, unfinished, path)
+    except BaseException:
+        fs.remove_own(ranks.sparkSession, unfinished)
+        raise
 
 
 def read_ranks_text(spark: SparkSession, path: str) -> DataFrame:

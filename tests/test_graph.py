@@ -137,3 +137,29 @@ def test_steps_left_behind(spark, monkeypatch):
     monkeypatch.setattr(graph._StepStore, "drop", lambda self, step: dropped.append(step))
     graph.pagerank(edges_df(spark, PAIRS), 3)
     assert dropped == [1, 2]
+
+
+def test_contributions_of_hot_sources_are_spread(spark):
+    # One source holds most links; some of its links repeat.
+    rows = [("hub", f"page {i % 150}") for i in range(400)] + [("a", "b"), ("a", "b"), ("a", "hub")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    found = graph.rank_contributions(edges, min_hot_links=50)
+    degree = {"hub": 400, "a": 3}
+    assert sorted(map(tuple, found.collect())) == sorted((src, dst, 0.15 / degree[src]) for src, dst in rows)
+
+
+def test_stored_steps_join_the_links_where_they_lie(spark):
+    edges = spark.createDataFrame([(f"p{i % 50}", f"p{i * 7 % 60}") for i in range(300)], "src string, dst string")
+    links = graph.LinkGraph.build(edges)
+    store = graph._StepStore(spark, links.partitions)
+    ranks = store.put(1, links.step(links.initial_ranks()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        step = links.step_with_previous(ranks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        store.forget()
+        links.release()
+    # The inflow by target is the only exchange; all others belong to the links, which are cached.
+    assert step.split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1
