@@ -22,27 +22,37 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are cut before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries that a memo may hold before it starts anew; it only saves time.
-MEMO_ENTRIES = 120_000
-#: Longer pieces are encoded anew each time, so that a memo's size in bytes is bounded too.
-MEMO_PIECE_CHARS = 40
+#: Words, pieces of words and pairs of neighbouring tokens that are remembered; that only saves time.
+REMEMBERED_WORDS, REMEMBERED_PIECES, REMEMBERED_PAIRS = 320_000, 160_000, 320_000
+#: Longer texts are encoded anew each time, so that a memo's size in bytes is bounded too.
+REMEMBERED_CHARS = 40
+#: More than any token id.
+PAIR = 1 << 32
 #: Texts encoded or decoded before their results leave the worker.
 SLICE = 500
 
 
 class Memo(dict):
-    """A bounded dict that computes what it lacks."""
+    """A dict that computes what it lacks and forgets what was not used lately.
 
-    def __init__(self, compute):
+    Entries are young or old. Once half of ``entries`` are young, they become the old ones and the old ones
+    go; an old entry that is asked for is young again.
+    """
+
+    def __init__(self, compute, entries: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.half, self.old = compute, entries // 2, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(key) <= MEMO_PIECE_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
+        value = self.old.get(key)
+        if value is None:
+            value = self.compute(key)
+            if isinstance(key, str) and len(key) > REMEMBERED_CHARS:
+                return value
+        if len(self) >= self.half:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
         return value
 
 
@@ -60,33 +70,34 @@ class ByteBpe:
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
-        self.piece_ids = Memo(lambda piece: array("i", self.encode_bytes(piece.encode())).tobytes())
-        self.word_ids = Memo(lambda word: self._join(self.find_pieces(" " + word)))
-        self.fits = Memo(self._fits)
-        self.halves = Memo(self._halves)
-        self.shorter = Memo(self._shorter)
-
-    def _halves(self, key: tuple[int]) -> tuple[int, int] | None:
+        self.piece_ids = Memo(lambda piece: array("i", self.encode_bytes(piece.encode())).tobytes(), REMEMBERED_PIECES)
+        self.word_ids = Memo(lambda word: self._join(self.find_pieces(" " + word)), REMEMBERED_WORDS)
+        # A pair is one number, which takes less room than a tuple.
+        self.fits = Memo(lambda pair: self._fits(*divmod(pair, PAIR)), REMEMBERED_PAIRS)
+        # These two hold one entry for each token at most.
+        self.halves = Memo(self._halves, 2 * PAIR)
+        self.shorter = Memo(self._shorter, 2 * PAIR)
+
+    def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge made this one; none for a single byte."""
-        parts = [bytes([b]) for b in self.tokens[key[0]]]
+        parts = [bytes([b]) for b in self.tokens[token]]
         while len(parts) > 2:
             best = min(range(len(parts) - 1), key=lambda i: self.ranks.get(parts[i] + parts[i + 1], len(self.ranks)))
             parts[best:best + 2] = [parts[best] + parts[best + 1]]
         return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
-    def _fits(self, pair: tuple[int, int]) -> bool:
+    def _fits(self, left: int, right: int) -> bool:
         """Whether the merges leave these neighbours apart.
 
         Merges are undone from the last one on. If the parts that then meet at the border
         could have merged with each other earlier, the merges would have taken that way.
         """
-        left, right = pair
         undone = len(self.ranks)
         while True:
             joined = self.ranks.get(self.tokens[left] + self.tokens[right])
             if joined is not None and joined < undone:
                 return False
-            left_halves, right_halves = self.halves[left,], self.halves[right,]
+            left_halves, right_halves = self.halves[left], self.halves[right]
             if left_halves and (left > right or not right_halves):
                 undone, left = left, left_halves[1]
             elif right_halves:
@@ -95,14 +106,15 @@ class ByteBpe:
             else:
                 return True
 
-    def _shorter(self, key: tuple[int]) -> int | None:
-        token = self.tokens[key[0]]
+    def _shorter(self, key: int) -> int | None:
+        token = self.tokens[key]
         return next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
 
     def encode_bytes(self, data: bytes) -> list[int]:
         """Token ids of one piece, as if the pair of lowest rank were merged until none is left."""
-        if data in self.ranks:
-            return [self.ranks[data]]
+        whole = self.ranks.get(data)
+        if whole is not None:
+            return [whole]
         longest: list[int | None] = [None] * (len(data) + 1)
         for end, (rank, width) in self.automaton.iter(data.decode("latin-1")):
             longest[end - width + 1] = rank  # later ends mean longer matches
@@ -112,11 +124,11 @@ class ByteBpe:
         at, token = 0, longest[0]
         while token is not None:
             end = at + widths[token]
-            if open_ends[end] and (last is None or fits[last, token]):
+            if open_ends[end] and (last is None or fits[last * PAIR + token]):
                 ids.append(token)
                 at, last, token = end, token, longest[end]
                 continue
-            token = self.shorter[token,]
+            token = self.shorter[token]
             if token is None:  # nothing can follow here: give up this place and the token before it
                 open_ends[at] = 0
                 token = ids.pop()
