@@ -23,6 +23,7 @@ document are copies of it; an empty table gives no rows; columns other than the
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,10 +40,13 @@ from bramble.session import stored
 LENGTH = 200
 #: Bytes of an anchor.
 ANCHOR = 64
-#: Different places that one transform holds, and how many of one anchor it may get.
-PLACES_A_TRANSFORM, PLACES_AN_ANCHOR = 10_000, 5_000
-#: Symbols that are counted together while a transform grows.
+#: Different places that one transform holds, and how many of one anchor it may get. A transform of this
+#: size stays in a processor's cache while it grows.
+PLACES_A_TRANSFORM, PLACES_AN_ANCHOR = 1000, 1000
+#: Symbols that are counted together while a transform grows; a place in a block fits one byte.
 BLOCK = 256
+#: Distances between a string and its anchor that are told apart before a comparison.
+BAND = 32
 #: Strings compared at once.
 SLICE = 50_000
 #: Bytes of text that are searched for places at once.
@@ -74,13 +78,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def find_places(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, start and end of every place in texts that lie one after the other in ``data``.
+def find_places(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Anchor hash, anchor position, start and end of every place in texts that lie one after the other in ``data``.
 
     ``bounds`` holds where texts start, and the end of the last one. No place crosses texts.
     """
     if len(data) < length:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
     hashes = _anchor_hashes(data)
     # The upper half of a hash decides, then the smaller position.
     ranked = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
@@ -98,13 +102,13 @@ def find_places(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
     begin = np.flatnonzero(starts)
     end = np.r_[begin[1:], len(anchors)]
     kept = inside[begin]
-    return hashes[anchors[begin[kept]]], begin[kept], end[kept] + length - 1
+    return hashes[anchors[begin[kept]]], anchors[begin[kept]], begin[kept], end[kept] + length - 1
 
 
 def places(texts: DataFrame, length: int) -> DataFrame:
-    """``(row, version, anchor, digest, start, size, times, covered)`` for every place of ``(row, version, text)``.
+    """``(row, version, anchor, digest, start, size, anchored, times, covered)`` for every place of ``(row, version, text)``.
 
-    A place that follows itself, as in a long row of equal signs, is one row: ``times`` counts it and
+    ``anchored`` is where in the place its anchor starts. A place that follows itself, as in a long row of equal signs, is one row: ``times`` counts it and
     ``covered`` is the length of all of them together.
     """
 
@@ -116,7 +120,7 @@ def places(texts: DataFrame, length: int) -> DataFrame:
                 first, last = np.searchsorted(parts, [part, part + 1])
                 yield _places_of(batch.slice(first, last - first), length)
 
-    types = "row long, version long, anchor long, digest long, start int, size int, times int, covered int"
+    types = "row long, version long, anchor long, digest long, start int, size int, anchored int, times int, covered int"
     return texts.select(*KEY, "text").mapInArrow(scan, types)
 
 
@@ -125,7 +129,7 @@ def _places_of(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
     bounds -= bounds[0]
-    anchor, start, end = find_places(data, bounds, length)
+    anchor, position, start, end = find_places(data, bounds, length)
     view = memoryview(data)
     digest = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), end.tolist())), np.uint64, len(start))
     document = np.searchsorted(bounds, start, side="right") - 1
@@ -138,8 +142,9 @@ def _places_of(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [batch.column("row").take(rows), batch.column("version").take(rows), pa.array(anchor[first].view(np.int64)),
          pa.array(digest[first].view(np.int64)), *[pa.array(values.astype(np.int32)) for values in
-                                                   (start[first] - bounds[document[first]], end[first] - start[first], times, covered)]],
-        names=[*KEY, "anchor", "digest", "start", "size", "times", "covered"])
+                                                   (start[first] - bounds[document[first]], end[first] - start[first],
+                                                    position[first] - start[first], times, covered)]],
+        names=[*KEY, "anchor", "digest", "start", "size", "anchored", "times", "covered"])
 
 
 class Transform:
@@ -178,15 +183,14 @@ class Transform:
         """For each suffix the number of longer suffixes that sort before it with its next symbol in front."""
         blocks = len(transform) // BLOCK + 1
         counts = np.bincount(block_keys[:len(transform)] + transform, minlength=blocks * self.symbols).reshape(blocks, self.symbols)
-        totals = counts.sum(axis=0)
-        smaller = np.cumsum(totals) - totals - totals[0]
-        before = np.cumsum(counts, axis=0) - counts
+        through = np.cumsum(counts, axis=0)
+        smaller = np.cumsum(through[-1]) - through[-1] - through[-1][0]
         padded = np.zeros(blocks * BLOCK, np.uint8)
         padded[:len(transform)] = transform
         block, place = np.divmod(rank, BLOCK)
         equal = padded.reshape(blocks, BLOCK)[block] == symbol[:, None]
-        equal &= np.arange(BLOCK) < place[:, None]
-        return smaller[symbol] + before[block, symbol] + np.count_nonzero(equal, axis=1)
+        equal &= np.arange(BLOCK, dtype=np.uint8) < place.astype(np.uint8)[:, None]
+        return smaller[symbol] + through[block, symbol] - counts[block, symbol] + equal.view(np.uint8).sum(axis=1, dtype=np.uint8)
 
     def repeated(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Text and start of every string of ``length`` bytes that occurs more than once, in text order."""
@@ -219,13 +223,37 @@ def _runs(text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[0, broken + 1], np.r_[broken, len(text) - 1]
 
 
+def _in_company(texts: list[bytes], anchored: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each text that may hold strings which another text holds too; empty if there is none.
+
+    Strings whose distances to their anchor lie in one band have a long stretch around it in common.
+    A band is worth comparing only if another text has the same stretch.
+    """
+    stretches = []
+    for text, anchor in zip(texts, anchored):
+        bands = range(max(0, anchor - len(text) + length) // BAND, anchor // BAND + 1)
+        stretches.append({band: (band, text[anchor - band * BAND:anchor - (band + 1) * BAND + 1 + length]) for band in bands})
+    owners = Counter(stretch for found in stretches for stretch in found.values())
+    start, end = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+    for number, found in enumerate(stretches):
+        shared = [band for band, stretch in found.items() if owners[stretch] > 1]
+        if shared:
+            start[number] = max(0, anchored[number] - (shared[-1] + 1) * BAND + 1)
+            end[number] = min(len(texts[number]), anchored[number] - shared[0] * BAND + length)
+    return start, end
+
+
 def _repeated_parts(kinds: DataFrame, total: int, length: int) -> DataFrame:
     """``(row, version, start, covered)`` for strings shared by different places of one anchor."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        text, start = Transform(rows["bytes"].tolist()).repeated(length)
+        begin, end = _in_company(rows["bytes"].tolist(), rows["anchored"].tolist(), length)
+        worth = np.flatnonzero(end)
+        rows, begin, end = rows.iloc[worth], begin[worth], end[worth]
+        text, start = Transform([text[a:b] for text, a, b in zip(rows["bytes"], begin, end)]).repeated(length) if len(rows) else (worth, worth)
         if not len(text):
             return rows.iloc[:0].assign(covered=0)[[*KEY, "start", "covered"]]
+        start = start + begin[text]
         first, last = _runs(text, start)
         found = rows.iloc[text[first]]
         return found.assign(start=found["start"].to_numpy() + start[first], covered=start[last] - start[first] + length)[[*KEY, "start", "covered"]]
@@ -252,18 +280,18 @@ def _repeated_strings(kinds: DataFrame, length: int) -> DataFrame:
 
 def repeated_stretches(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``(row, version, start, covered)``: stretches, which may overlap, that cover all repeated bytes."""
-    found = places(texts, length)
+    found = stored(places(texts, length), "places")
     anchors = found.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     shared = stored(found.join(anchors, "anchor", "left_semi"), "shared-places")
-    one = F.min(F.struct(*KEY, "start", "size")).alias("one")
+    one = F.min(F.struct(*KEY, "start", "size", "anchored")).alias("one")
     kinds = stored(shared.groupBy("anchor", "digest").agg(F.sum("times").alias("n"), one), "kinds-of-places")
     whole = shared.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi").select(*KEY, "start", "covered")
     differing = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     open_kinds = kinds.join(differing, "anchor").select("anchor", "kinds", "one.*")
-    asked = open_kinds.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "kinds", "start", "size")).alias("places"))
+    asked = open_kinds.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "kinds", "start", "size", "anchored")).alias("places"))
     # Bytes are cut from the text in binary form: places start and end anywhere in a character.
     cut = texts.join(asked, KEY).select(*KEY, F.col("text").cast("binary").alias("text"), F.explode("places").alias("place")) \
-        .select(*KEY, "place.anchor", "place.kinds", "place.start", F.expr("substring(text, place.start + 1, place.size)").alias("bytes"))
+        .select(*KEY, "place.anchor", "place.kinds", "place.start", "place.anchored", F.expr("substring(text, place.start + 1, place.size)").alias("bytes"))
     cut = stored(cut, "differing-places")
     common = F.col("kinds") > PLACES_AN_ANCHOR
     few, many = cut.agg(F.count_if(~common), F.count_if(common)).first()
