@@ -40,9 +40,11 @@ from bramble.session import stored
 LENGTH = 200
 #: Bytes of an anchor.
 ANCHOR = 64
-#: Different places that one transform holds, and how many of one anchor it may get. A transform of this
-#: size stays in a processor's cache while it grows.
-PLACES_A_TRANSFORM, PLACES_AN_ANCHOR = 1000, 1000
+#: Different places that a transform usually holds, so that it stays in a processor's cache while it grows.
+PLACES_A_TRANSFORM = 1000
+#: The most places of one anchor that a task's memory lets one transform hold. Strings of more common anchors are
+#: counted one by one, which takes up to a hundred rows for each place.
+PLACES_AN_ANCHOR = 10_000
 #: Symbols that are counted together while a transform grows; a place in a block fits one byte.
 BLOCK = 256
 #: Distances between a string and its anchor that are told apart before a comparison.
