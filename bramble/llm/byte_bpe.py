@@ -68,10 +68,10 @@ class ByteBpe:
         self.cut_at_blanks = pattern == SPLIT_PATTERN
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+            self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self.automaton.make_automaton()
         self.piece_ids = Memo(lambda piece: array("i", self.encode_bytes(piece.encode())).tobytes(), REMEMBERED_PIECES)
-        self.word_ids = Memo(lambda word: self._join(self.find_pieces(" " + word)), REMEMBERED_WORDS)
+        self.word_ids = Memo(self._word, REMEMBERED_WORDS)
         # A pair is one number, which takes less room than a tuple.
         self.fits = Memo(lambda pair: self._fits(*divmod(pair, PAIR)), REMEMBERED_PAIRS)
         # These two hold one entry for each token at most.
@@ -116,8 +116,8 @@ class ByteBpe:
         if whole is not None:
             return [whole]
         longest: list[int | None] = [None] * (len(data) + 1)
-        for end, (rank, width) in self.automaton.iter(data.decode("latin-1")):
-            longest[end - width + 1] = rank  # later ends mean longer matches
+        for end, (rank, before_end) in self.automaton.iter(data.decode("latin-1")):
+            longest[end - before_end] = rank  # later ends mean longer matches
         fits, widths, last = self.fits, self.widths, None
         open_ends = bytearray(b"\1") * (len(data) + 1)
         ids: list[int] = []
@@ -136,6 +136,10 @@ class ByteBpe:
                 at -= widths[token]
         return ids
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word behind a blank; one of plain letters is a single piece."""
+        return self.piece_ids[" " + word] if word.isascii() and word.isalpha() else self._join(self.find_pieces(" " + word))
+
     def _join(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.piece_ids.__getitem__, pieces))
 
