@@ -8,12 +8,12 @@ column for each language, so one search serves all of them.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ MARGIN_BITS = 2.0
 MARGIN_ERRORS = 6.0
 UNKNOWN = "und"
 MEMO_WORDS = 150_000
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 

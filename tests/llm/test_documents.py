@@ -163,3 +163,7 @@ def test_languages_of_copies_or_long_texts_get_models(spark):
     assert models.languages == ["aa", "bb"]
     docs = spark.createDataFrame([("aa", "balo mire balo"), ("bb", "untwo schker")], "want string, text string")
     assert all(r.want == r.found for r in docs.select("want", language_id.identify(docs, models)["language"].alias("found")).collect())
+
+
+def test_number_signs_are_no_letters():
+    assert language_id.LETTERS.findall("² ½ Ⅷ 7 é日x") == ["é日x"]
