@@ -18,16 +18,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pages that the weights are fitted on.
+#: About how many different pages the weights are fitted on.
 TRAIN_PAGES = 300
 TRAIN_CHARS = 200_000
 #: Weights before any labelled page was seen: a word, a word in a link, a tag.
 DEFAULT_WEIGHTS = {"word": 1.0, "link": -1.0, "tag": -2.0}
 
-# A comment, an element whose content is no markup, or a tag; quoted attributes may hold ">".
+# A comment, an element whose content is no markup, or a tag. Quotes count only after "=", where they may hold ">".
+# One that is cut off reaches to the end of the page.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|iframe|svg|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
-    r"|<(/?)([a-z][a-z0-9-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>|<[!?/][^>]*+>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.I | re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr input label picture source area map object".split())
 VOID = frozenset("br hr img input meta link source wbr area base col embed track".split())
@@ -38,8 +39,10 @@ NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
 #: Words in class names and ids that mark such elements too.
 OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|"
-    r"comments?|disqus|replies|cookies?|consent|notices?|gdpr|newsletter|subscribe|signup|share|sharing|social|related|popup|modal)"
+    r"aside|rail|widgets?|comments?|disqus|replies|cookies?|consent|notices?|gdpr|newsletter|subscribe|signup|share|sharing|social|related|popup|modal)"
     r"(?=$|[\s_-])", re.I)
+#: Elements that can hold a whole article, or something beside one.
+HOLDERS = frozenset("html body main article section div td".split())
 #: Elements that a new one of the same kind, or another block after a paragraph, ends.
 SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
                 "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -62,6 +65,8 @@ class Page:
         #: For each block: element, text, words, words in links, tags since the block before.
         self.blocks: list[tuple[int, str, int, int, int]] = []
         element, links, tags, linked, parts = 0, 0, 0, 0, []
+        #: How many elements of each name are open, so that a closing tag without one costs nothing.
+        open_names: Counter = Counter()
 
         def close_block() -> None:
             nonlocal tags, linked
@@ -95,26 +100,41 @@ class Page:
                 continue
             close_block()
             if closing:
-                up = element
-                while up > 0 and self.elements[up][1] != name:
-                    up = self.elements[up][0]
-                element = self.elements[up][0] if up > 0 else element
+                while open_names[name]:
+                    element, ended = self.elements[element][:2]
+                    open_names[ended] -= 1
+                    if ended == name:
+                        break
             elif name not in VOID:
                 ended = SELF_CLOSING.get(name, {"p"})
                 while self.elements[element][1] in ended:
+                    open_names[self.elements[element][1]] -= 1
                     element = self.elements[element][0]
                 self.elements.append((element, name, self.elements[element][2] or _outside(name, markup[4])))
+                open_names[name] += 1
                 element = len(self.elements) - 1
-        rest = html[at:]
-        if not re.match(r"<[a-z/!]", rest, re.I):  # a tag cut off at the end is no text
-            cut = re.search(r"<[a-z/!][^>]*\Z", rest, re.I)
-            parts.append(unescape(rest[:cut.start()] if cut else rest))
+        parts.append(unescape(html[at:]))
         close_block()
+        #: The last element inside each one: elements are numbered in page order, so those inside one follow it.
+        self.last = list(range(len(self.elements)))
+        for i in range(len(self.elements) - 1, 0, -1):
+            parent = self.elements[i][0]
+            self.last[parent] = max(self.last[parent], self.last[i])
 
     def within(self, element: int, holder: int) -> bool:
-        while element > holder:  # parents come before their children
-            element = self.elements[element][0]
-        return element == holder
+        return holder <= element <= self.last[holder]
+
+    def link_lists(self, content: int, blocks: list, run: list) -> set[int]:
+        """Of ``blocks``, the elements that lie in a part of ``content`` which holds nothing of the run and mostly links."""
+        part = {content: content}  # the outermost holder below the content that an element lies in
+        for i in range(content + 1, self.last[content] + 1):
+            above = part[self.elements[i][0]]
+            part[i] = i if above == content and self.elements[i][1] in HOLDERS else above
+        words: Counter = Counter()
+        for element, _, count, linked, _ in blocks:
+            words[part[element]] += 2 * linked - count
+        kept = {part[block[0]] for block in run} | {content}
+        return {block[0] for block in blocks if words[part[block[0]]] > 0 and part[block[0]] not in kept}
 
     def text(self, weights: dict[str, float]) -> str:
         """Blocks of the content element, joined by empty lines."""
@@ -128,21 +148,18 @@ class Page:
             run += gain
             if run > best:
                 best, begin, end = run, start, i + 1
-        held: Counter = Counter()
-        for element, _, words, _, _ in inside[begin:end]:
-            while element >= 0:
-                held[element] += words
-                element = self.elements[element][0]
-        if not held:
+        if end == 0:
             return ""
         # Paragraphs, headings and the like are blocks of a content, never the whole of it.
-        holders = [e for e, words in held.items() if words == held[0] and
-                   (e == 0 or self.elements[e][1] in ("html", "body", "main", "article", "section", "div", "td"))]
-        content = around = max(holders)
+        content, furthest = min(b[0] for b in inside[begin:end]), max(b[0] for b in inside[begin:end])
+        while content > 0 and (self.last[content] < furthest or self.elements[content][1] not in HOLDERS):
+            content = self.elements[content][0]
+        around = content
         while around > 0 and self.elements[around][1] != "article":
             around = self.elements[around][0]
-        content = around if around > 0 else content
-        return "\n\n".join(b[1] for b in inside if self.within(b[0], content))
+        blocks = [b for b in inside if self.within(b[0], around if around > 0 else content)]
+        beside = set() if around > 0 else self.link_lists(content, blocks, inside[begin:end])
+        return "\n\n".join(b[1] for b in blocks if b[0] not in beside)
 
 
 def fit_weights(pages: list[str]) -> dict[str, float]:
@@ -165,10 +182,14 @@ def fit_weights(pages: list[str]) -> dict[str, float]:
 
 
 def fit(pages: DataFrame, html: str = "html") -> dict[str, float]:
-    """Weights from TRAIN_PAGES pages of at most TRAIN_CHARS characters, chosen by a hash of them."""
-    known = pages.select(F.col(html).alias("html")).where(F.length("html").between(1, TRAIN_CHARS))
-    chosen = known.select(F.xxhash64("html").alias("order"), "html").orderBy("order", "html").limit(TRAIN_PAGES)
-    return fit_weights([row["html"] for row in chosen.collect()])
+    """Weights from about TRAIN_PAGES different pages of at most TRAIN_CHARS characters, those of the lowest hashes."""
+    known = pages.select(F.col(html).alias("html")).where(F.length("html").between(1, TRAIN_CHARS)) \
+        .select(F.xxhash64("html").alias("order"), "html")
+    different = known.agg(F.approx_count_distinct("order", 0.02)).first()[0]
+    highest = -2**63 + 2**64 * TRAIN_PAGES // max(different, TRAIN_PAGES)
+    # Copies of a page meet before they are sent, so the Spark driver gets one of each.
+    chosen = known.where(F.col("order") <= min(highest, 2**63 - 1)).groupBy("order").agg(F.min("html").alias("html"))
+    return fit_weights([row["html"] for row in chosen.orderBy("order").collect()])
 
 
 def main_text(html: Column, weights: dict[str, float]) -> Column:

@@ -1,6 +1,7 @@
 """Page texts, web archives and vector search on small made-up rows."""
 
 import hashlib
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,6 +32,39 @@ def test_every_part_of_an_article_is_kept():
     assert found == [f"Title\n\nThe lead\n\n{body.strip()}"] + [f"{body.strip()}\n\n{more.strip()}"] * 2
 
 
+def test_apostrophes_open_no_attribute_value():
+    page = "<article><p title=it's>Hello world here. It's me<p title='a>b' lang = \"c>d\">bye<p title=\"open>now</article>"
+    assert html_text.Page(page).text(html_text.DEFAULT_WEIGHTS) == "Hello world here. It's me\n\nbye\n\nnow"
+
+
+def test_things_beside_an_unmarked_article_stay_out():
+    body = "word " * 80
+    links = "<div class=x1><ul>" + "<li><a href=a>Other page</a>" * 5 + "</ul></div>"
+    found = [html_text.Page(page).text(html_text.DEFAULT_WEIGHTS) for page in (
+        f"<body><div class=rail>Some words</div><h1>Title</h1><p>{body}</body>",
+        f"<body>{links}<div><h1>Title</h1></div><div><p>{body}</div><div><p>{body}</div>{links}</body>")]
+    assert found == [f"Title\n\n{body.strip()}", f"Title\n\n{body.strip()}\n\n{body.strip()}"]
+
+
+def test_time_grows_in_proportion_to_the_page():
+    def seconds(n):
+        pages = ["<div>" * n + "</b1>" * n + "word", "<div>x" * n + "</div>" * n, "<p title=\"" * n, "<p a=" * n, "</p " * n]
+        start = time.process_time()
+        for page in pages:
+            html_text.Page(page).text(html_text.DEFAULT_WEIGHTS)
+        return time.process_time() - start
+
+    assert seconds(20_000) < 40 * max(seconds(2000), 0.01)
+
+
+def test_weights_are_fitted_on_a_bounded_number_of_different_pages(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "TRAIN_PAGES", 50)
+    sent = []
+    monkeypatch.setattr(html_text, "fit_weights", lambda pages: sent.extend(pages))
+    html_text.fit(spark.range(6000).select(F.when(F.col("id") < 3000, "copy").otherwise(F.col("id").cast("string")).alias("html")))
+    assert 20 < len(sent) == len(set(sent)) < 100
+
+
 def test_weights_follow_marked_articles():
     marked = "<nav><a>a b</a><a>c</a></nav><article><p>" + "word " * 50 + "</p></article>"
     weights = html_text.fit_weights([marked] * 3)
