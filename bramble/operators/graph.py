@@ -314,6 +314,34 @@ def canonical_targets(edges: DataFrame) -> DataFrame:
             .where(F.col("dst") != ""))
 
 
+def click_distances(edges: DataFrame, start: str) -> DataFrame:
+    """``(page, clicks, via)``: the fewest links that lead from ``start`` to each page that can be reached.
+
+    ``via`` is the first page, in code point order, that links to this one from one click nearer;
+    ``start`` has none. Without a link from or to ``start`` there are no rows.
+
+    Each round follows the links of the pages found last and is stored before the next, so a
+    lost executor costs one round. A page's links are followed once in the whole search.
+    """
+    spark = edges.sparkSession
+    links = stored(edges.where(F.col("src") != F.col("dst")).distinct(), "links")
+    root = work_path(spark, "click-distances")
+    schema = "page string, via string, clicks int"
+    # A start page with nothing but links to itself is a page of the graph too.
+    found = edges.where((F.col("src") == start) | (F.col("dst") == start)).limit(1).select(
+        F.lit(start).alias("page"), F.lit(None).cast("string").alias("via"))
+    clicks = 0
+    while True:
+        found.write.parquet(f"{root}/clicks={clicks}")
+        seen = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/clicks=*")
+        newest = spark.read.schema("page string, via string").parquet(f"{root}/clicks={clicks}")
+        if newest.isEmpty():
+            return seen.select("page", "clicks", "via")
+        reached = links.join(newest.select(F.col("page").alias("src")), "src").groupBy(F.col("dst").alias("page")).agg(F.min("src").alias("via"))
+        found = reached.join(seen.select("page"), "page", "left_anti")
+        clicks += 1
+
+
 def dead_ends(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(page, in_links, rank)`` for nodes that receive links but link nowhere."""
     sources = edges.select(F.col("src").alias("page")).distinct()
@@ -342,11 +370,12 @@ def top_members(edges: DataFrame, ranks: DataFrame, prefix: str = "Category:", k
     members = canonical_targets(edges).where(F.col("dst").startswith(prefix)).distinct()
     best = Window.partitionBy("category").orderBy(F.desc("_r"), F.asc("page"))
     return (members.select(F.col("dst").alias("category"), F.col("src").alias("page")).join(ranks, "page")
-            .withColumn("_r", _rounded("rank", 9)).withColumn("position", F.row_number().over(best))
+            .withColumn("_r", rounded("rank", 9)).withColumn("position", F.row_number().over(best))
             .where(F.col("position") <= k).select("category", "position", "page", "rank"))
 
 
-def _rounded(rank: str, significant_digits: int) -> Column:
+def rounded(rank: str, significant_digits: int) -> Column:
+    """A rank as it is compared: with this many significant digits."""
     return F.format_string(f"%.{significant_digits - 1}e", rank).cast("double")
 
 
@@ -357,7 +386,7 @@ def top_ranked(ranks: DataFrame, k: int = 100, significant_digits: int = 9) -> D
     then by page in code point order; ``rank`` is the unrounded value. Spark plans
     this as a per-partition top-k followed by one merge of ``k`` rows per partition.
     """
-    top = ranks.withColumn("_r", _rounded("rank", significant_digits)).orderBy(F.desc("_r"), F.asc("page")).limit(k)
+    top = ranks.withColumn("_r", rounded("rank", significant_digits)).orderBy(F.desc("_r"), F.asc("page")).limit(k)
     window = Window.orderBy(F.desc("_r"), F.asc("page"))
     return top.select(F.row_number().over(window).cast("int").alias("position"), "rank", "page")
 

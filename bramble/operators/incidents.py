@@ -75,6 +75,19 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_versions(rows)
 
 
+def newest_changes(rows: DataFrame) -> DataFrame:
+    """Per ``PdId`` the newest version or withdrawal among rows with ``change_id`` and ``withdrawn``.
+
+    Equally new ones count by ``change_id``; a row without one, from an export, counts least.
+    Withdrawals stay as rows without details, so that an older version that arrives later
+    doesn't bring the offence back.
+    """
+    details = [c for c in INCIDENT_COLUMNS if c not in ("PdId", "LoadedAt")]
+    values = F.struct("LoadedAt", "change_id", "withdrawn", *[F.when(~F.col("withdrawn"), F.col(c)).alias(c) for c in details])
+    newest = rows.groupBy("PdId").agg(F.max_by(values, F.struct("LoadedAt", "change_id")).alias("newest"))
+    return newest.select("PdId", "newest.*").select(*rows.columns)
+
+
 def validate(incidents: DataFrame, districts: DataFrame) -> DataFrame:
     """``(PdId, LoadedAt, problems, valid)`` per distinct row version.
 

@@ -154,19 +154,22 @@ def _solve_group(pdf: pd.DataFrame, keys: list[str], rcond: float) -> pd.DataFra
     singular = np.linalg.svd(gram, compute_uv=False)
     rank = int(np.sum(singular >= rcond * singular.max())) if singular.max() > 0 else 0
     terms = ["intercept"] + [f"x{i}" for i in range(1, width)]
+    inverse = np.linalg.pinv(gram, rcond=rcond)
     return pd.DataFrame({**{key: pdf[key].iloc[0] for key in keys}, "idx": np.arange(width), "term": terms,
-                         "coefficient": np.linalg.pinv(gram, rcond=rcond) @ moments, "rank": rank})
+                         "coefficient": inverse @ moments, "rank": rank, "spread": np.diag(inverse)})
 
 
 def solve(sums: DataFrame, *keys: str, rcond: float = RCOND) -> DataFrame:
-    """``(file, *keys, idx, term, coefficient, rank)``: ``pinv(X'X) X'y`` per file and ``keys``, intercept first.
+    """``(file, *keys, idx, term, coefficient, rank, spread)``: ``pinv(X'X) X'y`` per file and ``keys``, intercept first.
+
+    ``spread`` is the coefficient's place on the diagonal of ``pinv(X'X)``: its variance for errors of variance 1.
 
     Systems are solved in parallel, one small (w x w) system per group.
     """
     groups = ["file", *keys]
     types = ", ".join(f"{key} {sums.schema[key].dataType.simpleString()}" for key in groups)
     return sums.select(*groups, "i", "j", "value").groupBy(*groups).applyInPandas(
-        lambda pdf: _solve_group(pdf, groups, rcond), f"{types}, idx int, term string, coefficient double, rank int")
+        lambda pdf: _solve_group(pdf, groups, rcond), f"{types}, idx int, term string, coefficient double, rank int, spread double")
 
 
 def fit(lines: DataFrame, rcond: float = RCOND) -> DataFrame:
@@ -212,6 +215,23 @@ def fit_quality(lines: DataFrame, rcond: float = RCOND) -> DataFrame:
                     F.when(~F.col("_flat"), 1 - F.col("rss") / F.col("_sst")).alias("r2")))
 
 
+def coefficient_errors(lines: DataFrame, rcond: float = RCOND) -> DataFrame:
+    """``(file, idx, term, coefficient, std_error, t_value)``: how far each coefficient can be trusted.
+
+    Both are null for a file with no more lines than its design's rank, and ``t_value`` is
+    null where the error is 0. One scan fits, a second one adds up the residuals.
+    """
+    solved = stored(solve(normal_equations(lines), rcond=rcond), "fit-coefficients")
+    left = predictions(numeric_design(lines), solved).groupBy("file").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(F.col("residual") * F.col("residual")).alias("_rss"))
+    free = F.col("_rows") - F.col("rank")
+    # Rounding can put the spread of a coefficient without any just below 0.
+    error = F.when(free > 0, F.sqrt(F.col("_rss") / free * F.greatest("spread", F.lit(0.0))))
+    return (solved.join(left, "file").withColumn("std_error", error)
+            .select("file", "idx", "term", "coefficient", "std_error",
+                    F.when(F.col("std_error") != 0, F.col("coefficient") / F.col("std_error")).alias("t_value")))
+
+
 def cross_validation(lines: DataFrame, folds: int = 5, rcond: float = RCOND) -> DataFrame:
     """``(file, rows, rmse)``: how well fits predict lines that they have not seen.
 

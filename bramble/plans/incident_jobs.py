@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bramble.operators import incidents as inc
+from bramble.operators.repeats import near_repeats
 from bramble.session import stored, work_path
-from bramble.sources.sinks import VersionedTable
+from bramble.sources.sinks import PartedTable
 from bramble.sources.tables import INCIDENTS_SCHEMA, read_districts, read_incidents
 
 
@@ -15,17 +16,11 @@ def incidents_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.dedup(read_incidents(spark, tables_dir))
 
 
-def merge_into_current(spark: SparkSession, table_root: str, batch: DataFrame) -> int:
-    """Upsert one export batch into the current-incidents table at ``table_root``."""
-    table = VersionedTable(spark, table_root)
-    return table.commit(inc.merge_latest(table.read(INCIDENTS_SCHEMA), batch))
-
-
 def incidents_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the export into a stored current-incidents table and return that table."""
-    root = work_path(spark, "current-incidents")
-    merge_into_current(spark, root, read_incidents(spark, tables_dir))
-    return VersionedTable(spark, root).read(INCIDENTS_SCHEMA)
+    table = PartedTable(spark, work_path(spark, "current-incidents"), "PdId", INCIDENTS_SCHEMA)
+    table.merge(read_incidents(spark, tables_dir), inc.latest_versions)
+    return table.read()
 
 
 def incidents_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +35,11 @@ def incidents_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored(clean.withColumn("DayOfWeek", inc.weekday_name(F.col("Dates"))).drop("district"), "incidents-clean")
 
 
+def incident_near_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences that follow another of their category close by and within four weeks."""
+    return near_repeats(read_incidents(spark, tables_dir))
+
+
 def incidents_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation of every row version; failing rows are written to a quarantine table."""
     incidents = read_incidents(spark, tables_dir)
@@ -62,6 +62,22 @@ LATEST_VERSIONS_SQL = """
 SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY PdId ORDER BY LoadedAt DESC) = 1
 """
 
+APPLIED_CHANGES_SQL = """
+WITH v AS (SELECT NULL::BIGINT AS change_id, false AS withdrawn, * FROM incidents
+           UNION ALL BY NAME SELECT * FROM incident_changes),
+  n AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY PdId ORDER BY LoadedAt DESC, change_id DESC NULLS LAST) = 1)
+SELECT * EXCLUDE (change_id, withdrawn) FROM n WHERE NOT withdrawn
+"""
+
+NEAR_REPEATS_SQL = """
+WITH o AS (SELECT * FROM (SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY PdId ORDER BY LoadedAt DESC) = 1)
+           WHERE X IS NOT NULL AND Y IS NOT NULL)
+SELECT b.PdId, b.Category, b.Dates, a.PdId AS prior_PdId, a.Dates AS prior_Dates, sqrt((a.X - b.X) ** 2 + (a.Y - b.Y) ** 2) AS distance
+FROM o a JOIN o b ON a.Category = b.Category AND a.IncidntNum <> b.IncidntNum AND a.Dates < b.Dates
+  AND a.Dates >= b.Dates - INTERVAL 672 HOUR AND round(sqrt((a.X - b.X) ** 2 + (a.Y - b.Y) ** 2), 9) <= 0.005
+QUALIFY row_number() OVER (PARTITION BY b.PdId ORDER BY a.Dates DESC, a.PdId DESC) = 1
+"""
+
 ROW_PROBLEMS_SQL = """
 WITH v AS (SELECT * FROM incidents
            QUALIFY row_number() OVER (PARTITION BY PdId, LoadedAt ORDER BY PdId) = 1),

@@ -27,6 +27,11 @@ def linreg_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ols.cross_validation(read_yx_lines(spark, tables_dir), folds=5)
 
 
+def linreg_coefficient_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard error and t value of every coefficient of every file's fit."""
+    return ols.coefficient_errors(read_yx_lines(spark, tables_dir))
+
+
 def yx_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ols.parse_lines(read_yx_lines(spark, tables_dir))
 

@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bramble.operators import graph, wiki
+from bramble.operators import graph, search, wiki
 from bramble.plans.ranking import read_job_output, run_wiki_pagerank
 from bramble.session import stored, work_path
 from bramble.sources.sinks import read_ranks_text, write_ranks_text
 from bramble.sources.tables import read_wiki_lines
 
 
+#: Words with accents, of several scripts, and in mixed case.
+EXAMPLE_SEARCHES = ("naïve", "Ren SA", "東京 cor")
+
+
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wiki.edges_from_lines(read_wiki_lines(spark, tables_dir))
 
@@ -129,6 +133,20 @@ def category_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.top_members(edges, graph.pagerank(edges, iterations=3), k=10)
 
 
+def wiki_click_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clicks each page is away from the topic overview, and over which page the way leads."""
+    return graph.click_distances(graph.canonical_targets(_edges(spark, tables_dir)), "Category:Topics")
+
+
+def wiki_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a word index of the dump and answer a few searches from it."""
+    pages = stored(wiki.extract_pages(read_wiki_lines(spark, tables_dir)), "wiki-pages")
+    ranks = graph.pagerank(graph.canonical_targets(wiki.extract_links(pages)), iterations=3)
+    path = work_path(spark, "word-index")
+    search.write_word_index(pages, ranks, path)
+    return search.search(spark, path, EXAMPLE_SEARCHES)
+
+
 def pagerank_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.rank_quantiles(graph.pagerank(_edges(spark, tables_dir), iterations=3))
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bramble.sources import fs
 
@@ -148,3 +150,55 @@ class VersionedState:
         if version is None:
             return None
         return self.spark.read.parquet(f"{self._path(version)}/commit").first()["tag"]
+
+
+class PartedTable:
+    """A keyed Parquet table in parts by a hash of the key; a merge rewrites only the parts that its rows fall into.
+
+    ``version=<n>/part=<k>`` holds part ``k`` as merge ``n`` left it. A version counts once Spark's
+    ``_SUCCESS`` marker is in place, so a merge that was cut off is ignored and simply redone.
+    Choose ``parts`` so that one part takes a task or a few; a stored table keeps its number.
+    Versions that this object wrote and replaced are removed one merge later, so that what was
+    read before a merge stays readable during it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType, parts: int = 32):
+        self.spark, self.root, self.key, self.schema, self.parts = spark, root.rstrip("/"), key, schema, parts
+        self._written: set[str] = set()
+        self._replaced: set[str] = set()
+
+    def _versions(self) -> list[int]:
+        numbers = [int(name.removeprefix("version=")) for name in fs.list_names(self.spark, self.root) if name.startswith("version=")]
+        return sorted(n for n in numbers if fs.is_committed(self.spark, f"{self.root}/version={n}"))
+
+    def folders(self) -> dict[int, str]:
+        """The folder that holds each part now."""
+        return {int(name.removeprefix("part=")): f"{self.root}/version={n}/{name}" for n in self._versions()
+                for name in fs.list_names(self.spark, f"{self.root}/version={n}") if name.startswith("part=")}
+
+    def read(self, spark: SparkSession | None = None, only: set[int] | None = None) -> DataFrame:
+        """The table, or those of its parts that ``only`` names."""
+        spark = spark or self.spark
+        paths = [path for part, path in self.folders().items() if only is None or part in only]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
+
+    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[int]:
+        """Put ``rows`` beside the stored ones of their parts, write what ``resolve`` makes of both, and return these parts.
+
+        ``resolve`` must leave at least one row of every key that it is given.
+        """
+        part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+        touched = {row["part"] for row in rows.select(part.alias("part")).distinct().collect()}
+        if not touched:
+            return touched
+        before = self.folders()
+        stored = self.read(rows.sparkSession, touched)
+        merged = resolve(stored.unionByName(rows.select(*self.schema.names))).withColumn("part", part)
+        version = f"{self.root}/version={max(self._versions(), default=0) + 1}"
+        # Rebalancing gives each part few files, and several tasks if it is large.
+        merged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(version)
+        for path in self._replaced:
+            fs.remove_own(self.spark, path)
+        self._replaced = {before[p] for p in touched & before.keys()} & self._written
+        self._written |= {f"{version}/part={p}" for p in touched}
+        return touched

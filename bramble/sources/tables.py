@@ -27,6 +27,13 @@ INCIDENTS_SCHEMA = T.StructType([
     T.StructField("LoadedAt", T.TimestampType()),
 ])
 
+#: Versions of incident rows and withdrawals of them, in the order in which they were sent.
+INCIDENT_CHANGES_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("withdrawn", T.BooleanType()),
+    *INCIDENTS_SCHEMA.fields,
+])
+
 WIKI_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("line", T.StringType()),
@@ -54,6 +61,7 @@ START_CENTRES_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "incidents": INCIDENTS_SCHEMA,
+    "incident_changes": INCIDENT_CHANGES_SCHEMA,
     "wiki_lines": WIKI_LINES_SCHEMA,
     "yx_lines": YX_LINES_SCHEMA,
     "yx_wide_lines": YX_LINES_SCHEMA,

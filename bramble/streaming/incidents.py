@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bramble.operators.incidents import INCIDENT_COLUMNS, latest_versions, merge_latest
+from bramble.operators.incidents import INCIDENT_COLUMNS, latest_versions, merge_latest, newest_changes
 from bramble.sources import fs
-from bramble.sources.sinks import VersionedState, VersionedTable
+from bramble.sources.sinks import PartedTable, VersionedState
 from bramble.sources.tables import INCIDENTS_SCHEMA
 
 DAILY_COUNTS_SCHEMA = "day date, category string, offences bigint"
@@ -51,22 +51,41 @@ def stream_dedup(stream: DataFrame, output_path: str, checkpoint_path: str,
     return _start(stream.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint_path), trigger_once)
 
 
-def stream_latest(stream: DataFrame, table_root: str, checkpoint_path: str,
-                  trigger_once: bool = True) -> StreamingQuery:
+def stream_latest(stream: DataFrame, table: PartedTable, checkpoint_path: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep a current-incidents table (newest version per PdId) up to date from the stream.
 
-    Each micro-batch is merged by PdId into the versioned table; the merge keeps the
-    greater ``LoadedAt``, so replaying a batch after a failure changes nothing.
+    Each micro-batch is merged by PdId into the parts of the table that it touches; the merge keeps
+    the greater ``LoadedAt``, so replaying a batch after a failure changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, table_root)
-        table.commit(merge_latest(table.read(INCIDENTS_SCHEMA), batch))
+        table.merge(batch, latest_versions)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     return _start(writer, trigger_once)
 
 
+def load_export(table: PartedTable, incidents: DataFrame) -> None:
+    """Merge a whole export into a table that ``stream_changes`` keeps."""
+    table.merge(incidents.withColumns({"change_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}), newest_changes)
+
+
+def stream_changes(stream: DataFrame, table: PartedTable, checkpoint_path: str, trigger_once: bool = True) -> StreamingQuery:
+    """Apply new versions and withdrawals to a stored table of the newest state of every offence.
+
+    Merging the same rows again changes nothing, and neither does their order, so a batch
+    that is replayed after a failure does no harm. ``current_incidents`` shows the table.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, newest_changes)
+
+    return _start(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path), trigger_once)
+
+
+def current_incidents(table: PartedTable) -> DataFrame:
+    """The offences that aren't withdrawn, each as its newest version has it."""
+    return table.read().where(~F.col("withdrawn")).select(*INCIDENT_COLUMNS)
+
+
 def utc_day(ts):
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

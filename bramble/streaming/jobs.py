@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bramble.session import work_path
-from bramble.sources.sinks import VersionedState, VersionedTable
-from bramble.sources.tables import INCIDENTS_SCHEMA
+from bramble.sources.sinks import PartedTable, VersionedState, VersionedTable
+from bramble.sources.tables import INCIDENT_CHANGES_SCHEMA, INCIDENTS_SCHEMA, read_incidents
 from bramble.streaming import incidents as si
 from bramble.streaming import models as sm
 from bramble.streaming.sources import read_table_stream
@@ -27,9 +27,18 @@ def incidents_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incidents_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_path(spark, "stream-latest")
-    si.stream_latest(read_table_stream(spark, tables_dir, "incidents"), f"{base}/current",
-                     f"{base}/checkpoint").awaitTermination()
-    return VersionedTable(spark, f"{base}/current").read(INCIDENTS_SCHEMA)
+    table = PartedTable(spark, f"{base}/current", "PdId", INCIDENTS_SCHEMA)
+    si.stream_latest(read_table_stream(spark, tables_dir, "incidents"), table, f"{base}/checkpoint").awaitTermination()
+    return table.read()
+
+
+def incidents_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export's offences after all corrections, new offences and withdrawals from the stream of changes."""
+    base = work_path(spark, "stream-changes")
+    table = PartedTable(spark, f"{base}/current", "PdId", INCIDENT_CHANGES_SCHEMA)
+    si.load_export(table, read_incidents(spark, tables_dir))
+    si.stream_changes(read_table_stream(spark, tables_dir, "incident_changes"), table, f"{base}/checkpoint").awaitTermination()
+    return si.current_incidents(table)
 
 
 def incident_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,3 +163,13 @@ def test_stored_steps_join_the_links_where_they_lie(spark):
         links.release()
     # The inflow by target is the only exchange; all others belong to the links, which are cached.
     assert step.split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_click_distances(spark):
+    chain = [(f"p{i:02}", f"p{i + 1:02}") for i in range(12)]
+    edges = edges_df(spark, PAIRS + chain + [("b", "p00"), ("a", "p00"), ("Ünï", "z"), ("c", "z"), ("e", "z")])
+    got = {r.page: (r.clicks, r.via) for r in graph.click_distances(edges, "a").collect()}
+    assert got == {"a": (0, None), "b": (1, "a"), "c": (1, "a"), "p00": (1, "a"), "e": (2, "c"), "Ünï": (2, "b"), "z": (2, "c"),
+                   **{f"p{i:02}": (i + 1, f"p{i - 1:02}") for i in range(1, 13)}}
+    assert graph.click_distances(edges, "A").isEmpty()
+    assert [tuple(r) for r in graph.click_distances(edges_df(spark, [("s", "s")]), "s").collect()] == [("s", 0, None)]

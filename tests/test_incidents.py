@@ -1,8 +1,11 @@
+import math
+import os
+import random
 from datetime import datetime, timedelta, timezone
 
 from bramble.operators import incidents as inc
-from bramble.plans.incident_jobs import merge_into_current
-from bramble.sources.sinks import VersionedTable
+from bramble.operators.repeats import near_repeats
+from bramble.sources.sinks import PartedTable
 from bramble.sources.tables import INCIDENTS_SCHEMA
 
 T0 = datetime(2024, 3, 1, 12, 0, tzinfo=timezone.utc)
@@ -37,13 +40,49 @@ def test_latest_version(spark):
 def test_merge_in_any_batch_order_gives_same_table(spark, scratch):
     batches = [ROWS[3:], ROWS[:2], ROWS[2:3]]
     for order, name in ((batches, "a"), (batches[::-1], "b")):
-        root = f"{scratch}/{name}"
-        for b in order:
-            merge_into_current(spark, root, frame(spark, b))
-        merge_into_current(spark, root, frame(spark, ROWS[:2]))
-        table = VersionedTable(spark, root).read(INCIDENTS_SCHEMA)
-        assert {r.PdId: r.Resolution for r in table.collect()} == {100: "ARREST", 200: "NONE", 300: "NONE",
-                                                                 400: "NONE"}
+        table = PartedTable(spark, f"{scratch}/{name}", "PdId", INCIDENTS_SCHEMA, parts=4)
+        for b in [*order, ROWS[:2]]:
+            table.merge(frame(spark, b), inc.latest_versions)
+        assert {r.PdId: r.Resolution for r in table.read().collect()} == {100: "ARREST", 200: "NONE", 300: "NONE",
+                                                                        400: "NONE"}
+
+
+def test_merge_rewrites_only_touched_parts_and_survives_a_cut_off_one(spark, scratch):
+    table = PartedTable(spark, f"{scratch}/t", "PdId", INCIDENTS_SCHEMA, parts=8)
+    table.merge(frame(spark, [row(i, 0) for i in range(200)]), inc.latest_versions)
+    before, held = table.folders(), table.read()
+    assert len(before) == 8
+    touched = table.merge(frame(spark, [row(7, 1, resolution="ARREST")]), inc.latest_versions)
+    after = table.folders()
+    assert len(touched) == 1 and {part for part in before if before[part] != after[part]} == touched
+    assert held.count() == table.read().count() == 200  # what was read before stays readable
+    again = PartedTable(spark, f"{scratch}/t", "PdId", INCIDENTS_SCHEMA, parts=8)
+    again.merge(frame(spark, [row(7, 2, resolution="CITED")]), inc.latest_versions)
+    os.remove(again.folders()[min(touched)].rsplit("/", 1)[0] + "/_SUCCESS")  # as if that merge had not finished
+    assert again.read().where("PdId = 7").first().Resolution == "ARREST"
+    assert again.merge(frame(spark, []), inc.latest_versions) == set()
+
+
+def test_near_repeats_equal_brute_force(spark):
+    # Made-up offences: few points, times and incidents, so that ties and equal incidents are common.
+    rng, rows = random.Random(5), []
+    for i in range(500):
+        hot = rng.random() < 0.3
+        x, y = (-120.5, 90.0) if hot else (rng.randrange(8) * 0.0025, rng.randrange(8) * 0.0025)
+        at = T0 + timedelta(hours=rng.choice([0, 672, rng.randrange(3000)]))
+        rows.append((i, rng.randrange(40), at, rng.choice("AB"), None, None, None, None, None, None if i % 50 == 0 else x, y, T0))
+    got = {r.PdId: (r.prior_PdId, round(r.distance, 12)) for r in near_repeats(frame(spark, rows + rows[:50])).collect()}
+    want = {}
+    for b in rows:
+        found = []
+        for a in rows:
+            if None not in (a[9], b[9]) and a[3] == b[3] and a[1] != b[1] and timedelta(0) < b[2] - a[2] <= timedelta(days=28):
+                distance = math.hypot(a[9] - b[9], a[10] - b[10])
+                if round(distance, 9) <= 0.005:
+                    found.append((a[2], a[0], round(distance, 12)))
+        if found:
+            want[b[0]] = max(found)[1:]
+    assert got == want and len(want) > 200
 
 
 def test_validate_problems_in_order(spark):

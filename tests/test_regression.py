@@ -163,3 +163,18 @@ def test_fits_against_numpy_on_odd_tables(spark, odd_tables):
     for r in regression_jobs.ols_fit_quality(spark, odd_tables).collect():
         assert r.rows == quality[r.file][0]
         assert r.rss == pytest.approx(quality[r.file][1], rel=1e-6, abs=1e-6)
+
+
+def test_coefficient_errors_follow_the_textbook(spark):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([np.ones(40), rng.normal(size=(40, 2))])
+    y = x @ [1.0, 2.0, -3.0] + rng.normal(size=40)
+    lines = [",".join(map(repr, map(float, (label, *row[1:])))) for label, row in zip(y, x)]
+    got = {}
+    for r in ols.coefficient_errors(lines_df(spark, {"a": lines, "pair": ["1,2", "3,5"], "none": ["x"]})).collect():
+        got.setdefault(r.file, {})[r.idx] = (r.std_error, r.t_value)
+    beta, rss = np.linalg.lstsq(x, y)[:2]
+    errors = np.sqrt(rss[0] / 37 * np.diag(np.linalg.inv(x.T @ x)))
+    assert [got["a"][i][0] for i in range(3)] == pytest.approx(errors)
+    assert [got["a"][i][1] for i in range(3)] == pytest.approx(beta / errors)
+    assert got["pair"] == {0: (None, None), 1: (None, None)} and got.keys() == {"a", "pair"}

@@ -1,4 +1,5 @@
 import glob
+import math
 import os
 import shutil
 from collections import Counter
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from bramble.operators import bayes, incidents as inc
 from bramble.operators import regression as ols
-from bramble.sources.sinks import VersionedState, VersionedTable
-from bramble.sources.tables import INCIDENTS_SCHEMA, YX_LINES_SCHEMA
+from bramble.sources.sinks import PartedTable, VersionedState, VersionedTable
+from bramble.sources.tables import INCIDENT_CHANGES_SCHEMA, INCIDENTS_SCHEMA, YX_LINES_SCHEMA
 from bramble.streaming import incidents as si
 from bramble.streaming import models as sm
 from bramble.streaming.sources import read_table_stream
@@ -18,7 +19,7 @@ from bramble.streaming.sources import read_table_stream
 
 def split_table(spark, src_tables, name, order, dest_tables, parts, first_parts):
     """Copy a table as ``parts`` files in ``order``; only the first ``first_parts`` land now."""
-    pdf = pd.read_parquet(os.path.join(src_tables, f"{name}.parquet")).sort_values(order, kind="stable")
+    pdf = pd.read_parquet(os.path.join(src_tables, f"{name}.parquet"), dtype_backend="pyarrow").sort_values(order, kind="stable")
     size = (len(pdf) + parts - 1) // parts
     chunks = [pdf.iloc[i * size:(i + 1) * size] for i in range(parts)]
     folder = os.path.join(dest_tables, f"{name}.parquet")
@@ -82,12 +83,30 @@ def test_stream_latest_and_daily_counts_with_restart(spark, odd_tables, incident
 def test_stream_latest_table(spark, odd_tables, incident_stream_tables):
     base = incident_stream_tables
     run_twice(spark, base, "incidents", 4,
-              lambda s: si.stream_latest(s, f"{base}/out/current", f"{base}/out/ck"))
+              lambda s: si.stream_latest(s, PartedTable(spark, f"{base}/out/current", "PdId", INCIDENTS_SCHEMA), f"{base}/out/ck"))
     source = spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{odd_tables}/incidents.parquet")
-    got = VersionedTable(spark, f"{base}/out/current").read(INCIDENTS_SCHEMA)
+    got = PartedTable(spark, f"{base}/out/current", "PdId", INCIDENTS_SCHEMA).read()
     assert sorted_rows(got) == sorted_rows(inc.latest_versions(source))
 
 
+@pytest.mark.parametrize("order", ["change_id", "PdId"])
+def test_stream_changes_with_restart_in_any_order(spark, odd_tables, scratch, order):
+    split_table(spark, odd_tables, "incident_changes", [order], scratch, parts=4, first_parts=2)
+    table = PartedTable(spark, f"{scratch}/out/current", "PdId", INCIDENT_CHANGES_SCHEMA, parts=4)
+    source = spark.read.schema(INCIDENTS_SCHEMA).parquet(f"{odd_tables}/incidents.parquet")
+    si.load_export(table, source)
+    run_twice(spark, scratch, "incident_changes", 4, lambda s: si.stream_changes(s, table, f"{scratch}/out/ck"))
+    newest = {}
+    for r in source.collect():
+        newest[r.PdId] = max(newest.get(r.PdId, ()), (r.LoadedAt, -math.inf, tuple(r)), key=lambda v: v[:2])
+    for r in spark.read.schema(INCIDENT_CHANGES_SCHEMA).parquet(f"{odd_tables}/incident_changes.parquet").collect():
+        state = (r.LoadedAt, r.change_id, None if r.withdrawn else tuple(r)[2:])
+        newest[r.PdId] = max(newest.get(r.PdId, state), state, key=lambda v: v[:2])
+    assert any(state[2] is None for state in newest.values())
+    assert sorted_rows(si.current_incidents(table)) == sorted((s[2] for s in newest.values() if s[2]), key=repr)
+    assert table.read().where("withdrawn AND Category IS NOT NULL").isEmpty()
+
+
 def test_stream_count_model(spark, odd_tables, incident_stream_tables):
     base = incident_stream_tables
     run_twice(spark, base, "incidents", 4,
