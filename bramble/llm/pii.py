@@ -7,6 +7,8 @@ score. Positions are code points from the start of the text, ends exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ MIN_SCORE = 0.5
 #: How many characters before a span, and after it, are searched for context words.
 CONTEXT_CHARS = 48
 CONTEXT_BONUS = 0.3
+#: So many neighbouring spans, of five characters or more each, fill the context of one.
+NEAR_PIECES = 10
+BLOCK = 512
 
 # Possessive quantifiers keep every search linear, whatever the text holds. An email may
 # only start where no longer local part could (or right after the previous match).
@@ -72,32 +77,56 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column) -> Column:
+    """The sum of each number and all before it, taken block by block: an array that grows is copied at every step."""
+    def sums(part: Column) -> Column:
+        grown = F.aggregate(part, F.array(F.lit(0)), lambda held, n: F.concat(held, F.array(F.element_at(held, -1) + n)))
+        return F.slice(grown, 2, F.size(part))
+
+    def joined(blocks: Column) -> Column:
+        return F.flatten(F.zip_with(blocks, sums(F.transform(blocks, lambda b: F.element_at(b, -1))), lambda block, end: F.transform(
+            block, lambda n: n + end - F.element_at(block, -1))))
+
+    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(BLOCK))
+    return _bound(F.transform(starts, lambda at: sums(F.slice(numbers, at, BLOCK))), joined)
+
+
+def _near(found: Column, gaps: Column, i: Column) -> Column:
+    """The CONTEXT_CHARS characters before span ``i``, a line break, and as many after it.
+
+    They are put together from the pieces around the span, since finding a place in the whole text takes longer the later it lies.
+    """
+    before = F.transform(F.sequence(i - NEAR_PIECES, i), lambda j: F.concat_ws(
+        "", F.get(found, j - 1), F.right(F.get(gaps, j), F.lit(CONTEXT_CHARS))))
+    after = F.transform(F.sequence(i + 1, i + NEAR_PIECES), lambda j: F.concat_ws(
+        "", F.left(F.get(gaps, j), F.lit(CONTEXT_CHARS)), F.get(found, j)))
+    return F.concat_ws("\n", F.right(F.array_join(before, ""), F.lit(CONTEXT_CHARS)), F.left(F.array_join(after, ""), F.lit(CONTEXT_CHARS)))
+
+
 def _spans(kind: str, text: Column) -> Column:
     """Confirmed spans of one kind: the pieces between matches give the matches' places."""
-    pattern = F.lit(PATTERNS[kind])
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    pieces = F.arrays_zip(found.alias("found"), F.split(text, PATTERNS[kind], -1).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("spans"))
-
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.length(piece["gap"])
-        end = begin + F.coalesce(F.length(piece["found"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(piece["found"].isNull(), state["spans"])
-                        .otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
-
-    spans = F.filter(F.aggregate(pieces, start, step)["spans"], lambda s: _valid(kind, s["found"]))
-
-    def scored(span: Column) -> Column:
-        width = F.least(span["start"], F.lit(CONTEXT_CHARS))
-        before = F.substring(text, span["start"] - width + 1, width)
-        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-        near = before.rlike(CONTEXT_WORDS[kind]) | after.rlike(CONTEXT_WORDS[kind])
-        score = F.lit(SCORES[kind]) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), span["end"].alias("end"),
-                        F.lit(kind).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))
-
-    result = F.transform(spans, scored)
+    def judged(parts: Column) -> Column:
+        found, gaps = parts["found"], parts["gaps"]
+        widths = F.transform(found, lambda f, i: F.length(F.get(gaps, i)) + F.length(f))
+        placed = F.zip_with(found, _bound(widths, _running_sums), lambda f, end: F.struct(f.alias("found"), end.alias("end")))
+        spans = F.filter(F.transform(placed, lambda s, i: F.struct(s["found"].alias("found"), s["end"].alias("end"), i.alias("i"))),
+                         lambda s: _valid(kind, s["found"]))
+
+        def scored(span: Column) -> Column:
+            near = _near(found, gaps, span["i"]).rlike(CONTEXT_WORDS[kind])
+            score = F.lit(SCORES[kind]) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+            return F.struct((span["end"] - F.length(span["found"])).alias("start"), F.lit(KINDS.index(kind)).alias("order"),
+                            span["end"].alias("end"), F.lit(kind).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))
+
+        return F.when(F.size(found) > 0, F.transform(spans, scored)).otherwise(F.array())
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("found"), F.split(text, PATTERNS[kind], -1).alias("gaps"))
+    result = _bound(parts, judged)
     if kind in SCORED_KINDS:
         result = F.filter(result, lambda s: s["score"] >= MIN_SCORE)
     return F.when(text.rlike(HINTS[kind]), result).otherwise(F.array())

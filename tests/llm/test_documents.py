@@ -167,3 +167,12 @@ def test_languages_of_copies_or_long_texts_get_models(spark):
 
 def test_number_signs_are_no_letters():
     assert language_id.LETTERS.findall("² ½ Ⅷ 7 é日x") == ["é日x"]
+
+
+def test_places_in_a_text_full_of_personal_data(spark):
+    # Made-up log lines, enough of them for several blocks of spans.
+    log = "".join(f"é{i}: user{i}@host.example asked, ssn 123-45-{i % 10000:04d}\n" for i in range(5000))
+    row = pii.find_personal_data(spark.createDataFrame([(log,)], "text string")).first()
+    want = [(m.start(), m.end(), "email") for m in re.finditer(r"user\d+@host\.example", log)]
+    want += [(m.start(), m.end(), "ssn") for m in re.finditer(r"\d{3}-\d\d-\d{4}", log)]
+    assert [(e.start, e.end, e.kind) for e in row.entities] == sorted(want)
