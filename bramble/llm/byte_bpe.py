@@ -63,6 +63,9 @@ class ByteBpe:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.by_rank = np.empty(max(self.tokens, default=-1) + 1, object)
+        for rank, token in self.tokens.items():
+            self.by_rank[rank] = token
         self.widths = {rank: len(token) for token, rank in self.ranks.items()}
         self.find_pieces = regex.compile(pattern).findall
         self.cut_at_blanks = pattern == SPLIT_PATTERN
@@ -70,7 +73,7 @@ class ByteBpe:
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self.automaton.make_automaton()
-        self.piece_ids = Memo(lambda piece: array("i", self.encode_bytes(piece.encode())).tobytes(), REMEMBERED_PIECES)
+        self.piece_ids = Memo(self._piece, REMEMBERED_PIECES)
         self.word_ids = Memo(self._word, REMEMBERED_WORDS)
         # A pair is one number, which takes less room than a tuple.
         self.fits = Memo(lambda pair: self._fits(*divmod(pair, PAIR)), REMEMBERED_PAIRS)
@@ -136,9 +139,12 @@ class ByteBpe:
                 at -= widths[token]
         return ids
 
+    def _piece(self, piece: str) -> bytes:
+        return array("i", self.encode_bytes(piece.encode())).tobytes()
+
     def _word(self, word: str) -> bytes:
-        """Ids of a word behind a blank; one of plain letters is a single piece."""
-        return self.piece_ids[" " + word] if word.isascii() and word.isalpha() else self._join(self.find_pieces(" " + word))
+        """Ids of a word behind a blank; one of plain letters is a single piece, remembered as a word only."""
+        return self._piece(" " + word) if word.isascii() and word.isalpha() else self._join(self.find_pieces(" " + word))
 
     def _join(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.piece_ids.__getitem__, pieces))
@@ -151,7 +157,8 @@ class ByteBpe:
         return np.frombuffer(self._join(self.find_pieces(first)) + b"".join(map(self.word_ids.__getitem__, words)), np.int32)
 
     def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        # Unsigned, so that a negative id is an error too.
+        return b"".join(self.by_rank[np.asarray(ids, np.int32).view(np.uint32)].tolist())
 
 
 @lru_cache(maxsize=2)
@@ -179,7 +186,7 @@ class BpeColumns:
             for batch in ids:
                 for begin in range(0, len(batch), SLICE):
                     rows = batch.iloc[begin:begin + SLICE]
-                    yield pd.Series([coder.decode(() if row is None else row.tolist()) for row in rows])
+                    yield pd.Series([coder.decode(() if row is None else row) for row in rows])
 
         self._encode, self._decode = encode, decode
 
