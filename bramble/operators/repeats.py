@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from decimal import ROUND_FLOOR, Decimal
+from itertools import groupby
+from math import sqrt
+from operator import itemgetter
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bramble.functions.geometry import euclidean
 from bramble.operators.incidents import latest_versions
-from bramble.session import stored
 
 MAX_DISTANCE = 0.005
 MAX_DAYS = 28
 DISTANCE_DECIMALS = 9
-PLACE = ["Category", "X", "Y", "period"]
+#: Cells along each side of a tile, and multiples of ``max_days`` in a period. Larger ones need fewer copies at their edges.
+TILE_CELLS = 16
+PERIOD_SPANS = 8
+GROUP = ["Category", "tile_x", "tile_y", "period"]
+PRIOR_SCHEMA = "PdId long, Category string, at long, X double, Y double, prior_PdId long, prior_at long, prior_X double, prior_Y double"
 
 
 def near_repeats(incidents: DataFrame, max_distance: float = MAX_DISTANCE, max_days: int = MAX_DAYS) -> DataFrame:
@@ -22,56 +32,102 @@ def near_repeats(incidents: DataFrame, max_distance: float = MAX_DISTANCE, max_d
     category and another ``IncidntNum``, lies up to ``max_days`` back and up to ``max_distance``
     away (planar, rounded to DISTANCE_DECIMALS). Of several the latest is named, ties to the greatest ``PdId``.
 
-    Offences are never paired with each other. Places (a point in one period of ``max_days``) are paired
-    with places near them; in each, one ordered pass finds the last offence before every one that asks.
-    So a point that holds very many offences costs no more than its share of the rows.
+    Offences are never paired with each other. They are dealt out by category, tile and period, with copies
+    of those near an edge, and each group is read once in order of time (see ``_Places``). So what is moved
+    grows with the offences, however densely they lie.
     """
-    offences = stored(latest_versions(incidents.select("PdId", "IncidntNum", "Dates", "Category", "X", "Y", "LoadedAt"))
-                      .where(F.col("X").isNotNull() & F.col("Y").isNotNull())
-                      .select("PdId", "IncidntNum", F.unix_micros("Dates").alias("at"), "Category", "X", "Y"), "offences")
     span = max_days * 86_400_000_000
-    placed = offences.withColumn("period", F.floor(F.col("at") / F.lit(span)).cast("long"))
-    near = _near_places(placed.select(*PLACE).distinct(), max_distance)
-
-    # Beside each offence, the last one before it in the same place that belongs to another incident.
-    order = Window.partitionBy(*PLACE).orderBy("at", "PdId")
-    me = F.struct("at", "PdId", "IncidntNum")
-    before = F.lag(me).over(order)
-    earlier = placed.withColumn("before", F.when(before["IncidntNum"] != F.col("IncidntNum"), before)) \
-        .withColumn("other", F.last("before", ignorenulls=True).over(order)) \
-        .select(*PLACE, "at", F.struct("at", "PdId", "IncidntNum", "other").alias("entry"), F.lit(None).cast(_ASKING).alias("asking"))
-    asking = placed.join(near, PLACE).select(
-        "Category", F.col("near.X").alias("X"), F.col("near.Y").alias("Y"), F.col("near.period").alias("period"), "at",
-        F.lit(None).cast(earlier.schema["entry"].dataType).alias("entry"), F.struct("PdId", "IncidntNum", "distance").alias("asking"))
-
-    strictly_before = Window.partitionBy(*PLACE).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    answered = earlier.unionByName(asking).withColumn("last", F.max("entry").over(strictly_before)).where("asking IS NOT NULL")
-    other = F.col("last.IncidntNum") != F.col("asking.IncidntNum")
-    prior = F.when(other, F.struct("last.at", "last.PdId")).otherwise(F.struct("last.other.at", "last.other.PdId"))
-    found = answered.select(F.col("asking.PdId").alias("PdId"), "Category", "at", prior.alias("prior"), "asking.distance") \
-        .where(F.col("prior.at") >= F.col("at") - span)
-    best = found.groupBy("PdId", "Category", "at").agg(F.max(F.struct("prior", "distance")).alias("best"))
-    return best.select("PdId", "Category", F.timestamp_micros("at").alias("Dates"), F.col("best.prior.PdId").alias("prior_PdId"),
-                       F.timestamp_micros("best.prior.at").alias("prior_Dates"), "best.distance")
-
-
-_ASKING = "struct<PdId: bigint, IncidntNum: bigint, distance: double>"
-
-
-def _near_places(places: DataFrame, max_distance: float) -> DataFrame:
-    """Each place with every one near it, itself included, of the same period or the one before (``near``), and their distance."""
     side = max_distance * 1.01  # room for distances that are rounded down
+    offences = latest_versions(incidents.select("PdId", "IncidntNum", "Dates", "Category", "X", "Y", "LoadedAt")) \
+        .where((F.abs("X") < float("inf")) & (F.abs("Y") < float("inf"))) \
+        .dropna(subset=["IncidntNum", "Dates", "Category"]) \
+        .select("PdId", "IncidntNum", F.unix_micros("Dates").alias("at"), "Category", "X", "Y",
+                _whole(F.col("X") / F.lit(side)).alias("cell_x"), _whole(F.col("Y") / F.lit(side)).alias("cell_y"))
+
+    def tile(cell: Column) -> Column:
+        return _whole(cell / F.lit(TILE_CELLS))
+
+    def period(at: Column) -> Column:
+        return F.floor(at / F.lit(span * PERIOD_SPANS))
+
+    # An offence asks in its own group only; copies of it answer in every group that its neighbours may be in.
+    asks = (F.col("tile_x") == tile(F.col("cell_x"))) & (F.col("tile_y") == tile(F.col("cell_y"))) & (F.col("period") == period(F.col("at")))
+    dealt = offences.select("*", F.explode(_different(*[tile(F.col("cell_x") + i) for i in (-1.0, 0.0, 1.0)])).alias("tile_x")) \
+        .select("*", F.explode(_different(*[tile(F.col("cell_y") + i) for i in (-1.0, 0.0, 1.0)])).alias("tile_y")) \
+        .select("*", F.explode(_different(period(F.col("at")), period(F.col("at") + span))).alias("period")) \
+        .withColumn("asks", asks)
+    # A distance that is rounded to at most max_distance lies below this.
+    unit = Decimal(1).scaleb(-DISTANCE_DECIMALS)
+    below = float(Decimal(str(max_distance)).quantize(unit, ROUND_FLOOR) + unit / 2)
+
+    key_of = itemgetter(*[dealt.columns.index(name) for name in GROUP])
+    names = [part.split()[0] for part in PRIOR_SCHEMA.split(", ")]
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, places = None, None
+        for batch in batches:
+            found = []
+            rows = zip(*[batch[name].tolist() for name in batch.columns], strict=True)
+            for this, members in groupby(rows, key_of):
+                if this != group:
+                    group, places = this, _Places(below, span)
+                for pd_id, incident, at, category, x, y, cell_x, cell_y, *_, asking in members:
+                    prior = places.add(at, pd_id, incident, x, y, cell_x, cell_y, asking)
+                    if prior:
+                        found.append((pd_id, category, at, x, y, prior[1], prior[0], *prior[3:]))
+            yield pd.DataFrame(found, columns=names)
+
+    found = dealt.repartition(*GROUP).sortWithinPartitions(*GROUP, "at", "PdId").mapInPandas(find, PRIOR_SCHEMA)
+    return found.select("PdId", "Category", F.timestamp_micros("at").alias("Dates"), "prior_PdId", F.timestamp_micros("prior_at").alias("prior_Dates"),
+                        euclidean(F.col("prior_X"), F.col("prior_Y"), F.col("X"), F.col("Y")).alias("distance"))
+
+
+def _whole(value: Column) -> Column:
+    return F.rint(value) + F.lit(0.0)  # no negative zero, which would make a group of its own
+
+
+def _different(*values: Column) -> Column:
+    return F.array_distinct(F.array(*values))
+
+
+class _Places:
+    """The points of one group where offences happened lately, by cell, the latest last.
+
+    Each point keeps its last offence, and the last one of another incident. An offence looks through
+    its own cell and those around it, from the latest point back to the first one that is near enough.
+    """
 
-    def cell(value: Column) -> Column:
-        return F.rint(value / F.lit(side))
-
-    def around(value: Column) -> Column:
-        return F.explode(F.array_distinct(F.array(*[cell(value) + F.lit(float(i)) for i in (-1, 0, 1)])))
-
-    asking = places.select("*", around(F.col("X")).alias("cx")).select("*", around(F.col("Y")).alias("cy")) \
-        .select("*", F.explode(F.array(F.col("period"), F.col("period") - 1)).alias("cp"))
-    others = places.select(F.col("Category"), F.struct("X", "Y", "period").alias("near"), cell(F.col("X")).alias("cx"),
-                           cell(F.col("Y")).alias("cy"), F.col("period").alias("cp"))
-    distance = euclidean(F.col("X"), F.col("Y"), F.col("near.X"), F.col("near.Y"))
-    return asking.join(others, ["Category", "cx", "cy", "cp"]).withColumn("distance", distance) \
-        .where(F.round("distance", DISTANCE_DECIMALS) <= max_distance).select(*PLACE, "near", "distance")
+    def __init__(self, below: float, span: int):
+        self.below, self.span = below, span
+        self.cells: dict[tuple, dict[tuple, tuple]] = {}
+        self.waiting: list[tuple] = []
+
+    def add(self, at: int, pd_id: int, incident: int, x: float, y: float, cell_x: float, cell_y: float, asks: bool) -> tuple | None:
+        """Take in the next offence and return the latest earlier one that it repeats, if it asks."""
+        if self.waiting and self.waiting[0][1][0] != at:  # offences of one moment don't repeat each other
+            for cell, offence in self.waiting:
+                self._keep(cell, offence)
+            self.waiting.clear()
+        self.waiting.append(((cell_x, cell_y), (at, pd_id, incident, x, y)))
+        return self._latest(at, incident, x, y, cell_x, cell_y) if asks else None
+
+    def _keep(self, cell: tuple, offence: tuple) -> None:
+        points = self.cells.setdefault(cell, {})
+        last, other = points.pop(offence[3:], (None, None))
+        points[offence[3:]] = offence, last if last and last[2] != offence[2] else other
+        while (oldest := next(iter(points))) and points[oldest][0][0] < offence[0] - self.span:
+            del points[oldest]
+
+    def _latest(self, at: int, incident: int, x: float, y: float, cell_x: float, cell_y: float) -> tuple | None:
+        best, since = None, (at - self.span,)
+        for i in (0.0, -1.0, 1.0):
+            for j in (0.0, -1.0, 1.0):
+                for last, other in reversed(self.cells.get((cell_x + i, cell_y + j), {}).values()):
+                    if last < since:
+                        break
+                    found = last if last[2] != incident else other
+                    if found and found > since:
+                        dx, dy = found[3] - x, found[4] - y
+                        if sqrt(dx * dx + dy * dy) < self.below:
+                            best = since = found
+        return best

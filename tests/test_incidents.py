@@ -72,6 +72,11 @@ def test_near_repeats_equal_brute_force(spark):
         at = T0 + timedelta(hours=rng.choice([0, 672, rng.randrange(3000)]))
         rows.append((i, rng.randrange(40), at, rng.choice("AB"), None, None, None, None, None, None if i % 50 == 0 else x, y, T0))
     got = {r.PdId: (r.prior_PdId, round(r.distance, 12)) for r in near_repeats(frame(spark, rows + rows[:50])).collect()}
+    want = near_repeats_by_pairs(rows)
+    assert got == want and len(want) > 200
+
+
+def near_repeats_by_pairs(rows):
     want = {}
     for b in rows:
         found = []
@@ -82,7 +87,21 @@ def test_near_repeats_equal_brute_force(spark):
                     found.append((a[2], a[0], round(distance, 12)))
         if found:
             want[b[0]] = max(found)[1:]
-    assert got == want and len(want) > 200
+    return want
+
+
+def test_near_repeats_are_found_without_pairing_places(spark):
+    # Made-up offences, each at a point of its own, around the edges of tiles and periods and on both sides of zero.
+    rng, rows = random.Random(6), []
+    for i in range(1200):
+        x, y = rng.choice([-0.121, -0.04, 0.04, 0.121]) + rng.uniform(-0.008, 0.008), rng.uniform(-0.006, 0.006)
+        at = T0 + timedelta(hours=rng.randrange(15000))
+        rows.append((i, i // 2, at, "A", None, None, None, None, None, x, y, T0))
+    repeats = near_repeats(frame(spark, rows))
+    want = near_repeats_by_pairs(rows)
+    assert {r.PdId: (r.prior_PdId, round(r.distance, 12)) for r in repeats.collect()} == want and len(want) > 500
+    # Joined with all places near them, offences would multiply with the number of places.
+    assert "Join" not in repeats._jdf.queryExecution().executedPlan().toString()
 
 
 def test_validate_problems_in_order(spark):
