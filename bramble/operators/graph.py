@@ -17,7 +17,9 @@ heavily linked targets are combined map-side before the exchange.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -148,7 +150,7 @@ class LinkGraph:
         hot_sources = tuple(_hot_sources(degree, "_links", n, min_hot_links))
         is_hot = F.col("src").isin(list(hot_sources))
         columns = ["src", "dst", (F.col("_mult") / F.col("_deg")).alias("weight")]
-        weighted = links.where(~is_hot).join(degree.where(~is_hot), "src").select(*columns).repartition(n, "src")
+        weighted = links.where(~is_hot).join(degree.where(~is_hot), "src").select(*columns).repartition(n, "src").sortWithinPartitions("src")
         cached = [weighted.persist(StorageLevel.MEMORY_AND_DISK), nodes.persist(StorageLevel.MEMORY_AND_DISK)]
         hot = None
         if hot_sources:
@@ -281,8 +283,11 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
     Each step starts from the previous rank vector and is stored with a per-node
     ``moved`` flag; the convergence test is a filtered scan of the stored step that
     stops at the first moved node. Steps older than the previous one are removed.
+
+    The steps work on numbers instead of names, which are put back at the end.
     """
-    graph = LinkGraph.build(edges)
+    links, names = _numbered(stored(edges, "links"))
+    graph = LinkGraph.build(links)
     store = _StepStore(edges.sparkSession, graph.partitions)
     prev = graph.initial_ranks(initial)
     for t in range(1, max_steps + 1):
@@ -292,7 +297,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
             store.drop(t - 1)
         prev = ranks.select("page", "rank")
         if ranks.where("moved").limit(1).count() == 0:
-            found = store.plain(t).select("page", "rank", F.lit(t).alias("steps"))
+            found = names.join(store.plain(t).withColumnRenamed("page", "number"), "number").select("page", "rank", F.lit(t).alias("steps"))
             store.forget()
             graph.release()
             return found
@@ -300,6 +305,22 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, damping:
     raise RuntimeError(f"ranks did not converge within {max_steps} steps")
 
 
+def _number(page: Column, salt: int) -> Column:
+    return F.xxhash64(page, F.lit(salt))
+
+
+def _numbered(edges: DataFrame, number: Callable[[Column, int], Column] = _number) -> tuple[DataFrame, DataFrame]:
+    """The edges with a number in place of each page, and every page beside its number (``page``, ``number``).
+
+    Numbers are hashes, so no edge has to look its pages up. Should two pages get the same one, all are hashed anew.
+    """
+    pages = stored(graph_nodes(edges), "pages")
+    for salt in count():
+        names = pages.select("page", number(F.col("page"), salt).alias("number"))
+        if names.groupBy("number").count().where("count > 1").isEmpty():
+            return edges.select(number(F.col("src"), salt).alias("src"), number(F.col("dst"), salt).alias("dst")), names
+
+
 def canonical_targets(edges: DataFrame) -> DataFrame:
     """Fold piped and section links onto the page they name.
 

@@ -173,3 +173,25 @@ def test_click_distances(spark):
                    **{f"p{i:02}": (i + 1, f"p{i - 1:02}") for i in range(1, 13)}}
     assert graph.click_distances(edges, "A").isEmpty()
     assert [tuple(r) for r in graph.click_distances(edges_df(spark, [("s", "s")]), "s").collect()] == [("s", 0, None)]
+
+
+def test_converging_steps_work_on_numbers(spark, monkeypatch):
+    put, types = graph._StepStore.put, set()
+
+    def seen(self, step, ranks):
+        types.add(ranks.schema["page"].dataType.typeName())
+        return put(self, step, ranks)
+
+    monkeypatch.setattr(graph._StepStore, "put", seen)
+    assert {r.page for r in graph.pagerank_until_converged(edges_df(spark, PAIRS), tolerance=0.01).collect()} == {"a", "b", "c", "d", "e", "Ünï"}
+    assert types == {"long"}
+
+
+def test_pages_never_share_a_number(spark):
+    def number(page, salt):  # the first try gives all pages the same one
+        return F.xxhash64(page) if salt else F.lit(7).cast("long")
+
+    links, names = graph._numbered(edges_df(spark, PAIRS), number)
+    numbers = {r.page: r.number for r in names.collect()}
+    assert len(set(numbers.values())) == len(numbers) == 6
+    assert sorted(map(tuple, links.collect())) == sorted((numbers[src], numbers[dst]) for src, dst in PAIRS)
