@@ -48,6 +48,28 @@ def test_word_encoder_equals_whole_texts():
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(TEXTS)] == whole
 
 
+def test_word_encoder_equals_whole_texts_in_every_script():
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read(), "<u2")
+    # Made up: each character among letters, accents and stops.
+    texts = [shape.replace("{}", chr(c)) for c in range(0x3100) for shape in ("A{}b. {}, x", "{}\u030c. B{}.", "Q {}\u0323\u0307 {}")]
+    whole = [e.ids for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts)] == whole
+
+
+def test_word_encoder_asks_the_library_once_for_a_word(monkeypatch):
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    monkeypatch.setattr(token_files, "BATCH_CHARS", 1)
+    encoder = token_files._encoder(tokenizer_json, "<u2")
+    first, *others = encoder.encode(["stone water ", "Stone water ", "STONE WATER "])
+    known = len(encoder.ids)
+    stops = list(encoder.encode(["stone, water. ", "Water, stone. Stone, water. "]))
+    assert first == others[0] == others[1] and [len(ids) for ids in stops] == [2 * 4, 2 * 8]
+    assert len(encoder.ids) == known + 2  # the comma and the full stop
+    assert token_files._encoder(tokenizer_json, "<u2") is encoder
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [7], [0, 0, 0], list(range(0, 1300, 13)), [0, 2**40, 2**40, 2**41 + 1]])
 def test_elias_fano_round_trip(numbers):
     coded = elias_fano.EliasFano(elias_fano.encode(np.array(numbers, np.uint64)))
