@@ -4,26 +4,30 @@ Near vectors see the same pivots nearest, in about the same order. Each block of
 has a file for every pivot with the vectors that have it among their nearest, and its rank
 there. A query adds up the files of its own nearest pivots, which gives every vector's
 footrule distance to it; the vectors at the smallest distances are then compared exactly.
+A task reads the blocks one after another for its queries and keeps only the best of each.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bramble.llm.storage import open_file, write_file
 from bramble.session import work_path
 
 #: Pivots, and how many of them a vector's order keeps.
 PIVOTS = 128
 PREFIX = 32
-#: Vectors in a block, and queries sent to it at once.
+#: Vectors in a block; queries that make a task of their own, and how many a task holds while it reads all blocks.
 BLOCK = 16_384
 QUERIES = 512
+HELD = 32_768
 #: The part of a block, and the least number of vectors, compared exactly for each query.
 SHARE = 0.35
 LEAST = 1_500
@@ -44,14 +48,31 @@ def prefixes(vectors: np.ndarray, pivots: np.ndarray, longest: float) -> np.ndar
 class Block:
     """Vectors with their pivot files."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float):
-        self.ids, self.vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, members: np.ndarray, nearness: np.ndarray, sizes: np.ndarray):
+        self.ids, self.vectors = ids, vectors.astype(np.float64)
+        ends = np.cumsum(sizes)[:-1]
+        self.members, self.nearness = np.split(members.astype(np.intp), ends), np.split(nearness.astype(np.int16), ends)
+
+    @staticmethod
+    def write(folder: str, name: str, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float) -> None:
         order = prefixes(vectors, pivots, longest)
         keep = order.shape[1]
         by_pivot = np.argsort(order.ravel(), kind="stable")
-        ends = np.cumsum(np.bincount(order.ravel(), minlength=len(pivots)))[:-1]
-        self.members = np.split(by_pivot // keep, ends)
-        self.nearness = np.split((keep - by_pivot % keep).astype(np.int16), ends)
+        with np.errstate(over="ignore"):
+            single = vectors.astype(np.float32)
+        # Each array takes the smallest type that holds it exactly.
+        data = io.BytesIO()
+        for array in (ids, single if np.array_equal(single, vectors) else vectors,
+                      (by_pivot // keep).astype(np.min_scalar_type(len(ids))), (keep - by_pivot % keep).astype(np.min_scalar_type(keep)),
+                      np.bincount(order.ravel(), minlength=len(pivots))):
+            np.save(data, array)
+        write_file(folder, name, [data.getvalue()])
+
+    @classmethod
+    def read(cls, folder: str, name: str) -> Block:
+        with open_file(folder, name) as file:
+            data = io.BytesIO(file.read())
+        return cls(*[np.load(data) for _ in range(5)])
 
     def search(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` best vectors but the query itself, best first."""
@@ -72,26 +93,20 @@ class Block:
         return self.ids[found][best], scores[best]
 
 
-def _packed(rows: DataFrame, size: int, number: str) -> DataFrame:
-    """Blocks of ``size`` rows as bytes."""
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, piece, kept = TaskContext.get().partitionId(), 0, []
-
-        def block(batch: pd.DataFrame) -> pd.DataFrame:
-            vectors = np.stack(batch["vector"].to_list()).astype(np.float64)
-            return pd.DataFrame({number: [(part << 32) + piece], "ids": [batch["id"].to_numpy(np.int64).tobytes()],
-                                 "vectors": [vectors.tobytes()]})
+def _groups(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of ``size`` rows at a time, and of those left at the end."""
+    def arrays(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return rows["id"].to_numpy(np.int64), np.stack(rows["vector"].to_list()).astype(np.float64)
 
-        for batch in batches:
-            kept.append(batch)
-            while sum(map(len, kept)) >= size:
-                joined = pd.concat(kept, ignore_index=True)
-                yield block(joined.iloc[:size])
-                kept, piece = [joined.iloc[size:]], piece + 1
-        if sum(map(len, kept)):
-            yield block(pd.concat(kept, ignore_index=True))
-
-    return rows.mapInPandas(pack, f"{number} long, ids binary, vectors binary")
+    kept: list[pd.DataFrame] = []
+    for batch in batches:
+        kept.append(batch)
+        while sum(map(len, kept)) >= size:
+            joined = pd.concat(kept, ignore_index=True)
+            yield arrays(joined.iloc[:size])
+            kept = [joined.iloc[size:]]
+    if sum(map(len, kept)):
+        yield arrays(pd.concat(kept, ignore_index=True))
 
 
 def nearest(table: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -124,31 +139,41 @@ def nearest(table: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id"
     pivots = np.array([r["vector"] for r in chosen])
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(longest**2 - (pivots**2).sum(axis=1), 0))])
 
-    _packed(rows.repartition(max(1, round(count / BLOCK)), "id"), BLOCK, "block").write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    asked = usable(queries).where(F.size("vector") == size)
-    _packed(asked.repartition(max(1, round(asked.count() / QUERIES)), "id"), QUERIES, "asked").write.parquet(f"{folder}/queries")
-    # Every group of queries goes to every block; one number stands for BLOCK vectors.
-    numbers = [row["block"] for row in blocks.select("block").collect()]
-    sent = spark.read.parquet(f"{folder}/queries").select(F.explode(F.lit(numbers)).alias("block"), "asked", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece, (ids, vectors) in enumerate(_groups(batches, BLOCK)):
+            name = f"block-{TaskContext.get().partitionId():06d}-{piece:04d}.bin"
+            Block.write(folder, name, ids, vectors, pivots, longest)
+            yield pd.DataFrame({"file": [name]})
+
+    def dealt(df: DataFrame, source: DataFrame, tasks: int) -> DataFrame:
+        # Single-precision vectors travel as such.
+        kind = "array<float>" if source.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
+        return df.select("id", F.col("vector").cast(kind).alias("vector")).repartition(tasks, "id")
+
+    blocks = dealt(rows, table, max(1, round(count / BLOCK))).mapInPandas(write, "file string")
+    blocks.write.parquet(f"{folder}/files")
+    names = sorted(row["file"] for row in spark.read.parquet(f"{folder}/files").collect())
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, block = None, None
-        for batch in batches:
-            for this, ids, vectors, asked, query_ids, query_vectors in batch.itertuples(index=False):
-                if this != number:
-                    number = this
-                    block = Block(np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, size), pivots, longest)
-                of = np.frombuffer(query_vectors).reshape(-1, size)
-                found = [(q, *block.search(q, v, order, k)) for q, v, order in
-                         zip(np.frombuffer(query_ids, np.int64), of, prefixes(of, pivots, 0.0), strict=True)]
-                sizes = [len(f[1]) for f in found]
-                yield pd.DataFrame({"asked": asked, "place": np.repeat(np.arange(len(found)), sizes),
-                                    "query_id": np.repeat([f[0] for f in found], sizes),
-                                    "vec_id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found])})
-
-    matches = blocks.join(sent, "block").select("block", "ids", "vectors", "asked", "query_ids", "query_vectors") \
-        .mapInPandas(search, "asked long, place long, query_id long, vec_id long, score double")
-    # Rows of one query id are ranked each for itself.
-    best = Window.partitionBy("asked", "place").orderBy(F.desc("score"), "vec_id")
-    return matches.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        for query_ids, queries in _groups(batches, HELD):
+            orders = prefixes(queries, pivots, 0.0)
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+            for name in names:
+                block = Block.read(folder, name)
+                for i, (ids, scores) in enumerate(best):
+                    more_ids, more_scores = block.search(query_ids[i], queries[i], orders[i], k)
+                    ids, scores = np.append(ids, more_ids), np.append(scores, more_scores)
+                    first = np.lexsort((ids, -scores))[:k]
+                    best[i] = ids[first], scores[first]
+            for at in range(0, len(best), QUERIES):
+                part = best[at:at + QUERIES]
+                sizes = [len(ids) for ids, _ in part]
+                yield pd.DataFrame({"query_id": np.repeat(query_ids[at:at + QUERIES], sizes),
+                                    "rank": np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes]),
+                                    "vec_id": np.concatenate([ids for ids, _ in part]),
+                                    "score": np.concatenate([scores for _, scores in part])})
+
+    asked = usable(queries).where(F.size("vector") == size)
+    # More tasks than the cluster can use would only read the blocks more often.
+    tasks = max(1, min(round(asked.count() / QUERIES), 4 * spark.sparkContext.defaultParallelism))
+    return dealt(asked, queries, tasks).mapInPandas(search, schema)

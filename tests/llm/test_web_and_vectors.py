@@ -116,3 +116,20 @@ def test_repeated_queries_each_get_all_neighbours(spark):
     once = [tuple(r) for r in permutation_index.nearest(table, one, 5).collect()]
     twice = [tuple(r) for r in permutation_index.nearest(table, one.union(one), 5).collect()]
     assert len(once) == 5 and sorted(twice) == sorted(once * 2)
+
+
+def test_only_the_nearest_of_all_blocks_leave_a_search(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "BLOCK", 20)
+    monkeypatch.setattr(permutation_index, "QUERIES", 7)
+    monkeypatch.setattr(permutation_index, "HELD", 9)
+    vectors = np.random.default_rng(8).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = permutation_index.nearest(table, table.where("vec_id % 5 = 0"), 4)
+    # Matches are ranked where they are found, instead of meeting those of other blocks in a later shuffle.
+    assert "Window" not in found._jdf.queryExecution().toString()
+    expected = []
+    for query in range(0, 300, 5):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        scores[query] = -np.inf
+        expected += [(query, rank, int(i)) for rank, i in enumerate(np.lexsort((np.arange(300), -scores))[:4], 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found.collect()) == expected
